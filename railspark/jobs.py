@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railspark.plans import reports
+from railspark.plans import lookups, reports, search
 from railspark.sources.tables import RailTables
 
 
@@ -97,3 +97,56 @@ def popular_connections(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_sales(_tables(spark, root))
+
+
+# lookups: each defaults to the busiest key of the data
+def user_tickets(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return lookups.user_tickets(t, lookups.busiest_account(t).select("user_email").scalar())
+
+
+def travels_by_train(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return lookups.travels_by_train(t, lookups.busiest_train(t).select("travel_train").scalar())
+
+
+def seat_reservations(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return lookups.seat_reservations(t, lookups.busiest_seat(t).select("seat_id").scalar())
+
+
+def user_balance(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return lookups.user_balance(t, lookups.busiest_account(t).select("user_email").scalar())
+
+
+def paid_tickets(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return lookups.paid_tickets(t, lookups.busiest_account(t).select("user_id").scalar())
+
+
+# connection search
+def connection_request_check(spark: SparkSession, root: str) -> DataFrame:
+    return search.connection_request_check(_tables(spark, root))
+
+
+def segment_fare(spark: SparkSession, root: str) -> DataFrame:
+    return search.segment_fare(_tables(spark, root))
+
+
+def available_seats(spark: SparkSession, root: str) -> DataFrame:
+    return search.available_seats(_tables(spark, root))
+
+
+def seat_availability_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return search.seat_availability_matrix(_tables(spark, root))
+
+
+def connection_search_batch(spark: SparkSession, root: str) -> DataFrame:
+    return search.connection_search_batch(_tables(spark, root))
+
+
+def find_connections(spark: SparkSession, root: str) -> DataFrame:
+    """Search for the first stored request that has an answer."""
+    t = _tables(spark, root)
+    return search.connections_for(t, search.first_answered_request(t))
