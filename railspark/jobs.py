@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railspark.plans import lookups, reports, search
+from railspark.plans import lookups, quality, reports, search, validation
 from railspark.sources.tables import RailTables
 
 
@@ -150,3 +150,61 @@ def find_connections(spark: SparkSession, root: str) -> DataFrame:
     """Search for the first stored request that has an answer."""
     t = _tables(spark, root)
     return search.connections_for(t, search.first_answered_request(t))
+
+
+# rule validation
+def validate_tickets(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_tickets(_tables(spark, root))
+
+
+def validate_route_inserts(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_route_inserts(_tables(spark, root))
+
+
+def validate_route_updates(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_route_updates(_tables(spark, root))
+
+
+def validate_route_deletes(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_route_deletes(_tables(spark, root))
+
+
+def normalize_new_holds(spark: SparkSession, root: str) -> DataFrame:
+    return validation.normalize_new_holds(_tables(spark, root))
+
+
+def validate_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    return validation.validate_status_changes(_tables(spark, root))
+
+
+# data-quality checks
+def seat_double_sales(spark: SparkSession, root: str) -> DataFrame:
+    return quality.seat_double_sales(_tables(spark, root))
+
+
+def travels_without_tickets(spark: SparkSession, root: str) -> DataFrame:
+    return quality.travels_without_tickets(_tables(spark, root))
+
+
+def low_balance_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.low_balance_accounts(_tables(spark, root))
+
+
+def live_holds_by_travel(spark: SparkSession, root: str) -> DataFrame:
+    return quality.live_holds_by_travel(_tables(spark, root))
+
+
+def route_integrity_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.route_integrity_check(_tables(spark, root))
+
+
+def station_name_clashes(spark: SparkSession, root: str) -> DataFrame:
+    return quality.station_name_clashes(_tables(spark, root))
+
+
+def reservation_ticket_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.reservation_ticket_mismatch(_tables(spark, root))
+
+
+def station_departures_board(spark: SparkSession, root: str) -> DataFrame:
+    return quality.station_departures_board(_tables(spark, root))
