@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railspark.plans import lookups, quality, reports, search, validation
+from railspark.plans import booking, lookups, maintenance, quality, reports, search, validation
+from railspark.session import ensure_checkpoint_dir, new_work_dir
 from railspark.sources.tables import RailTables
 
 
 def _tables(spark: SparkSession, root: str) -> RailTables:
+    ensure_checkpoint_dir(spark)
     return RailTables.load(spark, root)
 
 
@@ -208,3 +210,79 @@ def reservation_ticket_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def station_departures_board(spark: SparkSession, root: str) -> DataFrame:
     return quality.station_departures_board(_tables(spark, root))
+
+
+# booking
+def reserve_seats(spark: SparkSession, root: str) -> DataFrame:
+    """Place holds for the logged HOLD requests and write the grown reservation table."""
+    t = _tables(spark, root)
+    outcomes = booking.reserve_seats(t).checkpoint()
+    target = new_work_dir(spark, "reserve_seats")
+    maintenance.publish_tables(spark, {
+        "seat_reservation": t.seat_reservation.unionByName(booking.held_reservations(outcomes)),
+    }, target)
+    return outcomes.select(*booking.RESERVE_SEATS_COLUMNS)
+
+
+def buy_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Buy the logged BUY requests and publish account, ticket and reservations together."""
+    t = _tables(spark, root)
+    outcomes = booking.buy_tickets(t).checkpoint()
+    maintenance.publish_tables(spark, {
+        "account": booking.debited_accounts(t.account, outcomes),
+        "ticket": t.ticket.unionByName(booking.issued_tickets(outcomes)),
+        "seat_reservation": booking.purchased_reservations(t.seat_reservation, outcomes),
+    }, new_work_dir(spark, "buy_tickets"))
+    return outcomes.select(*booking.BUY_TICKETS_COLUMNS)
+
+
+def status_change_apply(spark: SparkSession, root: str) -> DataFrame:
+    """Apply logged STATUS requests; write the new reservations and the refusals."""
+    t = _tables(spark, root)
+    final = booking.status_change_apply(t).checkpoint()
+    refused = booking.judge_status_sequence(t).filter("error_code IS NOT NULL")
+    maintenance.publish_tables(spark, {
+        "seat_reservation": booking.applied_statuses(t.seat_reservation, final),
+        "status_refusals": refused,
+    }, new_work_dir(spark, "status_change_apply"))
+    return final
+
+
+def booking_batch_run(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return maintenance.run_booking_batch(t, new_work_dir(spark, "booking_batch_run"))
+
+
+# sources, sinks and maintenance
+def station_geojson_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.station_geojson_ingest(_tables(spark, root))
+
+
+def station_upsert(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return maintenance.write_station_upsert(t, new_work_dir(spark, "station_upsert"))
+
+
+def booking_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return maintenance.write_booking_log(t, new_work_dir(spark, "booking_log_ingest"))
+
+
+def ticket_batch_append(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return maintenance.write_ticket_append(t, new_work_dir(spark, "ticket_batch_append"))
+
+
+def reload_truncate_cascade(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return maintenance.write_truncate_cascade(t, new_work_dir(spark, "reload_truncate_cascade"))
+
+
+def report_snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return maintenance.write_report_snapshots(t, new_work_dir(spark, "report_snapshot_refresh"))
+
+
+def route_change_apply(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return maintenance.write_route_changes(t, new_work_dir(spark, "route_change_apply"))
