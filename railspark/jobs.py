@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railspark.plans import booking, lookups, maintenance, quality, reports, search, validation
+from railspark.plans import (
+    booking, generate, lookups, maintenance, quality, reports, search, validation,
+)
 from railspark.session import ensure_checkpoint_dir, new_work_dir
 from railspark.sources.tables import RailTables
 
@@ -286,3 +288,52 @@ def report_snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
 def route_change_apply(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return maintenance.write_route_changes(t, new_work_dir(spark, "route_change_apply"))
+
+
+# sample data: sizes follow the stored tables, so the work grows with them
+def generate_travels(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return generate.generate_travels(spark, t.travel.count())
+
+
+def generate_routes(spark: SparkSession, root: str) -> DataFrame:
+    return generate.generate_routes(_tables(spark, root))
+
+
+def generate_seats(spark: SparkSession, root: str) -> DataFrame:
+    return generate.generate_seats(_tables(spark, root))
+
+
+def generate_users(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return generate.generate_users(spark, t.account.count())
+
+
+def generate_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return generate.generate_profiles(_tables(spark, root))
+
+
+def ticketless_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return generate.ticketless_profiles(_tables(spark, root))
+
+
+def bookable_travels(spark: SparkSession, root: str) -> DataFrame:
+    return generate.bookable_travels(_tables(spark, root))
+
+
+def assign_segments(spark: SparkSession, root: str) -> DataFrame:
+    return generate.assign_segments(_tables(spark, root))
+
+
+def sample_data_generate(spark: SparkSession, root: str) -> DataFrame:
+    """Generate all five sample tables at the stored sizes and write them."""
+    t = _tables(spark, root)
+    frames = generate.sample_tables(t, t.travel.count(), t.account.count())
+    target = new_work_dir(spark, "sample_data_generate")
+    maintenance.publish_tables(spark, frames, target)
+    counts = [spark.read.parquet(f"{target}/{name}.parquet").groupBy().count()
+              .selectExpr(f"'{name}' AS table_name", "count AS row_count") for name in frames]
+    result = counts[0]
+    for more in counts[1:]:
+        result = result.unionByName(more)
+    return result
