@@ -47,3 +47,23 @@ def hour_start(ts: Column | str) -> Column:
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
                                 F.lit(0), F.lit(0))
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def utc_instant(ts: Column | str) -> Column:
+    """The instant at which a wall-clock ``ts`` occurs in UTC, as a zoned
+    TIMESTAMP (what watermarks need), computed without the session zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    whole = (F.unix_date(F.to_date(ts)).cast("long") * 86_400 + F.hour(ts) * 3_600
+             + F.minute(ts) * 60)
+    micros = whole * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return F.timestamp_micros(micros)
+
+
+def utc_wall_clock(instant: Column | str) -> Column:
+    """Inverse of ``utc_instant``: the UTC wall-clock time of a zoned instant."""
+    instant = F.col(instant) if isinstance(instant, str) else instant
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH_NTZ)
+                           .cast("timestamp_ntz"))

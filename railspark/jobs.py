@@ -14,6 +14,7 @@ from railspark.plans import (
     booking, generate, lookups, maintenance, quality, reports, search, validation,
 )
 from railspark.session import ensure_checkpoint_dir, new_work_dir
+from railspark.streaming import streams
 from railspark.sources.tables import RailTables
 
 
@@ -337,3 +338,34 @@ def sample_data_generate(spark: SparkSession, root: str) -> DataFrame:
     for more in counts[1:]:
         result = result.unionByName(more)
     return result
+
+
+# streams: each run processes what is available and returns the final result
+def booking_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return streams.run_booking_dedup(spark, root, new_work_dir(spark, "booking_dedup_stream"))
+
+
+def request_volume_stream(spark: SparkSession, root: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return streams.run_request_volume(spark, root, new_work_dir(spark, "request_volume_stream"))
+
+
+def hold_outcomes_stream(spark: SparkSession, root: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return streams.run_hold_outcomes(spark, root, new_work_dir(spark, "hold_outcomes_stream"))
+
+
+def monthly_sales_stream(spark: SparkSession, root: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return streams.run_monthly_sales(spark, root, new_work_dir(spark, "monthly_sales_stream"))
+
+
+def search_demand_stream(spark: SparkSession, root: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return streams.run_search_demand(spark, root, new_work_dir(spark, "search_demand_stream"))
+
+
+def purchase_stream_apply(spark: SparkSession, root: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return streams.run_purchase_stream(spark, root, new_work_dir(spark, "purchase_stream_apply"))
