@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railspark.plans import (
-    booking, generate, lookups, maintenance, quality, reports, search, validation,
+    approx, booking, generate, lookups, maintenance, quality, reports, search, validation,
 )
 from railspark.session import ensure_checkpoint_dir, new_work_dir
 from railspark.streaming import streams
@@ -369,3 +369,16 @@ def search_demand_stream(spark: SparkSession, root: str) -> DataFrame:
 def purchase_stream_apply(spark: SparkSession, root: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     return streams.run_purchase_stream(spark, root, new_work_dir(spark, "purchase_stream_apply"))
+
+
+# approximate reports
+def approx_unique_passengers_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_unique_passengers_monthly(_tables(spark, root))
+
+
+def approx_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_fare_quantiles(_tables(spark, root))
+
+
+def approx_top_connections(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_connections(_tables(spark, root))
