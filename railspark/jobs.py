@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railspark.plans import (
     approx, booking, generate, lookups, maintenance, quality, reports, search, validation,
 )
-from railspark.session import ensure_checkpoint_dir, new_work_dir
+from railspark.session import cut_lineage, ensure_checkpoint_dir, new_work_dir
 from railspark.streaming import streams
 from railspark.sources.tables import RailTables
 
@@ -153,8 +153,7 @@ def connection_search_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def find_connections(spark: SparkSession, root: str) -> DataFrame:
     """Search for the first stored request that has an answer."""
-    t = _tables(spark, root)
-    return search.connections_for(t, search.first_answered_request(t))
+    return search.first_answered_connections(_tables(spark, root))
 
 
 # rule validation
@@ -219,7 +218,7 @@ def station_departures_board(spark: SparkSession, root: str) -> DataFrame:
 def reserve_seats(spark: SparkSession, root: str) -> DataFrame:
     """Place holds for the logged HOLD requests and write the grown reservation table."""
     t = _tables(spark, root)
-    outcomes = booking.reserve_seats(t).checkpoint()
+    outcomes = cut_lineage(booking.reserve_seats(t))
     target = new_work_dir(spark, "reserve_seats")
     maintenance.publish_tables(spark, {
         "seat_reservation": t.seat_reservation.unionByName(booking.held_reservations(outcomes)),
@@ -230,7 +229,7 @@ def reserve_seats(spark: SparkSession, root: str) -> DataFrame:
 def buy_tickets(spark: SparkSession, root: str) -> DataFrame:
     """Buy the logged BUY requests and publish account, ticket and reservations together."""
     t = _tables(spark, root)
-    outcomes = booking.buy_tickets(t).checkpoint()
+    outcomes = cut_lineage(booking.buy_tickets(t))
     maintenance.publish_tables(spark, {
         "account": booking.debited_accounts(t.account, outcomes),
         "ticket": t.ticket.unionByName(booking.issued_tickets(outcomes)),
@@ -242,7 +241,7 @@ def buy_tickets(spark: SparkSession, root: str) -> DataFrame:
 def status_change_apply(spark: SparkSession, root: str) -> DataFrame:
     """Apply logged STATUS requests; write the new reservations and the refusals."""
     t = _tables(spark, root)
-    final = booking.status_change_apply(t).checkpoint()
+    final = cut_lineage(booking.status_change_apply(t))
     refused = booking.judge_status_sequence(t).filter("error_code IS NOT NULL")
     maintenance.publish_tables(spark, {
         "seat_reservation": booking.applied_statuses(t.seat_reservation, final),

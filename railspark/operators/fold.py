@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from railspark.session import cut_lineage
+
 # Target number of rows per (payer, id range) scan bucket.
 SCAN_BUCKET_ROWS = 50_000
 # Wide decimal for balances inside the fold, so sums never change type.
@@ -97,17 +99,18 @@ def budget_fold(attempts: DataFrame, balances: DataFrame, payer: str = "user_id"
     for a payer without a balance).
     """
     money = attempts.schema[price].dataType
-    rows = (attempts.join(balances.select(payer, balance), payer, "left")
-            .withColumn("_debit", F.when(F.col(candidate) & F.col(balance).isNotNull(),
-                                         F.col(price)).otherwise(F.lit(0).cast(money))))
-    scanned = running_sum(rows, payer, order_col, "_debit", "_upto")
+    rows = cut_lineage(
+        attempts.join(balances.select(payer, balance), payer, "left")
+        .withColumn("_debit", F.when(F.col(candidate) & F.col(balance).isNotNull(),
+                                     F.col(price)).otherwise(F.lit(0).cast(money))))
+    scanned = cut_lineage(running_sum(rows, payer, order_col, "_debit", "_upto"))
     # First candidate per payer whose running total exceeds the balance.
     over = scanned.filter((F.col("_debit") > 0) & (F.col("_upto") > F.col(balance)))
     breaks = (over.groupBy(payer)
               .agg(F.min_by(F.struct(order_col, "_upto", "_debit"), order_col).alias("_b"))
               .select(payer, F.col(f"_b.{order_col}").alias("_break_at"),
                       (F.col("_b._upto") - F.col("_b._debit")).alias("_spent")))
-    scanned = scanned.join(breaks, payer, "left")
+    scanned = cut_lineage(scanned.join(breaks, payer, "left"))
     rem0 = F.col(balance) - F.col("_spent")
 
     # Candidates after the break that could still fit: the first floor(rem0 / v) of each price v.

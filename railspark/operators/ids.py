@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railspark.session import cut_lineage
+
 
 def max_id(existing: DataFrame, id_col: str) -> Column:
     """Largest id already used (0 when the table is empty), as a scalar subquery."""
@@ -32,9 +34,8 @@ def dense_index(df: DataFrame, order_cols: list[str], start: Column | int = 1,
     counts and the numbering see the same partitions.
     """
     start_col = F.lit(start) if isinstance(start, int) else start
-    ranged = (df.repartitionByRange(*order_cols)
-                .withColumn("_pid", F.spark_partition_id())
-                .checkpoint())
+    ranged = cut_lineage(df.repartitionByRange(*order_cols)
+                         .withColumn("_pid", F.spark_partition_id()))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

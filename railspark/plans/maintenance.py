@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from railspark.operators.ids import dense_index, ids_after, max_id
 from railspark.plans import booking, reports
+from railspark.session import cut_lineage
 from railspark.plans.validation import (
     status_requests, ticket_errors, validate_route_deletes, validate_route_inserts,
     validate_route_updates,
@@ -97,7 +98,7 @@ GROUP BY request_id, request_kind, requested_at
 def write_booking_log(t: RailTables, target_root: str) -> DataFrame:
     """Write well-formed requests to ``booking_clean`` and the rest to
     ``booking_quarantine``; returns the ingest result."""
-    ingested = booking_log.ingest(t.booking_request).checkpoint()
+    ingested = cut_lineage(booking_log.ingest(t.booking_request))
     write_table(ingested.filter(~F.col("malformed")).drop("malformed"), target_root,
                 "booking_clean")
     write_table(ingested.filter(F.col("malformed")).drop("malformed"), target_root,
@@ -137,7 +138,7 @@ def accepted_appends(judged: DataFrame) -> DataFrame:
 
 def write_ticket_append(t: RailTables, target_root: str, as_of=None) -> DataFrame:
     """Validate the batch, quarantine rejects and publish the appended ticket table."""
-    judged = ticket_batch_append(t, as_of=as_of).checkpoint()
+    judged = cut_lineage(ticket_batch_append(t, as_of=as_of))
     accepted = accepted_appends(judged)
     new_rows = accepted.select(F.col("new_ticket_id").alias("ticket_id"),
                                *TICKET_APPEND_COLUMNS[2:])
@@ -163,7 +164,7 @@ def write_truncate_cascade(t: RailTables, target_root: str) -> DataFrame:
         counted = t.table(name).agg(F.count(F.lit(1)).alias("rows_removed")).select(
             F.lit(name).alias("table_name"), "rows_removed")
         before = counted if before is None else before.unionByName(counted)
-    before = before.checkpoint()
+    before = cut_lineage(before)
     for name in CASCADE_TABLES:
         write_table(spark.createDataFrame([], TABLES[name]), target_root, name)
     after = None
@@ -253,7 +254,7 @@ def _apply_route_changes(t: RailTables, accepted: DataFrame) -> DataFrame:
 
 def write_route_changes(t: RailTables, target_root: str) -> DataFrame:
     """Apply accepted changes and write the new ``travel_route`` table."""
-    outcomes = route_change_outcomes(t).checkpoint()
+    outcomes = cut_lineage(route_change_outcomes(t))
     route = _apply_route_changes(t, outcomes.filter(F.col("error_code").isNull()))
     write_table(route, target_root, "travel_route")
     return outcomes
@@ -271,15 +272,15 @@ def run_booking_batch(t: RailTables, target_root: str, as_of=None) -> DataFrame:
     same folder publishes nothing twice.
     """
     spark = t.spark
-    log = booking_log.ingest(t.booking_request).checkpoint()
+    log = cut_lineage(booking_log.ingest(t.booking_request))
     clean = t.replace(booking_request=log.filter(~F.col("malformed")).drop("malformed"))
-    holds = booking.reserve_seats(clean, as_of=as_of).checkpoint()
+    holds = cut_lineage(booking.reserve_seats(clean, as_of=as_of))
     reservations = t.seat_reservation.unionByName(booking.held_reservations(holds))
     after_holds = clean.replace(seat_reservation=reservations)
-    buys = booking.buy_tickets(after_holds, as_of=as_of).checkpoint()
+    buys = cut_lineage(booking.buy_tickets(after_holds, as_of=as_of))
     bought = booking.purchased_reservations(reservations, buys)
     after_buys = after_holds.replace(seat_reservation=bought)
-    statuses = booking.judge_status_sequence(after_buys, as_of=as_of).checkpoint()
+    statuses = cut_lineage(booking.judge_status_sequence(after_buys, as_of=as_of))
     final = booking.applied_statuses(bought, booking.status_change_apply(after_buys, as_of))
     publish_tables(spark, {
         "account": booking.debited_accounts(t.account, buys),

@@ -21,6 +21,7 @@ from railspark.operators.intervals import SEGMENT_KEYS, free_seat_counts
 from railspark.operators.joins import checked_broadcast
 from railspark.operators.stops import route_stop_map, stop_at, with_segment_stops
 from railspark.sources.schemas import SEARCH_REQUEST
+from railspark.session import cut_lineage
 from railspark.sources.tables import RailTables
 
 AS_OF_DATE_SQL = "DATE '2024-07-01'"
@@ -262,6 +263,17 @@ def connections_for(t: RailTables, request: DataFrame, as_of=None) -> DataFrame:
             .orderBy("travel_departure", "start_stop", "travel_id", "end_stop"))
 
 
+def first_answered_connections(t: RailTables, as_of=None) -> DataFrame:
+    """Connections of the stored request with the lowest sequence number that
+    has any, by departure and start stop: a representative single search.
+    All requests are answered once; the answers are stored before the lowest
+    answered sequence number is picked from them."""
+    found = cut_lineage(connections(t, t.search_request, as_of))
+    first = found.agg(F.min("request_seq")).scalar()
+    return (found.filter(F.col("request_seq") == first).select(*CONNECTION_COLUMNS)
+            .orderBy("travel_departure", "start_stop", "travel_id", "end_stop"))
+
+
 def first_answered_request(t: RailTables, as_of=None) -> DataFrame:
     """The stored search request with the lowest sequence number that has a
     connection; a representative parameter set for a single search."""

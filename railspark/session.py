@@ -76,3 +76,14 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def cut_lineage(df):
+    """Materialise ``df`` with a reliable checkpoint in the shared folder.
+
+    Later steps that read ``df`` several times (scalar subqueries, two-pass
+    numbering) then scan the stored copy instead of recomputing its plan, and
+    a lost executor costs a re-read rather than a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

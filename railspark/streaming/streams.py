@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from railspark.functions import hour_start, is_blank, month_start, name_key
 from railspark.functions.time import utc_instant, utc_wall_clock
 from railspark.plans import booking
+from railspark.session import cut_lineage
 from railspark.sources.schemas import TABLES
 from railspark.sources.tables import RailTables, read_table
 from railspark.streaming.state import VersionedTables
@@ -199,36 +200,55 @@ HOLD_OUTCOME = T.StructType([
 ])
 
 
-def _decide_seat(rows: pd.DataFrame) -> pd.DataFrame:
-    """One seat's requests in request-id order: refused while a stored hold or
-    an earlier accepted request is still live at the request's own time."""
-    rows = rows.sort_values("request_id")
-    hold = pd.Timedelta(minutes=HOLD_MINUTES)
-    live_until = None
-    accepted, expires = [], []
-    for t, stored in zip(rows["requested_at"], rows["stored_until"]):
-        blocked = (pd.notna(stored) and stored > t) or (live_until is not None and live_until > t)
-        accepted.append(not blocked)
-        expires.append(pd.NaT if blocked else t + hold)
-        if not blocked:
-            live_until = t + hold
-    return pd.DataFrame({"request_id": rows["request_id"].to_numpy(),
-                         "seat_id": rows["seat_id"].to_numpy(), "accepted": accepted,
-                         "expires_at": expires})
+_NO_TIME = -(1 << 63)
+
+
+def _decide_sorted(batches):
+    """Decide HOLD requests streamed in (seat, request id) order.
+
+    Per seat, a request is refused while a stored hold or an earlier accepted
+    request is still live at the request's own time; the only state carried
+    along is the seat's latest live-until time, so a partition is processed
+    batch by batch without holding any seat's requests in memory.
+    """
+    hold_ns = HOLD_MINUTES * 60 * 1_000_000_000
+    current_seat, live_until = None, _NO_TIME
+    for pdf in batches:
+        seats = pdf["seat_id"].tolist()
+        times = pdf["requested_at"].astype("int64").tolist()
+        stored = pdf["stored_until"].fillna(pd.Timestamp.min).astype("int64").tolist()
+        accepted, expires = [], []
+        for seat, t, held_until in zip(seats, times, stored):
+            if seat != current_seat:
+                current_seat, live_until = seat, _NO_TIME
+            blocked = held_until > t or live_until > t
+            accepted.append(not blocked)
+            expires.append(_NO_TIME if blocked else t + hold_ns)
+            if not blocked:
+                live_until = max(live_until, t + hold_ns)
+        expiry = pd.to_datetime(pd.Series(expires, dtype="int64"), unit="ns")
+        expiry[pd.Series(expires) == _NO_TIME] = pd.NaT
+        yield pd.DataFrame({"request_id": pdf["request_id"].to_numpy(),
+                            "seat_id": pdf["seat_id"].to_numpy(), "accepted": accepted,
+                            "expires_at": expiry.to_numpy()})
 
 
 def hold_outcomes(requests: DataFrame, reservations: DataFrame) -> DataFrame:
     """Outcomes of HOLD requests, each judged at its own request time.
 
-    Stored holds enter as each seat's latest HELD expiry (one row per seat),
-    and each seat's requests are decided in request-id order by a pandas
-    function over that seat's group.
+    Stored holds enter as each seat's latest HELD expiry (one row per seat).
+    Requests are hash-partitioned by seat and sorted by (seat, request id)
+    inside each partition, then streamed through ``_decide_sorted``; the
+    decision is sequential per seat by definition, but no seat's requests are
+    ever collected into one group.
     """
     stored = (reservations.filter(F.col("status") == "HELD")
               .groupBy("seat_id").agg(F.max("expires_at").alias("stored_until")))
     keyed = (requests.select("request_id", "seat_id", "requested_at")
-             .join(stored, "seat_id", "left"))
-    return keyed.groupBy("seat_id").applyInPandas(_decide_seat, HOLD_OUTCOME)
+             .join(stored, "seat_id", "left")
+             .repartition("seat_id")
+             .sortWithinPartitions("seat_id", "request_id"))
+    return keyed.mapInPandas(_decide_sorted, HOLD_OUTCOME)
 
 
 def _hold_merge(store: VersionedTables, reservations: DataFrame):
@@ -282,7 +302,7 @@ def _purchase_batch(store: VersionedTables, base: RailTables):
         requests = batch.dropDuplicates(["request_id"])
         if done is not None:
             requests = requests.join(done.select("request_id"), "request_id", "left_anti")
-        outcomes = booking.buy_tickets(current, requests).checkpoint()
+        outcomes = cut_lineage(booking.buy_tickets(current, requests))
         all_outcomes = outcomes.select(*booking.BUY_TICKETS_COLUMNS)
         if done is not None:
             all_outcomes = done.unionByName(all_outcomes)

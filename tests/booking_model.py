@@ -103,3 +103,32 @@ def model_status(t, as_of):
             codes[rid] = None
             state[k] = new
     return state, codes
+
+
+def model_hold_outcomes(t, minutes=10):
+    """HOLD requests in request-id order, each judged at its own request time."""
+    import datetime as dt
+
+    stored = {}
+    for r in _rows(t.seat_reservation):
+        if r["status"] == "HELD" and r["expires_at"] is not None:
+            stored.setdefault(r["seat_id"], []).append(r["expires_at"])
+    reqs = {}
+    for r in _rows(t.booking_request):
+        if (r["request_kind"] == "HOLD" and r["seat_id"] is not None
+                and r["profile_id"] is not None and r["start_stop_number"] is not None
+                and r["end_stop_number"] is not None):
+            reqs[r["request_id"]] = r
+    accepted_times = {}
+    out = {}
+    for rid in sorted(reqs):
+        seat, at = reqs[rid]["seat_id"], reqs[rid]["requested_at"]
+        blocked = any(e > at for e in stored.get(seat, []))
+        blocked = blocked or any(a + dt.timedelta(minutes=minutes) > at
+                                 for a in accepted_times.get(seat, []))
+        if blocked:
+            out[rid] = (False, None)
+        else:
+            accepted_times.setdefault(seat, []).append(at)
+            out[rid] = (True, at + dt.timedelta(minutes=minutes))
+    return out

@@ -29,8 +29,7 @@ SQL_CASES = {
     "available_seats": (S.available_seats, S.AVAILABLE_SEATS_SQL),
     "seat_availability_matrix": (S.seat_availability_matrix, S.SEAT_AVAILABILITY_MATRIX_SQL),
     "connection_search_batch": (S.connection_search_batch, S.CONNECTION_SEARCH_BATCH_SQL),
-    "find_connections": (lambda t: S.connections_for(t, S.first_answered_request(t)),
-                         S.FIND_CONNECTIONS_SQL),
+    "find_connections": (S.first_answered_connections, S.FIND_CONNECTIONS_SQL),
 }
 
 

@@ -9,7 +9,9 @@ from railspark import RailTables
 from railspark.functions import hour_start, is_blank, name_key
 from railspark.plans import booking, reports
 from railspark.streaming import streams as S
-from tests.frames import T0
+from tests.booking_model import model_hold_outcomes
+from tests.conftest import data_dir
+from tests.frames import T0, tables
 
 
 def _rows(df):
@@ -66,3 +68,35 @@ def test_purchase_stream_matches_batch(spark, small_dir, work):
     want = booking.buy_tickets(RailTables.load(spark, small_dir)).select(
         *booking.BUY_TICKETS_COLUMNS)
     assert _rows(got) == _rows(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_hold_outcomes_match_sequential_model(spark, scale):
+    t = RailTables.load(spark, data_dir(scale))
+    holds = booking.hold_requests(t).join(
+        t.booking_request.select("request_id", "requested_at").dropDuplicates(["request_id"]),
+        "request_id")
+    got = {r.request_id: (r.accepted, r.expires_at)
+           for r in S.hold_outcomes(holds, t.seat_reservation).collect()}
+    assert got == model_hold_outcomes(t)
+
+
+def test_hold_outcomes_with_unordered_times(spark):
+    import datetime as dt
+
+    m = dt.timedelta(minutes=1)
+    rows = [(1, 7, T0 + 20 * m), (2, 7, T0 + 5 * m), (3, 7, T0 + 25 * m),
+            (4, 7, T0 + 31 * m), (5, 8, T0 + 1 * m), (6, 8, T0 + 2 * m)]
+    t = tables(spark,
+               booking_request=[{"request_id": i, "request_kind": "HOLD", "seat_id": s,
+                                 "profile_id": 1, "start_stop_number": 1, "end_stop_number": 2,
+                                 "requested_at": at} for i, s, at in rows],
+               seat_reservation=[{"reservation_id": 1, "seat_id": 8, "status": "HELD",
+                                  "expires_at": T0 + 2 * m}])
+    holds = booking.hold_requests(t).join(
+        t.booking_request.select("request_id", "requested_at"), "request_id")
+    got = {r.request_id: r.accepted for r in S.hold_outcomes(holds, t.seat_reservation).collect()}
+    # 1 holds seat 7 until +30: 2 (at +5) and 3 (at +25) are refused, 4 (at +31) passes.
+    # Seat 8 has a stored hold until +2: 5 (at +1) is refused, 6 (exactly +2) passes.
+    assert got == {1: True, 2: False, 3: False, 4: True, 5: False, 6: True}
+    assert got == {k: v[0] for k, v in model_hold_outcomes(t).items()}
