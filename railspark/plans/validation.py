@@ -155,7 +155,7 @@ def validate_route_updates(t: RailTables, updates: DataFrame | None = None) -> D
     """Judge each stop renumbering alone against the stored route.
 
     The other stops are the stored stops whose number differs from the old
-    one.  With none left the new number must be 1 (FIRST_STOP_NOT_ONE), else it
+    one (a NULL old number names no stop, so all stored stops are others).  With none left the new number must be 1 (FIRST_STOP_NOT_ONE), else it
     must be their largest number + 1 (STOP_NOT_NEXT).  Each update meets the
     stops of its own travel only, so the fan-out is the route length.
     """
@@ -164,13 +164,16 @@ def validate_route_updates(t: RailTables, updates: DataFrame | None = None) -> D
     route = t.travel_route.select(F.col("travel_id").alias("_travel"),
                                   F.col("travel_stop_number").alias("_stop"))
     others = (updates.join(route, (F.col("travel_id") == F.col("_travel"))
-                           & (F.col("_stop") != F.col("old_stop_number")), "left")
+                           & ~F.col("_stop").eqNullSafe(F.col("old_stop_number")), "left")
               .groupBy("change_id", "travel_id", "old_stop_number", "new_stop_number")
               .agg(F.max("_stop").alias("others_max"), F.count("_stop").alias("others")))
     new = F.col("new_stop_number")
+    # A NULL new number is never the required one, so it is refused.
+    is_first = F.coalesce(new == 1, F.lit(False))
+    is_next = F.coalesce(new == F.col("others_max") + 1, F.lit(False))
     code = first_failure(
-        ((F.col("others") == 0) & (new != 1), "FIRST_STOP_NOT_ONE"),
-        ((F.col("others") > 0) & (new != F.col("others_max") + 1), "STOP_NOT_NEXT"),
+        ((F.col("others") == 0) & ~is_first, "FIRST_STOP_NOT_ONE"),
+        ((F.col("others") > 0) & ~is_next, "STOP_NOT_NEXT"),
     )
     return others.select("change_id", "travel_id", "old_stop_number", "new_stop_number",
                          code.alias("error_code"))
@@ -184,11 +187,13 @@ others AS (
   SELECT u.change_id, max(r.travel_stop_number) AS others_max,
          count(r.travel_stop_number) AS others
   FROM upd u LEFT JOIN travel_route r
-    ON r.travel_id = u.travel_id AND r.travel_stop_number <> u.old_stop_number
+    ON r.travel_id = u.travel_id AND r.travel_stop_number IS DISTINCT FROM u.old_stop_number
   GROUP BY u.change_id)
 SELECT u.change_id, u.travel_id, u.old_stop_number, u.new_stop_number,
-       CASE WHEN o.others = 0 AND u.new_stop_number <> 1 THEN 'FIRST_STOP_NOT_ONE'
-            WHEN o.others > 0 AND u.new_stop_number <> o.others_max + 1 THEN 'STOP_NOT_NEXT'
+       CASE WHEN o.others = 0 AND u.new_stop_number IS DISTINCT FROM 1
+              THEN 'FIRST_STOP_NOT_ONE'
+            WHEN o.others > 0 AND u.new_stop_number IS DISTINCT FROM o.others_max + 1
+              THEN 'STOP_NOT_NEXT'
        END AS error_code
 FROM upd u JOIN others o ON o.change_id = u.change_id
 """

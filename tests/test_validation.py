@@ -87,9 +87,11 @@ def test_route_inserts_accept_a_gapless_run(spark):
 def test_route_updates_each_alone(spark):
     t = tables(spark, travel_route=route(1, [1, 2, 3]) + route(2, [5]),
                route_change=_changes("UPDATE", [(1, 1, 2, 2), (2, 1, 3, 3), (3, 1, 2, 4),
-                                                (4, 2, 5, 1), (5, 2, 5, 2)]))
+                                                (4, 2, 5, 1), (5, 2, 5, 2), (6, 1, 3, None),
+                                                (7, 1, None, 4)]))
     got = _codes(V.validate_route_updates(t), "change_id")
-    assert got == {1: "STOP_NOT_NEXT", 2: None, 3: None, 4: None, 5: "FIRST_STOP_NOT_ONE"}
+    assert got == {1: "STOP_NOT_NEXT", 2: None, 3: None, 4: None, 5: "FIRST_STOP_NOT_ONE",
+                   6: "STOP_NOT_NEXT", 7: None}
 
 
 def test_route_deletes_take_a_suffix(spark):
