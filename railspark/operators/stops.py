@@ -25,21 +25,30 @@ def stations_small(station: DataFrame) -> DataFrame:
 
 
 def route_stop_map(travel_route: DataFrame, station: DataFrame | None = None,
-                   station_required: bool = True) -> DataFrame:
+                   station_required: bool = True,
+                   fields: list[str] | None = None) -> DataFrame:
     """One row per travel: ``travel_id, stops`` where ``stops`` maps stop number
     to a struct of the stop's columns (and its station's name and city).
 
-    With ``station_required`` a stop whose station is unknown is left out of the
+    ``fields`` picks the stop columns to carry (all of ``STOP_FIELDS`` by
+    default): Catalyst cannot prune inside the collected map, so callers name
+    what they read and the map, and its shuffle, stay small.  With
+    ``station_required`` a stop whose station is unknown is left out of the
     map, so looking it up gives NULL just as an inner join would drop it.
     """
-    route = travel_route.select("travel_id", "travel_stop_number", *STOP_FIELDS)
-    fields = [F.col(c) for c in STOP_FIELDS]
+    wanted = STOP_FIELDS if fields is None else fields
+    route = travel_route.select("travel_id", "travel_stop_number",
+                                *sorted(set(wanted) | ({"travel_station_stop_id"}
+                                                       if station is not None else set())))
+    values = [F.col(c) for c in wanted]
     if station is not None:
         how = "inner" if station_required else "left"
         route = route.join(stations_small(station),
                            route.travel_station_stop_id == F.col("station_id"), how)
-        fields += [F.col("station_name"), F.col("station_city")]
-    entry = F.struct(F.col("travel_stop_number").alias("key"), F.struct(*fields).alias("value"))
+        values += [F.col("station_name"), F.col("station_city")]
+    fields = values
+    value = F.struct(*fields) if fields else F.struct(F.lit(True).alias("present"))
+    entry = F.struct(F.col("travel_stop_number").alias("key"), value.alias("value"))
     return (route.groupBy("travel_id")
                  .agg(F.map_from_entries(F.collect_list(entry)).alias("stops")))
 

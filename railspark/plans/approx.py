@@ -53,7 +53,8 @@ def approx_top_connections(t: RailTables, k: int = TOP_PAIRS) -> DataFrame:
     per_segment = (t.ticket.filter(F.col("ticket_status") == "PAID")
                    .groupBy("travel_id", "start_stop_number", "end_stop_number")
                    .agg(F.count(F.lit(1)).alias("n")))
-    located = with_segment_stops(per_segment, route_stop_map(t.travel_route))
+    stops = route_stop_map(t.travel_route, fields=["travel_station_stop_id"])
+    located = with_segment_stops(per_segment, stops)
     return (located.groupBy(
                 F.col("start_stop.travel_station_stop_id").alias("from_station_id"),
                 F.col("end_stop.travel_station_stop_id").alias("to_station_id"))

@@ -171,7 +171,8 @@ def buy_tickets(t: RailTables, requests: DataFrame | None = None, as_of=None) ->
             .when(~F.col("accepted"), F.lit("ALREADY_PROCESSED")))
     clock = ntz(as_of)
     departures = (t.travel.select("travel_id", "travel_departure")
-                  .join(route_stop_map(t.travel_route), "travel_id"))
+                  .join(route_stop_map(t.travel_route, fields=["departure_offset_minutes"]),
+                        "travel_id"))
     ok = F.col("error_code").isNull()
     new_ticket = ids_after(t.ticket, "ticket_id", requests, "request_id")
     return (judged.withColumn("error_code", code)

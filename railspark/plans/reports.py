@@ -171,7 +171,7 @@ def ticket_details(t: RailTables) -> DataFrame:
     A ticket drops out when its profile, account, travel, either end stop or
     either station is missing; an unknown or NULL seat only blanks the number.
     """
-    stops = route_stop_map(t.travel_route, t.station)
+    stops = route_stop_map(t.travel_route, t.station, fields=[])
     travels = t.travel.select("travel_id", "travel_train")
     tickets = with_segment_stops(t.ticket.join(travels, "travel_id"), stops)
     seats = t.seat.select("seat_id", F.col("seat_number"))
@@ -218,7 +218,7 @@ def active_reservations(t: RailTables, as_of=None) -> DataFrame:
         "end_stop_number", "profile_id", "seat_id")
     seats = t.seat.select("seat_id", "travel_id", "seat_number")
     travels = t.travel.select("travel_id", "travel_train", "travel_departure")
-    stops = route_stop_map(t.travel_route, t.station)
+    stops = route_stop_map(t.travel_route, t.station, fields=[])
     profiles = t.passenger_profile.select("profile_id", "profile_first_name",
                                           "profile_last_name")
     held = with_segment_stops(holds.join(seats, "seat_id").join(travels, "travel_id"), stops)
@@ -511,7 +511,7 @@ def popular_connections(t: RailTables) -> DataFrame:
                         F.sum("ticket_price").alias("price_sum"),
                         F.min("departure_date").alias("first_departure"),
                         F.max("departure_date").alias("last_departure")))
-    located = with_segment_stops(per_segment, route_stop_map(t.travel_route, t.station))
+    located = with_segment_stops(per_segment, route_stop_map(t.travel_route, t.station, fields=[]))
     return (located
             .groupBy(F.col("start_stop.station_name").alias("from_station"),
                      F.col("start_stop.station_city").alias("from_city"),

@@ -90,7 +90,7 @@ FROM search_request
 
 def segment_fare(t: RailTables) -> DataFrame:
     """Route price at the end stop minus route price at the start stop, per ticket."""
-    stops = route_stop_map(t.travel_route)
+    stops = route_stop_map(t.travel_route, fields=["travel_price"])
     tickets = t.ticket.select("ticket_id", "travel_id", "start_stop_number", "end_stop_number")
     priced = with_segment_stops(tickets, stops, require_both=False)
     return priced.select("ticket_id", "travel_id", "start_stop_number", "end_stop_number",
@@ -201,7 +201,8 @@ def connections(t: RailTables, requests: DataFrame, as_of=None) -> DataFrame:
 
     travels = t.travel.select("travel_id", "travel_train", "travel_departure",
                               "travel_duration_minutes")
-    fare_stops = route_stop_map(t.travel_route)
+    fare_stops = route_stop_map(t.travel_route,
+                                fields=["travel_price", "arrival_offset_minutes"])
     segments = pairs.select("travel_id", F.col("start_stop").alias("start_stop_number"),
                             F.col("end_stop").alias("end_stop_number")).distinct()
     seats = free_seat_counts(segments, t.seat, t.seat_reservation)

@@ -35,7 +35,7 @@ def ticket_errors(rows: DataFrame, t: RailTables, as_of=None) -> DataFrame:
     """
     travels = t.travel.select("travel_id", F.col("travel_departure").alias("_departure"),
                               F.lit(True).alias("_known"))
-    stops = route_stop_map(t.travel_route).withColumnRenamed("stops", "_stops")
+    stops = route_stop_map(t.travel_route, fields=[]).withColumnRenamed("stops", "_stops")
     seats = t.seat.select(F.col("seat_id").alias("_seat_id"),
                           F.col("travel_id").alias("_seat_travel"))
     joined = (rows.join(travels, "travel_id", "left")
