@@ -1,9 +1,14 @@
-"""Versioned tables for ``foreachBatch`` sinks.
+"""An append-only log of micro-batch outputs for ``foreachBatch`` sinks.
 
-Each micro-batch publishes a complete new version of its tables under
-``<root>/v=<batch id>/`` and writes a marker last.  A batch that is replayed
-after a restart finds its marker and writes nothing, so the stored tables
-change exactly once per batch; readers take the newest marked version.
+Each micro-batch writes only its own rows, table by table, into
+``<root>/<table>/batch_id=<id>/`` and then a commit marker
+``<root>/_commits/batch_id=<id>/``.  Readers see committed batches only.  A
+batch replayed after a restart overwrites its own uncommitted folders, or,
+when its marker exists, writes nothing, so every batch lands exactly once and
+the cost of a batch is proportional to the batch, not to the history.
+
+Current state is derived when read: the newest row per key
+(``latest_per_key``), or sums over all batches, whichever a job needs.
 """
 
 from __future__ import annotations
@@ -12,35 +17,69 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railspark.sources.warehouse import MARKER, is_published, publish_tables
+COMMITS = "_commits"
 
 
-class VersionedTables:
+class BatchLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def folder(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
-
-    def latest(self) -> int | None:
-        """Newest published version, or None before the first batch."""
+    def _commits(self) -> DataFrame | None:
         try:
-            markers = self.spark.read.json(f"{self.root}/v=*/{MARKER}").select(
-                F.col("_metadata.file_path").alias("p"))
+            return (self.spark.read.json(f"{self.root}/{COMMITS}")
+                    .select(F.col("batch_id").cast("long").alias("batch_id")).distinct())
         except AnalysisException:
             return None
-        version = markers.select(F.max(F.regexp_extract("p", r"v=(\d+)", 1).cast("long"))).first()[0]
-        return None if version is None else int(version)
 
-    def read(self, name: str, version: int | None = None) -> DataFrame | None:
-        version = self.latest() if version is None else version
-        if version is None:
+    def committed(self, batch_id: int) -> bool:
+        commits = self._commits()
+        return commits is not None and not commits.filter(
+            F.col("batch_id") == batch_id).isEmpty()
+
+    def write(self, batch_id: int, frames: dict[str, DataFrame]) -> bool:
+        """Append the batch's rows of each table, then commit the batch.
+
+        Returns False (and writes nothing) when the batch is already committed.
+        """
+        if self.committed(batch_id):
+            return False
+        for name, df in frames.items():
+            df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
+        (self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
+         .write.mode("overwrite").json(f"{self.root}/{COMMITS}/batch={batch_id}"))
+        return True
+
+    def read(self, name: str) -> DataFrame | None:
+        """All committed rows of ``name`` with their ``batch_id``."""
+        commits = self._commits()
+        if commits is None:
             return None
-        return self.spark.read.parquet(f"{self.folder(version)}/{name}.parquet")
+        try:
+            rows = self.spark.read.parquet(f"{self.root}/{name}")
+        except AnalysisException:
+            return None
+        return rows.join(commits, "batch_id", "left_semi")
 
-    def published(self, version: int) -> bool:
-        return is_published(self.spark, self.folder(version))
+    def latest_per_key(self, name: str, keys: list[str]) -> DataFrame | None:
+        """The row of the newest committed batch for each key (NULL keys group
+        together), without the ``batch_id`` column; an aggregation with a
+        partial step, so a key updated by many batches stays cheap."""
+        rows = self.read(name)
+        if rows is None:
+            return None
+        values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+        newest = F.max_by(F.struct(*values), "batch_id").alias("_row")
+        ordered = [F.col(c) if c in keys else F.col(f"_row.{c}").alias(c)
+                   for c in rows.columns if c != "batch_id"]
+        return rows.groupBy(*keys).agg(newest).select(*ordered)
 
-    def publish(self, version: int, frames: dict[str, DataFrame]) -> bool:
-        return publish_tables(self.spark, frames, self.folder(version))
+    def latest_group(self, name: str, key: str) -> DataFrame | None:
+        """All rows that the newest committed batch touching each ``key`` wrote,
+        without the ``batch_id`` column (for outputs re-decided per key)."""
+        rows = self.read(name)
+        if rows is None:
+            return None
+        newest = rows.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+        return (rows.join(newest, [key, "batch_id"], "left_semi")
+                .select(*[c for c in rows.columns if c != "batch_id"]))

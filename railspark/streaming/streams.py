@@ -6,8 +6,9 @@ checkpoints its progress (and its operator state) under a folder the caller
 names, so a restart resumes without losing or repeating rows:
 
 * plain transformations write to a file sink, which commits each batch once;
-* aggregates kept up to date batch by batch write a new version of their
-  table per micro-batch through ``VersionedTables`` (see ``state.py``).
+* results kept up to date batch by batch go through ``foreachBatch`` into an
+  append-only ``BatchLog`` (see ``state.py``): a batch writes only its own rows
+  and commits once, and the current result is derived when it is read.
 
 ``run_*`` functions process everything available (``availableNow``) and return
 the final result as a batch DataFrame.
@@ -26,7 +27,7 @@ from railspark.plans import booking
 from railspark.session import cut_lineage
 from railspark.sources.schemas import TABLES
 from railspark.sources.tables import RailTables, read_table
-from railspark.streaming.state import VersionedTables
+from railspark.streaming.state import BatchLog
 
 # Rows arrive at most this long after they were requested; windows stay open
 # for it, so late rows are still counted.
@@ -55,8 +56,9 @@ def booking_dedup(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def run_booking_dedup(spark: SparkSession, root: str, work: str) -> DataFrame:
-    stream = booking_dedup(read_stream(spark, root, "booking_request"))
+def run_booking_dedup(spark: SparkSession, root: str, work: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    stream = booking_dedup(read_stream(spark, root, "booking_request", max_files_per_trigger))
     _run(stream.writeStream.format("parquet").option("path", f"{work}/out")
          .outputMode("append"), f"{work}/checkpoint")
     return spark.read.schema(TABLES["booking_request"]).parquet(f"{work}/out")
@@ -81,31 +83,20 @@ def request_volume(requests: DataFrame) -> DataFrame:
                     "requests"))
 
 
-def run_request_volume(spark: SparkSession, root: str, work: str) -> DataFrame:
-    store = VersionedTables(spark, f"{work}/table")
-    stream = request_volume(read_stream(spark, root, "booking_request"))
-    keys = ["window_start", "request_kind", "channel"]
-    _run(stream.writeStream.outputMode("update").foreachBatch(_upsert(store, keys, "request_volume")),
+def run_request_volume(spark: SparkSession, root: str, work: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    log = BatchLog(spark, f"{work}/log")
+    stream = request_volume(read_stream(spark, root, "booking_request", max_files_per_trigger))
+    _run(stream.writeStream.outputMode("update").foreachBatch(_append(log, "request_volume")),
          f"{work}/checkpoint")
-    return store.read("request_volume")
+    return log.latest_per_key("request_volume", ["window_start", "request_kind", "channel"])
 
 
-def _upsert(store: VersionedTables, keys: list[str], name: str):
-    """foreachBatch function replacing the stored rows whose ``keys`` occur in the
-    batch (update mode emits whole current rows); NULL keys match each other."""
+def _append(log: BatchLog, name: str):
+    """foreachBatch function logging the rows that update mode emits (each the
+    whole current row of its key); the newest row per key is the result."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        if store.published(batch_id):
-            return
-        previous = store.read(name)
-        if previous is None:
-            merged = batch
-        else:
-            cond = None
-            for k in keys:
-                test = previous[k].eqNullSafe(batch[k])
-                cond = test if cond is None else cond & test
-            merged = previous.join(batch.select(*keys), cond, "left_anti").unionByName(batch)
-        store.publish(batch_id, {name: merged})
+        log.write(batch_id, {name: batch})
     return write
 
 
@@ -122,13 +113,13 @@ def search_demand(requests: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
-def run_search_demand(spark: SparkSession, root: str, work: str) -> DataFrame:
-    store = VersionedTables(spark, f"{work}/table")
-    stream = search_demand(read_stream(spark, root, "search_request"))
-    keys = ["hour_start", "from_key", "to_key"]
-    _run(stream.writeStream.outputMode("update")
-         .foreachBatch(_upsert(store, keys, "search_demand")), f"{work}/checkpoint")
-    return store.read("search_demand")
+def run_search_demand(spark: SparkSession, root: str, work: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    log = BatchLog(spark, f"{work}/log")
+    stream = search_demand(read_stream(spark, root, "search_request", max_files_per_trigger))
+    _run(stream.writeStream.outputMode("update").foreachBatch(_append(log, "search_demand")),
+         f"{work}/checkpoint")
+    return log.latest_per_key("search_demand", ["hour_start", "from_key", "to_key"])
 
 
 # ----------------------------------------------------------- monthly sales
@@ -137,11 +128,11 @@ MONTHLY_COLUMNS = ["sale_month", "total_tickets", "paid_tickets", "refunded_tick
                    "refunded_amount", "unique_passengers", "avg_ticket_price"]
 
 
-def _monthly_merge(store: VersionedTables):
-    """Fold a batch of tickets into the stored monthly sums and distinct
-    (month, passenger) pairs; no month is ever closed."""
+def _monthly_merge(log: BatchLog):
+    """Log a batch's monthly partial sums and the (month, passenger) pairs not
+    seen before; no month is ever closed."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        if store.published(batch_id):
+        if log.committed(batch_id):
             return
         status = F.col("ticket_status")
         keyed = batch.withColumn("sale_month", month_start("ticket_created_at"))
@@ -149,29 +140,25 @@ def _monthly_merge(store: VersionedTables):
             F.count(F.lit(1)).alias("total_tickets"),
             F.count(F.when(status == "PAID", 1)).alias("paid_tickets"),
             F.count(F.when(status == "REFUNDED", 1)).alias("refunded_tickets"),
-            F.sum(F.when(status == "PAID", F.col("ticket_price"))).alias("revenue"),
-            F.sum(F.when(status == "REFUNDED", F.col("ticket_price"))).alias("refunded_amount"))
+            F.sum(F.when(status == "PAID", F.col("ticket_price")))
+            .cast("decimal(20,2)").alias("revenue"),
+            F.sum(F.when(status == "REFUNDED", F.col("ticket_price")))
+            .cast("decimal(20,2)").alias("refunded_amount"))
         pairs = keyed.select("sale_month", "profile_id").distinct()
-        old_sums, old_pairs = store.read("sums"), store.read("pairs")
-        if old_pairs is not None:
-            pairs = pairs.join(old_pairs, ["sale_month", "profile_id"], "left_anti")
-            all_pairs = old_pairs.unionByName(pairs)
-            sums = (old_sums.unionByName(sums).groupBy("sale_month").agg(
-                *[F.sum(c).alias(c) for c in ["total_tickets", "paid_tickets",
-                                             "refunded_tickets"]],
-                F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
-                F.sum("refunded_amount").cast("decimal(20,2)").alias("refunded_amount")))
-        else:
-            all_pairs = pairs
-        sums = sums.select("sale_month", *[F.col(c).cast("long").alias(c) for c in
-                                           ["total_tickets", "paid_tickets", "refunded_tickets"]],
-                           F.col("revenue").cast("decimal(20,2)").alias("revenue"),
-                           F.col("refunded_amount").cast("decimal(20,2)").alias("refunded_amount"))
-        store.publish(batch_id, {"sums": sums, "pairs": all_pairs})
+        seen = log.read("pairs")
+        if seen is not None:
+            pairs = pairs.join(seen.drop("batch_id"), ["sale_month", "profile_id"], "left_anti")
+        log.write(batch_id, {"sums": sums, "pairs": pairs})
     return write
 
 
 def monthly_from_state(sums: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Monthly statistics from the logged per-batch sums and first-seen pairs."""
+    sums = sums.groupBy("sale_month").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ["total_tickets", "paid_tickets",
+                                                  "refunded_tickets"]],
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+        F.sum("refunded_amount").cast("decimal(20,2)").alias("refunded_amount"))
     passengers = pairs.groupBy("sale_month").agg(F.count(F.lit(1)).alias("unique_passengers"))
     return (sums.join(passengers, "sale_month", "left")
             .select("sale_month", "total_tickets", "paid_tickets", "refunded_tickets",
@@ -184,11 +171,13 @@ def monthly_from_state(sums: DataFrame, pairs: DataFrame) -> DataFrame:
             .orderBy(F.col("sale_month").desc()))
 
 
-def run_monthly_sales(spark: SparkSession, root: str, work: str) -> DataFrame:
-    store = VersionedTables(spark, f"{work}/table")
-    _run(read_stream(spark, root, "ticket").writeStream.foreachBatch(_monthly_merge(store)),
-         f"{work}/checkpoint")
-    return monthly_from_state(store.read("sums"), store.read("pairs"))
+def run_monthly_sales(spark: SparkSession, root: str, work: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    log = BatchLog(spark, f"{work}/log")
+    tickets = read_stream(spark, root, "ticket", max_files_per_trigger)
+    _run(tickets.writeStream.foreachBatch(_monthly_merge(log)), f"{work}/checkpoint")
+    return monthly_from_state(log.read("sums").drop("batch_id"),
+                              log.read("pairs").drop("batch_id"))
 
 
 # ------------------------------------------------------------ hold outcomes
@@ -251,77 +240,97 @@ def hold_outcomes(requests: DataFrame, reservations: DataFrame) -> DataFrame:
     return keyed.mapInPandas(_decide_sorted, HOLD_OUTCOME)
 
 
-def _hold_merge(store: VersionedTables, reservations: DataFrame):
-    """Keep every HOLD request seen and re-decide the seats a batch touches, so
-    a late request lands in its place in request-id order."""
+def _hold_merge(log: BatchLog, reservations: DataFrame):
+    """Log the batch's new HOLD requests and re-decide the seats it touches from
+    every request seen, so a late request lands in its place in request-id
+    order; the outcomes of a seat are those of the newest batch touching it."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        if store.published(batch_id):
+        if log.committed(batch_id):
             return
         fresh = batch.dropDuplicates(["request_id"])
-        seen = store.read("requests")
+        seen = log.read("requests")
         if seen is not None:
+            seen = seen.drop("batch_id")
             fresh = fresh.join(seen.select("request_id"), "request_id", "left_anti")
-            every = seen.unionByName(fresh)
-        else:
-            every = fresh
+        fresh = cut_lineage(fresh)
         touched = fresh.select("seat_id").distinct()
-        redo = hold_outcomes(every.join(touched, "seat_id", "left_semi"), reservations)
-        previous = store.read("outcomes")
-        outcomes = redo if previous is None else (
-            previous.join(touched, "seat_id", "left_anti").unionByName(redo))
-        store.publish(batch_id, {"requests": every, "outcomes": outcomes})
+        history = fresh if seen is None else seen.join(touched, "seat_id", "left_semi") \
+            .unionByName(fresh)
+        log.write(batch_id, {"requests": fresh,
+                             "outcomes": hold_outcomes(history, reservations)})
     return write
 
 
-def run_hold_outcomes(spark: SparkSession, root: str, work: str) -> DataFrame:
-    store = VersionedTables(spark, f"{work}/table")
-    holds = (read_stream(spark, root, "booking_request")
+def run_hold_outcomes(spark: SparkSession, root: str, work: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    log = BatchLog(spark, f"{work}/log")
+    holds = (read_stream(spark, root, "booking_request", max_files_per_trigger)
              .filter((F.col("request_kind") == "HOLD") & F.col("seat_id").isNotNull()
                      & F.col("profile_id").isNotNull() & F.col("start_stop_number").isNotNull()
                      & F.col("end_stop_number").isNotNull())
              .select("request_id", "seat_id", "profile_id", "start_stop_number",
                      "end_stop_number", "requested_at"))
     reservations = read_table(spark, root, "seat_reservation")
-    _run(holds.writeStream.foreachBatch(_hold_merge(store, reservations)), f"{work}/checkpoint")
-    return store.read("outcomes")
+    _run(holds.writeStream.foreachBatch(_hold_merge(log, reservations)), f"{work}/checkpoint")
+    return log.latest_group("outcomes", "seat_id")
 
 
 # --------------------------------------------------------- purchase stream
 
-def _purchase_batch(store: VersionedTables, base: RailTables):
-    """Buy a micro-batch of BUY requests against the latest published tables,
-    then publish the debited accounts, new tickets and reservations together
-    with the batch's outcomes, all as one version."""
+def purchase_state(log: BatchLog, base: RailTables) -> RailTables:
+    """The tables as the committed purchase batches left them: balances less
+    the logged debits, tickets plus the issued ones, reservations marked with
+    their logged purchases."""
+    debits, issued, bought = log.read("debits"), log.read("tickets"), log.read("purchases")
+    if debits is None:
+        return base
+    spent = debits.groupBy("user_id").agg(F.sum("spent").alias("_spent"))
+    account = (base.account.join(spent, "user_id", "left")
+               .withColumn("user_balance",
+                           F.when(F.col("_spent").isNull(), F.col("user_balance"))
+                           .otherwise((F.col("user_balance") - F.col("_spent"))
+                                      .cast("decimal(10,2)")))
+               .select(*base.account.columns))
+    ticket = base.ticket.unionByName(issued.drop("batch_id"))
+    marks = bought.select("reservation_id", F.col("ticket_id").alias("_ticket"))
+    reservation = (base.seat_reservation.join(marks, "reservation_id", "left")
+                   .withColumn("status", F.when(F.col("_ticket").isNotNull(), F.lit("PURCHASED"))
+                               .otherwise(F.col("status")))
+                   .withColumn("ticket_id", F.coalesce("_ticket", "ticket_id"))
+                   .select(*base.seat_reservation.columns))
+    return base.replace(account=account, ticket=ticket, seat_reservation=reservation)
+
+
+def _purchase_batch(log: BatchLog, base: RailTables):
+    """Buy a micro-batch of BUY requests against the state the committed
+    batches left, then log its outcomes, debits, tickets and purchase marks
+    as one commit."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        if store.published(batch_id):
+        if log.committed(batch_id):
             return
-        current = base if store.latest() is None else base.replace(
-            account=store.read("account"), ticket=store.read("ticket"),
-            seat_reservation=store.read("seat_reservation"))
-        done = store.read("outcomes")
+        current = purchase_state(log, base)
         requests = batch.dropDuplicates(["request_id"])
+        done = log.read("outcomes")
         if done is not None:
             requests = requests.join(done.select("request_id"), "request_id", "left_anti")
         outcomes = cut_lineage(booking.buy_tickets(current, requests))
-        all_outcomes = outcomes.select(*booking.BUY_TICKETS_COLUMNS)
-        if done is not None:
-            all_outcomes = done.unionByName(all_outcomes)
-        store.publish(batch_id, {
-            "account": booking.debited_accounts(current.account, outcomes),
-            "ticket": current.ticket.unionByName(booking.issued_tickets(outcomes)),
-            "seat_reservation": booking.purchased_reservations(current.seat_reservation,
-                                                               outcomes),
-            "outcomes": all_outcomes,
+        ok = outcomes.filter(F.col("error_code").isNull())
+        log.write(batch_id, {
+            "outcomes": outcomes.select(*booking.BUY_TICKETS_COLUMNS),
+            "debits": ok.groupBy("user_id").agg(F.sum("price").alias("spent")),
+            "tickets": booking.issued_tickets(outcomes),
+            "purchases": ok.select("reservation_id", "ticket_id"),
         })
     return write
 
 
-def run_purchase_stream(spark: SparkSession, root: str, work: str) -> DataFrame:
-    store = VersionedTables(spark, f"{work}/table")
+def run_purchase_stream(spark: SparkSession, root: str, work: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    log = BatchLog(spark, f"{work}/log")
     base = RailTables.load(spark, root)
-    buys = (read_stream(spark, root, "booking_request")
+    buys = (read_stream(spark, root, "booking_request", max_files_per_trigger)
             .filter((F.col("request_kind") == "BUY") & F.col("reservation_id").isNotNull()
                     & F.col("user_id").isNotNull())
             .select("request_id", "reservation_id", "user_id"))
-    _run(buys.writeStream.foreachBatch(_purchase_batch(store, base)), f"{work}/checkpoint")
-    return store.read("outcomes")
+    _run(buys.writeStream.foreachBatch(_purchase_batch(log, base)), f"{work}/checkpoint")
+    return log.read("outcomes").drop("batch_id")

@@ -3,6 +3,7 @@
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from railspark import RailTables
@@ -100,3 +101,71 @@ def test_hold_outcomes_with_unordered_times(spark):
     # Seat 8 has a stored hold until +2: 5 (at +1) is refused, 6 (exactly +2) passes.
     assert got == {1: True, 2: False, 3: False, 4: True, 5: False, 6: True}
     assert got == {k: v[0] for k, v in model_hold_outcomes(t).items()}
+
+
+STREAM_ORDER = {"booking_request": "received_at", "ticket": "ticket_created_at",
+                "search_request": "requested_at"}
+STATIC_TABLES = ["seat_reservation", "seat", "account", "travel", "travel_route", "station"]
+
+
+def _write_parts(spark, source, target, parts, which):
+    """Append the streamed tables to ``target`` as one file per part, split in
+    arrival (or creation) order; ``which`` picks the parts to write now."""
+    for name, order in STREAM_ORDER.items():
+        df = RailTables.load(spark, source).table(name)
+        ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order, df.columns[0])))
+        for part in which:
+            (ranked.filter(F.col("_part") == part).drop("_part").coalesce(1)
+             .write.mode("append").parquet(f"{target}/{name}.parquet"))
+
+
+def test_streams_survive_a_restart_between_many_batches(spark, odd_dir):
+    target = tempfile.mkdtemp(prefix="railspark-split-")
+    for name in STATIC_TABLES:
+        RailTables.load(spark, odd_dir).table(name).write.parquet(f"{target}/{name}.parquet")
+    work = {name: tempfile.mkdtemp(prefix=f"railspark-{name}-")
+            for name in ["dedup", "volume", "demand", "monthly", "holds", "buys"]}
+
+    def run_all():
+        return {
+            "dedup": S.run_booking_dedup(spark, target, work["dedup"], 1),
+            "volume": S.run_request_volume(spark, target, work["volume"], 1),
+            "demand": S.run_search_demand(spark, target, work["demand"], 1),
+            "monthly": S.run_monthly_sales(spark, target, work["monthly"], 1),
+            "holds": S.run_hold_outcomes(spark, target, work["holds"], 1),
+            "buys": S.run_purchase_stream(spark, target, work["buys"], 1),
+        }
+
+    _write_parts(spark, odd_dir, target, 4, [1, 2])
+    run_all()
+    _write_parts(spark, odd_dir, target, 4, [3, 4])
+    got = run_all()
+
+    t = RailTables.load(spark, odd_dir)
+    assert _rows(got["dedup"]) == _rows(t.booking_request.distinct())
+    assert _rows(got["monthly"]) == _rows(reports.monthly_sales(t))
+    log = t.booking_request.dropDuplicates(["request_id"])
+    volume = (log.groupBy(F.window("requested_at", "10 minutes"), "request_kind", "channel")
+              .count().select("window.start", "window.end", "request_kind", "channel", "count"))
+    assert _rows(got["volume"]) == _rows(volume)
+    frm, to = F.col("from_station"), F.col("to_station")
+    demand = (t.search_request.filter(~is_blank(frm) & ~is_blank(to)
+                                      & (F.lower(frm) != F.lower(to)))
+              .groupBy(hour_start("requested_at"), name_key(frm), name_key(to)).count())
+    assert _rows(got["demand"]) == _rows(demand)
+    assert ({r.request_id: (r.accepted, r.expires_at) for r in got["holds"].collect()}
+            == model_hold_outcomes(t))
+
+    # Purchases run batch by batch in arrival order, so they are checked for
+    # their invariants: one outcome per request, no reservation sold twice, no
+    # negative balance, and debits equal to the balance each payer lost.
+    buys = got["buys"]
+    distinct_buys = booking.buy_requests(t).count()
+    assert buys.count() == buys.select("request_id").distinct().count() == distinct_buys
+    ok = buys.filter("error_code IS NULL")
+    assert ok.count() == ok.select("reservation_id").distinct().count()
+    assert ok.filter("balance_after < 0").count() == 0
+    balances = {r.user_id: r.user_balance for r in t.account.collect()}
+    for r in ok.groupBy("user_id").agg(F.sum("price").alias("spent"),
+                                       F.min("balance_after").alias("low")).collect():
+        assert r.low == balances[r.user_id] - r.spent
