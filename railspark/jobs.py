@@ -14,8 +14,9 @@ from railspark.plans import (
     approx, booking, generate, lookups, maintenance, quality, reports, search, validation,
 )
 from railspark.session import cut_lineage, ensure_checkpoint_dir, new_work_dir
-from railspark.streaming import streams
 from railspark.sources.tables import RailTables
+from railspark.sources.warehouse import publish_tables
+from railspark.streaming import streams
 
 
 def _tables(spark: SparkSession, root: str) -> RailTables:
@@ -182,6 +183,14 @@ def validate_status_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 # data-quality checks
+def double_sold_seats_by_travel(spark: SparkSession, root: str) -> DataFrame:
+    return quality.double_sold_seats_by_travel(_tables(spark, root))
+
+
+def leg_load_factor(spark: SparkSession, root: str) -> DataFrame:
+    return quality.leg_load_factor(_tables(spark, root))
+
+
 def seat_double_sales(spark: SparkSession, root: str) -> DataFrame:
     return quality.seat_double_sales(_tables(spark, root))
 
@@ -220,7 +229,7 @@ def reserve_seats(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     outcomes = cut_lineage(booking.reserve_seats(t))
     target = new_work_dir(spark, "reserve_seats")
-    maintenance.publish_tables(spark, {
+    publish_tables(spark, {
         "seat_reservation": t.seat_reservation.unionByName(booking.held_reservations(outcomes)),
     }, target)
     return outcomes.select(*booking.RESERVE_SEATS_COLUMNS)
@@ -230,7 +239,7 @@ def buy_tickets(spark: SparkSession, root: str) -> DataFrame:
     """Buy the logged BUY requests and publish account, ticket and reservations together."""
     t = _tables(spark, root)
     outcomes = cut_lineage(booking.buy_tickets(t))
-    maintenance.publish_tables(spark, {
+    publish_tables(spark, {
         "account": booking.debited_accounts(t.account, outcomes),
         "ticket": t.ticket.unionByName(booking.issued_tickets(outcomes)),
         "seat_reservation": booking.purchased_reservations(t.seat_reservation, outcomes),
@@ -243,7 +252,7 @@ def status_change_apply(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     final = cut_lineage(booking.status_change_apply(t))
     refused = booking.judge_status_sequence(t).filter("error_code IS NOT NULL")
-    maintenance.publish_tables(spark, {
+    publish_tables(spark, {
         "seat_reservation": booking.applied_statuses(t.seat_reservation, final),
         "status_refusals": refused,
     }, new_work_dir(spark, "status_change_apply"))
@@ -330,7 +339,7 @@ def sample_data_generate(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     frames = generate.sample_tables(t, t.travel.count(), t.account.count())
     target = new_work_dir(spark, "sample_data_generate")
-    maintenance.publish_tables(spark, frames, target)
+    publish_tables(spark, frames, target)
     counts = [spark.read.parquet(f"{target}/{name}.parquet").groupBy().count()
               .selectExpr(f"'{name}' AS table_name", "count AS row_count") for name in frames]
     result = counts[0]

@@ -12,8 +12,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railspark.functions import first_failure, name_key, plus_minutes
-from railspark.operators.intervals import overlapping_pairs
+from railspark.functions import first_failure, name_key, ntz, plus_minutes
+from railspark.operators.intervals import free_seat_counts, overlapping_pairs
 from railspark.operators.joins import checked_broadcast
 from railspark.plans.reports import live_holds
 from railspark.sources.tables import RailTables
@@ -216,3 +216,80 @@ LEFT JOIN station d ON d.station_id = l.final_station
 WHERE r.departure_offset_minutes IS NOT NULL
 ORDER BY s.station_id, departure_time, r.travel_id, r.travel_stop_number
 """
+
+
+def double_sold_seats_by_travel(t: RailTables) -> DataFrame:
+    """Per travel with seats sold twice: how many seats and how many conflicting
+    purchase pairs, for operations to resolve before departure."""
+    pairs = seat_double_sales(t)
+    return (pairs.join(t.seat.select("seat_id", "travel_id"), "seat_id")
+            .groupBy("travel_id")
+            .agg(F.count_distinct("seat_id").alias("seats_sold_twice"),
+                 F.count(F.lit(1)).alias("conflicting_pairs")))
+
+
+DOUBLE_SOLD_SEATS_BY_TRAVEL_SQL = f"""
+WITH pairs AS ({SEAT_DOUBLE_SALES_SQL})
+SELECT se.travel_id, count(DISTINCT p.seat_id) AS seats_sold_twice,
+       count(*) AS conflicting_pairs
+FROM pairs p JOIN seat se ON se.seat_id = p.seat_id
+GROUP BY se.travel_id
+"""
+
+
+def route_legs(travel_route: DataFrame) -> DataFrame:
+    """Consecutive stop pairs ``[stop, next stop)`` of each route (gaps allowed).
+    The window is per travel and a route is a handful of stops."""
+    stops = travel_route.select("travel_id", "travel_stop_number").distinct()
+    following = Window.partitionBy("travel_id").orderBy("travel_stop_number")
+    return (stops.select("travel_id", F.col("travel_stop_number").alias("start_stop_number"),
+                         F.lead("travel_stop_number").over(following).alias("end_stop_number"))
+            .filter(F.col("end_stop_number").isNotNull()))
+
+
+def leg_load_factor(t: RailTables, as_of=None) -> DataFrame:
+    """Seats taken on every leg of every route at ``as_of`` and their share of the
+    travel's seats.  A seat is taken on a leg when a PURCHASED reservation or a
+    live hold (HELD, expiring after ``as_of``) overlaps the leg."""
+    taking = t.seat_reservation.filter(
+        (F.col("status") == "PURCHASED")
+        | ((F.col("status") == "HELD") & (F.col("expires_at") > ntz(as_of))))
+    free = free_seat_counts(route_legs(t.travel_route), t.seat, taking)
+    seats = t.seat.groupBy("travel_id").agg(F.count(F.lit(1)).alias("seats"))
+    return (free.join(seats, "travel_id", "left")
+            .select("travel_id", "start_stop_number", "end_stop_number",
+                    F.coalesce("seats", F.lit(0)).alias("seats"),
+                    (F.coalesce("seats", F.lit(0)) - F.col("available_seats"))
+                    .alias("taken_seats"))
+            .withColumn("load_factor", F.when(F.col("seats") > 0,
+                                              F.col("taken_seats") / F.col("seats"))))
+
+
+LEG_LOAD_FACTOR_SQL = f"""
+WITH stops AS (SELECT DISTINCT travel_id, travel_stop_number FROM travel_route),
+legs AS (
+  SELECT * FROM (
+    SELECT travel_id, travel_stop_number AS start_stop_number,
+           lead(travel_stop_number) OVER (PARTITION BY travel_id ORDER BY travel_stop_number)
+             AS end_stop_number
+    FROM stops) x
+  WHERE end_stop_number IS NOT NULL),
+seats AS (SELECT travel_id, count(*) AS seats FROM seat GROUP BY travel_id),
+taken AS (
+  SELECT l.travel_id, l.start_stop_number, l.end_stop_number,
+         count(DISTINCT se.seat_id) AS taken_seats
+  FROM legs l
+  JOIN seat se ON se.travel_id = l.travel_id
+  JOIN seat_reservation sr ON sr.seat_id = se.seat_id
+  WHERE (sr.status = 'PURCHASED' OR (sr.status = 'HELD' AND sr.expires_at > {AS_OF_SQL}))
+    AND sr.start_stop_number < l.end_stop_number AND sr.end_stop_number > l.start_stop_number
+  GROUP BY l.travel_id, l.start_stop_number, l.end_stop_number)
+SELECT l.travel_id, l.start_stop_number, l.end_stop_number, coalesce(s.seats, 0) AS seats,
+       coalesce(k.taken_seats, 0) AS taken_seats,
+       CASE WHEN coalesce(s.seats, 0) > 0
+            THEN coalesce(k.taken_seats, 0) / s.seats END AS load_factor
+FROM legs l
+LEFT JOIN seats s ON s.travel_id = l.travel_id
+LEFT JOIN taken k ON k.travel_id = l.travel_id AND k.start_stop_number = l.start_stop_number
+                 AND k.end_stop_number = l.end_stop_number
+"""

@@ -112,7 +112,10 @@ def purchase_history(t: RailTables) -> DataFrame:
             .join(_people(t), "profile_id")
             .select("user_email", "profile_first_name", "profile_last_name", "travel_train",
                     "ticket_price", "departure_date")
-            .orderBy(F.col("departure_date").asc_nulls_last()))
+            # The other columns only break ties, so that a mass of equal (or NULL)
+            # departures is still split across range partitions.
+            .orderBy(F.col("departure_date").asc_nulls_last(), "user_email", "travel_train",
+                     "ticket_price", "profile_first_name", "profile_last_name"))
 
 
 PURCHASE_HISTORY_SQL = """

@@ -102,8 +102,10 @@ SEGMENT_FARE_SQL = """
 SELECT tk.ticket_id, tk.travel_id, tk.start_stop_number, tk.end_stop_number,
        CAST(r2.travel_price - r1.travel_price AS DECIMAL(11,2)) AS segment_price
 FROM ticket tk
-LEFT JOIN travel_route r1 ON r1.travel_id = tk.travel_id AND r1.travel_stop_number = tk.start_stop_number
-LEFT JOIN travel_route r2 ON r2.travel_id = tk.travel_id AND r2.travel_stop_number = tk.end_stop_number
+LEFT JOIN travel_route r1
+  ON r1.travel_id = tk.travel_id AND r1.travel_stop_number = tk.start_stop_number
+LEFT JOIN travel_route r2
+  ON r2.travel_id = tk.travel_id AND r2.travel_stop_number = tk.end_stop_number
 """
 
 

@@ -155,7 +155,8 @@ def validate_route_updates(t: RailTables, updates: DataFrame | None = None) -> D
     """Judge each stop renumbering alone against the stored route.
 
     The other stops are the stored stops whose number differs from the old
-    one (a NULL old number names no stop, so all stored stops are others).  With none left the new number must be 1 (FIRST_STOP_NOT_ONE), else it
+    one (a NULL old number names no stop, so all stored stops are others).
+    With none left the new number must be 1 (FIRST_STOP_NOT_ONE), else it
     must be their largest number + 1 (STOP_NOT_NEXT).  Each update meets the
     stops of its own travel only, so the fan-out is the route length.
     """

@@ -31,7 +31,8 @@ def read_feature_collections(spark: SparkSession, paths: list[str] | str) -> Dat
              .withColumn("feed_file", F.col("_metadata.file_path")))
     return (files.select("feed_file", F.posexplode("features").alias("feature_index", "f"))
             .select("feed_file", F.col("feature_index").cast("int"),
-                    F.col("f.type").alias("feature_type"), F.col("f.properties").alias("properties"),
+                    F.col("f.type").alias("feature_type"),
+                    F.col("f.properties").alias("properties"),
                     F.col("f.geometry").alias("geometry")))
 
 

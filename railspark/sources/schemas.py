@@ -29,7 +29,8 @@ TRAVEL = _schema(("travel_id", T.LongType()), ("travel_departure", NTZ),
                  ("travel_duration_minutes", T.IntegerType()), ("travel_train", T.StringType()))
 
 TRAVEL_ROUTE = _schema(("travel_id", T.LongType()), ("travel_stop_number", T.IntegerType()),
-                       ("travel_station_stop_id", T.LongType()), ("travel_distance", T.IntegerType()),
+                       ("travel_station_stop_id", T.LongType()),
+                       ("travel_distance", T.IntegerType()),
                        ("travel_price", MONEY), ("arrival_offset_minutes", T.IntegerType()),
                        ("departure_offset_minutes", T.IntegerType()))
 

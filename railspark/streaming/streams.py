@@ -45,7 +45,8 @@ def read_stream(spark: SparkSession, root: str, name: str,
 
 
 def _run(query_builder, checkpoint: str) -> None:
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = (query_builder.option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
 
 

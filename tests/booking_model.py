@@ -38,7 +38,8 @@ def model_buy(t, as_of):
     balance = {r["user_id"]: r["user_balance"] for r in _rows(t.account)}
     reqs = {}
     for r in _rows(t.booking_request):
-        if r["request_kind"] == "BUY" and r["reservation_id"] is not None and r["user_id"] is not None:
+        if (r["request_kind"] == "BUY" and r["reservation_id"] is not None
+                and r["user_id"] is not None):
             reqs[r["request_id"]] = r
     first_payer = {}
     for rid in sorted(reqs):

@@ -19,7 +19,8 @@ def frame(spark, table: str, rows: list[dict]):
 
 
 def tables(spark, **rows) -> RailTables:
-    return RailTables.from_frames(spark, **{name: frame(spark, name, r) for name, r in rows.items()})
+    frames = {name: frame(spark, name, r) for name, r in rows.items()}
+    return RailTables.from_frames(spark, **frames)
 
 
 def money(x) -> Decimal:

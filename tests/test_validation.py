@@ -27,6 +27,9 @@ SQL_CASES = {
     "reservation_ticket_mismatch": (Q.reservation_ticket_mismatch,
                                     Q.RESERVATION_TICKET_MISMATCH_SQL),
     "station_departures_board": (Q.station_departures_board, Q.STATION_DEPARTURES_BOARD_SQL),
+    "double_sold_seats_by_travel": (Q.double_sold_seats_by_travel,
+                                    Q.DOUBLE_SOLD_SEATS_BY_TRAVEL_SQL),
+    "leg_load_factor": (Q.leg_load_factor, Q.LEG_LOAD_FACTOR_SQL),
 }
 
 
@@ -146,3 +149,21 @@ def test_double_sales_pairs(spark):
                   if sa == sb and ia < ib and a1 < b2 and a2 < b1)
     assert got == want
     assert (7, 4, 7) in got and (7, 3, 7) not in got and (7, 1, 2) not in got
+
+
+def test_leg_load_factor_counts_live_holds_and_purchases(spark):
+    t = tables(spark,
+               travel_route=route(1, [1, 2, 4]),
+               seat=[{"seat_id": s, "travel_id": 1} for s in (1, 2, 3, 4)],
+               seat_reservation=[
+                   {"reservation_id": 1, "seat_id": 1, "status": "PURCHASED",
+                    "start_stop_number": 1, "end_stop_number": 2},
+                   {"reservation_id": 2, "seat_id": 2, "status": "HELD", "start_stop_number": 2,
+                    "end_stop_number": 4, "expires_at": T0 + dt.timedelta(minutes=1)},
+                   {"reservation_id": 3, "seat_id": 3, "status": "HELD", "start_stop_number": 1,
+                    "end_stop_number": 4, "expires_at": T0},
+                   {"reservation_id": 4, "seat_id": 4, "status": "CANCELLED",
+                    "start_stop_number": 1, "end_stop_number": 4}])
+    got = {(r.start_stop_number, r.end_stop_number): (r.taken_seats, r.load_factor)
+           for r in Q.leg_load_factor(t, as_of=T0).collect()}
+    assert got == {(1, 2): (1, 0.25), (2, 4): (1, 0.25)}
