@@ -118,3 +118,15 @@ def test_route_changes_apply(spark):
     stops = sorted((r.travel_id, r.travel_stop_number)
                    for r in read_table(spark, target, "travel_route").collect())
     assert stops == [(1, 1), (1, 2), (1, 3), (1, 4)]
+
+
+def test_geojson_lines_reader(spark):
+    folder = tempfile.mkdtemp(prefix="railspark-geolines-")
+    rows = [{"type": "Feature", "properties": {"name": "A"}, "geometry": None},
+            {"type": "Feature", "properties": None, "geometry": None},
+            {"type": "Feature", "properties": {"name": "A"}, "geometry": None}]
+    with open(os.path.join(folder, "a.jsonl"), "w", encoding="utf-8") as out:
+        out.write("\n".join(json.dumps(r) for r in rows))
+    read = geojson.read_feature_lines(spark, os.path.join(folder, "a.jsonl"))
+    assert read.count() == 3
+    assert [r.station_name for r in geojson.station_names(read).collect()] == ["A"]
