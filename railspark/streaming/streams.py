@@ -24,9 +24,11 @@ from pyspark.sql import types as T
 from railspark.functions import hour_start, is_blank, month_start, name_key
 from railspark.functions.time import utc_instant, utc_wall_clock
 from railspark.plans import booking
+from railspark.operators.ids import ids_after
 from railspark.session import cut_lineage
 from railspark.sources.schemas import TABLES
 from railspark.sources.tables import RailTables, read_table
+from railspark.sources.warehouse import publish_tables
 from railspark.streaming.state import BatchLog
 
 # Rows arrive at most this long after they were requested; windows stay open
@@ -125,60 +127,59 @@ def run_search_demand(spark: SparkSession, root: str, work: str,
 
 # ----------------------------------------------------------- monthly sales
 
-MONTHLY_COLUMNS = ["sale_month", "total_tickets", "paid_tickets", "refunded_tickets", "revenue",
-                   "refunded_amount", "unique_passengers", "avg_ticket_price"]
-
-
-def _monthly_merge(log: BatchLog):
-    """Log a batch's monthly partial sums and the (month, passenger) pairs not
-    seen before; no month is ever closed."""
+def _monthly_merge(log: BatchLog, table_path: str):
+    """Log a batch's monthly partial sums with its count of first-seen
+    (month, passenger) pairs, then rewrite the small monthly table from the
+    logged sums.  No month is ever closed."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        if log.committed(batch_id):
-            return
-        status = F.col("ticket_status")
-        keyed = batch.withColumn("sale_month", month_start("ticket_created_at"))
-        sums = keyed.groupBy("sale_month").agg(
-            F.count(F.lit(1)).alias("total_tickets"),
-            F.count(F.when(status == "PAID", 1)).alias("paid_tickets"),
-            F.count(F.when(status == "REFUNDED", 1)).alias("refunded_tickets"),
-            F.sum(F.when(status == "PAID", F.col("ticket_price")))
-            .cast("decimal(20,2)").alias("revenue"),
-            F.sum(F.when(status == "REFUNDED", F.col("ticket_price")))
-            .cast("decimal(20,2)").alias("refunded_amount"))
-        pairs = keyed.select("sale_month", "profile_id").distinct()
-        seen = log.read("pairs")
-        if seen is not None:
-            pairs = pairs.join(seen.drop("batch_id"), ["sale_month", "profile_id"], "left_anti")
-        log.write(batch_id, {"sums": sums, "pairs": pairs})
+        if not log.committed(batch_id):
+            status = F.col("ticket_status")
+            keyed = batch.withColumn("sale_month", month_start("ticket_created_at"))
+            pairs = keyed.select("sale_month", "profile_id").distinct()
+            seen = log.read("pairs")
+            if seen is not None:
+                pairs = pairs.join(seen.drop("batch_id"), ["sale_month", "profile_id"],
+                                   "left_anti")
+            pairs = cut_lineage(pairs)
+            fresh = pairs.groupBy("sale_month").agg(F.count(F.lit(1)).alias("new_passengers"))
+            sums = (keyed.groupBy("sale_month").agg(
+                F.count(F.lit(1)).alias("total_tickets"),
+                F.count(F.when(status == "PAID", 1)).alias("paid_tickets"),
+                F.count(F.when(status == "REFUNDED", 1)).alias("refunded_tickets"),
+                F.sum(F.when(status == "PAID", F.col("ticket_price")))
+                .cast("decimal(20,2)").alias("revenue"),
+                F.sum(F.when(status == "REFUNDED", F.col("ticket_price")))
+                .cast("decimal(20,2)").alias("refunded_amount"))
+                .join(fresh, "sale_month", "left"))
+            log.write(batch_id, {"sums": sums, "pairs": pairs})
+        monthly_from_log(log).write.mode("overwrite").parquet(table_path)
     return write
 
 
-def monthly_from_state(sums: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Monthly statistics from the logged per-batch sums and first-seen pairs."""
-    sums = sums.groupBy("sale_month").agg(
+def monthly_from_log(log: BatchLog) -> DataFrame:
+    """Monthly statistics summed over the logged per-batch sums."""
+    sums = log.read("sums").groupBy("sale_month").agg(
         *[F.sum(c).cast("long").alias(c) for c in ["total_tickets", "paid_tickets",
                                                   "refunded_tickets"]],
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
-        F.sum("refunded_amount").cast("decimal(20,2)").alias("refunded_amount"))
-    passengers = pairs.groupBy("sale_month").agg(F.count(F.lit(1)).alias("unique_passengers"))
-    return (sums.join(passengers, "sale_month", "left")
-            .select("sale_month", "total_tickets", "paid_tickets", "refunded_tickets",
-                    "revenue", "refunded_amount",
-                    F.coalesce("unique_passengers", F.lit(0)).cast("long")
-                    .alias("unique_passengers"),
-                    F.when(F.col("paid_tickets") > 0,
-                           F.col("revenue").cast("double") / F.col("paid_tickets"))
-                    .alias("avg_ticket_price"))
+        F.sum("refunded_amount").cast("decimal(20,2)").alias("refunded_amount"),
+        F.coalesce(F.sum("new_passengers"), F.lit(0)).cast("long").alias("unique_passengers"))
+    return (sums.select("sale_month", "total_tickets", "paid_tickets", "refunded_tickets",
+                        "revenue", "refunded_amount", "unique_passengers",
+                        F.when(F.col("paid_tickets") > 0,
+                               F.col("revenue").cast("double") / F.col("paid_tickets"))
+                        .alias("avg_ticket_price"))
             .orderBy(F.col("sale_month").desc()))
 
 
 def run_monthly_sales(spark: SparkSession, root: str, work: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep ``<work>/monthly_sales.parquet`` up to date batch by batch; returns it."""
     log = BatchLog(spark, f"{work}/log")
+    table = f"{work}/monthly_sales.parquet"
     tickets = read_stream(spark, root, "ticket", max_files_per_trigger)
-    _run(tickets.writeStream.foreachBatch(_monthly_merge(log)), f"{work}/checkpoint")
-    return monthly_from_state(log.read("sums").drop("batch_id"),
-                              log.read("pairs").drop("batch_id"))
+    _run(tickets.writeStream.foreachBatch(_monthly_merge(log, table)), f"{work}/checkpoint")
+    return spark.read.parquet(table).orderBy(F.col("sale_month").desc())
 
 
 # ------------------------------------------------------------ hold outcomes
@@ -273,7 +274,26 @@ def run_hold_outcomes(spark: SparkSession, root: str, work: str,
                      "end_stop_number", "requested_at"))
     reservations = read_table(spark, root, "seat_reservation")
     _run(holds.writeStream.foreachBatch(_hold_merge(log, reservations)), f"{work}/checkpoint")
-    return log.latest_group("outcomes", "seat_id")
+    outcomes = log.latest_group("outcomes", "seat_id")
+    publish_tables(spark, {"seat_reservation": reservations.unionByName(
+        accepted_holds(outcomes, log.read("requests"), reservations))}, f"{work}/tables")
+    return outcomes
+
+
+def accepted_holds(outcomes: DataFrame, requests: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Reservation rows for accepted holds, with ids above the stored ones.
+
+    A late request can still change a seat's decisions, so the rows are
+    derived from the final outcomes when the run ends, not appended per batch.
+    """
+    details = requests.select("request_id", "profile_id", "start_stop_number",
+                              "end_stop_number", "requested_at")
+    accepted = outcomes.filter(F.col("accepted")).join(details, "request_id")
+    return accepted.select(
+        ids_after(reservations, "reservation_id", details, "request_id").alias("reservation_id"),
+        "seat_id", "profile_id", F.lit(None).cast("long").alias("ticket_id"),
+        F.lit("HELD").alias("status"), "start_stop_number", "end_stop_number",
+        F.col("requested_at").alias("created_at"), "expires_at")
 
 
 # --------------------------------------------------------- purchase stream
