@@ -141,3 +141,45 @@ WHERE tk.ticket_status = 'PAID'
                         WHERE user_id = (SELECT user_id FROM busiest))
 ORDER BY tk.departure_date ASC NULLS LAST, tk.ticket_id
 """
+
+
+# ------------------------------------------------------------ batch forms
+# Each takes a DataFrame of requests and answers all of them in one join,
+# returning the request key next to every answer row.
+
+def user_tickets_for(t: RailTables, requests: DataFrame) -> DataFrame:
+    """``requests[user_email]`` -> user_email plus the tickets of its accounts."""
+    accounts = t.account.select("user_id", "user_email").join(
+        requests.select("user_email").distinct(), "user_email")
+    profiles = t.passenger_profile.select("profile_id", "user_id").join(accounts, "user_id")
+    return (t.ticket.join(profiles, "profile_id")
+            .select("user_email", "ticket_id", "departure_date", "ticket_price", "ticket_status"))
+
+
+def travels_by_train_for(t: RailTables, requests: DataFrame) -> DataFrame:
+    """``requests[travel_train]`` -> the travels of each train name."""
+    return (t.travel.join(requests.select("travel_train").distinct(), "travel_train")
+            .select("travel_train", "travel_id", "travel_departure", "travel_duration_minutes"))
+
+
+def seat_reservations_for(t: RailTables, requests: DataFrame) -> DataFrame:
+    """``requests[seat_id]`` -> every reservation of each seat."""
+    return (t.seat_reservation.join(requests.select("seat_id").distinct(), "seat_id")
+            .select("seat_id", "reservation_id", "profile_id", "status", "start_stop_number",
+                    "end_stop_number", "created_at", "expires_at"))
+
+
+def user_balance_for(t: RailTables, requests: DataFrame) -> DataFrame:
+    """``requests[user_email]`` -> one row per matching account, or one NULL row."""
+    return (requests.select("user_email").distinct()
+            .join(t.account.select("user_email", "user_balance"), "user_email", "left"))
+
+
+def paid_tickets_for(t: RailTables, requests: DataFrame) -> DataFrame:
+    """``requests[user_id]`` -> the PAID tickets of each account's profiles."""
+    profiles = t.passenger_profile.select("profile_id", "user_id").join(
+        requests.select("user_id").distinct(), "user_id")
+    return (t.ticket.filter(F.col("ticket_status") == "PAID").join(profiles, "profile_id")
+            .select("user_id", "ticket_id", "travel_id", "profile_id", "seat_id", "ticket_price",
+                    "departure_date", "start_stop_number", "end_stop_number",
+                    "ticket_created_at", "ticket_status"))

@@ -74,3 +74,31 @@ def test_find_connections_scalar_form_matches_batch(spark, small_dir):
     batch = S.connections_for(t, S.first_answered_request(t))
     assert scalar.collect() == batch.collect()
     assert scalar.count() > 0
+
+
+def test_batch_lookups_agree_with_scalar_ones(spark, odd_dir):
+    t = RailTables.load(spark, odd_dir)
+    accounts = t.account.select("user_id", "user_email").limit(5).collect()
+    emails = [a.user_email for a in accounts] + ["nobody@example.invalid"]
+    requests = spark.createDataFrame([(e,) for e in emails], "user_email string")
+    batch = L.user_tickets_for(t, requests)
+    for email in emails:
+        scalar = sorted(tuple(r) for r in L.user_tickets(t, email).collect())
+        mine = sorted(tuple(r)[1:] for r in batch.filter(batch.user_email == email).collect())
+        assert scalar == mine
+    balances = {r.user_email: r.user_balance for r in L.user_balance_for(t, requests).collect()}
+    for email in emails:
+        assert [r.user_balance for r in L.user_balance(t, email).collect()] == [balances[email]]
+    ids = spark.createDataFrame([(a.user_id,) for a in accounts], "user_id long")
+    paid = L.paid_tickets_for(t, ids)
+    for a in accounts:
+        scalar = sorted(tuple(r) for r in L.paid_tickets(t, a.user_id).collect())
+        mine = sorted(tuple(r)[1:] for r in paid.filter(paid.user_id == a.user_id).collect())
+        assert scalar == mine
+    busiest = L.busiest_train(t).first().travel_train
+    trains = spark.createDataFrame([(busiest,)], "travel_train string")
+    assert L.travels_by_train_for(t, trains).count() == L.travels_by_train(
+        t, trains.first().travel_train).count()
+    seats = spark.createDataFrame([(L.busiest_seat(t).first().seat_id,)], "seat_id long")
+    assert L.seat_reservations_for(t, seats).count() == L.seat_reservations(
+        t, seats.first().seat_id).count()
