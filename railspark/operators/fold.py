@@ -41,14 +41,18 @@ def _entry_type(money: T.DataType) -> T.StructType:
 
 
 def _scan_buckets(df: DataFrame, order_col: str) -> Column:
-    """Bucket number by ranges of ``order_col`` sized for ``SCAN_BUCKET_ROWS`` rows."""
+    """Bucket number by ranges of ``order_col`` sized for ``SCAN_BUCKET_ROWS`` rows.
+
+    The range start and width come from one aggregate over ``df``: two numbers,
+    used as literals in the plan that follows.
+    """
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n"))
-    lo = stats.select("lo").scalar()
-    span = stats.select((F.col("hi") - F.col("lo") + 1).cast("double")).scalar()
-    n = stats.select(F.greatest(F.col("n"), F.lit(1)).cast("double")).scalar()
-    width = F.greatest(F.lit(1.0), span * F.lit(float(SCAN_BUCKET_ROWS)) / n)
-    return F.floor((F.col(order_col) - lo).cast("double") / width).cast("long")
+                   F.count(F.lit(1)).alias("n")).first()
+    if stats.n == 0:
+        return F.lit(0).cast("long")
+    width = max(1.0, (stats.hi - stats.lo + 1) * SCAN_BUCKET_ROWS / stats.n)
+    return F.floor((F.col(order_col) - F.lit(stats.lo)).cast("double")
+                   / F.lit(width)).cast("long")
 
 
 def _running(df: DataFrame, key: str, order_col: str, value: str, out: str,
