@@ -49,12 +49,14 @@ def free_seat_counts(segments: DataFrame, seat: DataFrame, reservation: DataFram
 def overlapping_pairs(rows: DataFrame, key: str, id_col: str, start: str, end: str) -> DataFrame:
     """Pairs ``(key, id_a, id_b)`` with ``id_a < id_b`` whose segments overlap.
 
-    Well-formed segments (start < end) are bucketed by the legs they cover:
-    for an overlapping pair the later-starting segment's first leg lies inside
-    the other one, so joining each segment's first leg against every leg of the
-    others on ``(key, leg)`` finds each pair exactly once, and only rows that
-    really overlap ever meet.  A reversed segment (end <= start) covers no leg
-    but can still satisfy the overlap inequality, so those few rows are
+    For two well-formed segments (start < end) that overlap, the later-starting
+    one's start lies inside the other.  So each segment meets only the distinct
+    start values of its own key that fall inside it (an equality join on the
+    key with a range residual), and then the segments starting there: every
+    overlapping pair is found exactly once, at the later start, and a segment
+    meets at most as many start values as its key has distinct stop numbers,
+    whatever the numbers are.  A reversed segment (end <= start) lies inside
+    nothing but can still satisfy the overlap inequality, so those few rows are
     matched against their key's rows with the inequality itself.
     """
     base = rows.select(F.col(key).alias("k"), F.col(id_col).alias("id"),
@@ -62,13 +64,16 @@ def overlapping_pairs(rows: DataFrame, key: str, id_col: str, start: str, end: s
     proper = base.filter(F.col("s") < F.col("e"))
     reversed_ = base.filter(F.col("s") >= F.col("e"))
 
-    firsts = proper.select("k", F.col("id").alias("a_id"), F.col("s").alias("a_s"))
-    legs = proper.select("k", F.col("id").alias("b_id"), F.col("s").alias("b_s"),
-                         F.explode(F.sequence(F.col("s"), F.col("e") - 1)).alias("leg"))
-    by_leg = (firsts.join(legs, (firsts.k == legs.k) & (firsts.a_s == legs.leg))
-              .filter((F.col("b_s") < F.col("a_s"))
-                      | ((F.col("b_s") == F.col("a_s")) & (F.col("b_id") < F.col("a_id"))))
-              .select(firsts.k.alias("k"), "a_id", "b_id"))
+    starts = proper.select("k", F.col("s").alias("at")).distinct()
+    covering = (proper.select("k", F.col("id").alias("b_id"), F.col("s").alias("b_s"),
+                              F.col("e").alias("b_e"))
+                .join(starts, "k")
+                .filter((F.col("b_s") <= F.col("at")) & (F.col("at") < F.col("b_e"))))
+    firsts = proper.select("k", F.col("id").alias("a_id"), F.col("s").alias("at"))
+    by_leg = (firsts.join(covering, ["k", "at"])
+              .filter((F.col("b_s") < F.col("at"))
+                      | ((F.col("b_s") == F.col("at")) & (F.col("b_id") < F.col("a_id"))))
+              .select("k", "a_id", "b_id"))
 
     a = reversed_.alias("a")
     b = base.alias("b")

@@ -167,3 +167,13 @@ def test_leg_load_factor_counts_live_holds_and_purchases(spark):
     got = {(r.start_stop_number, r.end_stop_number): (r.taken_seats, r.load_factor)
            for r in Q.leg_load_factor(t, as_of=T0).collect()}
     assert got == {(1, 2): (1, 0.25), (2, 4): (1, 0.25)}
+
+
+def test_double_sales_with_huge_stop_numbers(spark):
+    # Made-up corrupt stop numbers: the pair search must not depend on their size.
+    rows = [(1, 9, 1, 2_000_000_000), (2, 9, 5, 7), (3, 9, 1_999_999_999, 2_000_000_000)]
+    t = tables(spark, seat_reservation=[
+        {"reservation_id": i, "seat_id": s, "status": "PURCHASED", "start_stop_number": a,
+         "end_stop_number": b} for i, s, a, b in rows])
+    got = sorted(tuple(r) for r in Q.seat_double_sales(t).collect())
+    assert got == [(9, 1, 2), (9, 1, 3)]
