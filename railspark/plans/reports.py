@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from railspark.functions import month_start, ntz, plus_minutes
 from railspark.operators.stops import route_stop_map, stations_small, with_segment_stops
+from railspark.session import cut_lineage
 from railspark.sources.tables import RailTables
 
 AS_OF_SQL = "TIMESTAMP '2024-07-01 00:00:00'"
@@ -311,9 +312,11 @@ def above_average_spenders(t: RailTables) -> DataFrame:
     """Profiles whose spend is strictly above the mean spend of ticket holders.
 
     The mean is ``grand total / number of ticket-holding profiles``; comparing
-    ``spend * holders > grand total`` keeps the test exact in decimals.
+    ``spend * holders > grand total`` keeps the test exact in decimals.  The
+    per-profile totals are stored once, so the mean and the filter read that
+    profile-sized table instead of scanning the tickets three times.
     """
-    spend = _spend_by_profile(t)
+    spend = cut_lineage(_spend_by_profile(t))
     holders = spend.agg(F.count(F.lit(1))).scalar()
     grand = spend.agg(F.sum("total_spent")).scalar()
     return (spend.filter(F.col("total_spent") * holders > grand)
