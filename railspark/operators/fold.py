@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from railspark.operators.skew import salted_join
 from railspark.session import cut_lineage
 
 # Target number of rows per (payer, id range) scan bucket.
@@ -104,7 +105,7 @@ def budget_fold(attempts: DataFrame, balances: DataFrame, payer: str = "user_id"
     """
     money = attempts.schema[price].dataType
     rows = cut_lineage(
-        attempts.join(balances.select(payer, balance), payer, "left")
+        salted_join(attempts, balances.select(payer, balance), payer, "left")
         .withColumn("_debit", F.when(F.col(candidate) & F.col(balance).isNotNull(),
                                      F.col(price)).otherwise(F.lit(0).cast(money))))
     scanned = cut_lineage(running_sum(rows, payer, order_col, "_debit", "_upto"))

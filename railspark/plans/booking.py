@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from railspark.functions import first_failure, ntz, plus_minutes
 from railspark.operators.fold import budget_fold, running_max
 from railspark.operators.ids import ids_after
+from railspark.operators.skew import salted_join
 from railspark.operators.stops import route_stop_map, stop_at
 from railspark.plans.reports import live_holds
 from railspark.plans.validation import status_requests, ticket_errors
@@ -136,12 +137,15 @@ def buy_tickets(t: RailTables, requests: DataFrame | None = None, as_of=None) ->
     first_try = (requests.groupBy("reservation_id", "user_id")
                  .agg(F.min("request_id").alias("_first_try")))
 
+    # The agency account pays a large share of all purchases: its requests are
+    # salted over many tasks when they meet the accounts.
     rows = (requests.join(reservations, "reservation_id", "left")
             .join(seats, "seat_id", "left")
             .join(first_payer, "reservation_id", "left")
-            .join(first_try, ["reservation_id", "user_id"], "left")
-            .join(accounts.select("user_id", F.lit(True).alias("_payer_known"),
-                                  F.col("balance").alias("_balance")), "user_id", "left"))
+            .join(first_try, ["reservation_id", "user_id"], "left"))
+    rows = salted_join(rows, accounts.select("user_id", F.lit(True).alias("_payer_known"),
+                                             F.col("balance").alias("_balance")),
+                       "user_id", "left")
     price = ((F.col("end_stop_number") - F.col("start_stop_number")).cast("decimal(10,2)")
              * F.lit(PRICE_PER_STOP)).cast("decimal(10,2)")
     rows = rows.withColumn("price", price)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railspark.operators.skew import salted_join
 from railspark.sources.tables import RailTables
 
 
@@ -152,7 +153,7 @@ def user_tickets_for(t: RailTables, requests: DataFrame) -> DataFrame:
     accounts = t.account.select("user_id", "user_email").join(
         requests.select("user_email").distinct(), "user_email")
     profiles = t.passenger_profile.select("profile_id", "user_id").join(accounts, "user_id")
-    return (t.ticket.join(profiles, "profile_id")
+    return (salted_join(t.ticket, profiles, "profile_id")
             .select("user_email", "ticket_id", "departure_date", "ticket_price", "ticket_status"))
 
 
@@ -179,7 +180,8 @@ def paid_tickets_for(t: RailTables, requests: DataFrame) -> DataFrame:
     """``requests[user_id]`` -> the PAID tickets of each account's profiles."""
     profiles = t.passenger_profile.select("profile_id", "user_id").join(
         requests.select("user_id").distinct(), "user_id")
-    return (t.ticket.filter(F.col("ticket_status") == "PAID").join(profiles, "profile_id")
+    paid = t.ticket.filter(F.col("ticket_status") == "PAID")
+    return (salted_join(paid, profiles, "profile_id")
             .select("user_id", "ticket_id", "travel_id", "profile_id", "seat_id", "ticket_price",
                     "departure_date", "start_stop_number", "end_stop_number",
                     "ticket_created_at", "ticket_status"))

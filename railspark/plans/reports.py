@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railspark.functions import month_start, ntz, plus_minutes
+from railspark.operators.skew import salted_join
 from railspark.operators.stops import route_stop_map, stations_small, with_segment_stops
 from railspark.session import cut_lineage
 from railspark.sources.tables import RailTables
@@ -73,10 +74,10 @@ SELECT user_id, user_email, user_balance, user_role FROM account
 def tickets_with_users(t: RailTables) -> DataFrame:
     """Tickets with the passenger's names and the paying account's email.
 
-    Profiles are joined to accounts first, so the ticket fact is shuffled once;
-    adaptive skew handling splits the partition of an agency profile.
+    Profiles are joined to accounts first, so the ticket fact is shuffled once,
+    and a profile holding a large share of the tickets is salted over many tasks.
     """
-    return (t.ticket.join(_people(t), "profile_id")
+    return (salted_join(t.ticket, _people(t), "profile_id")
             .select("ticket_id", "user_email", "profile_first_name", "profile_last_name",
                     "departure_date", "ticket_price", "ticket_status"))
 
@@ -108,9 +109,10 @@ FROM travel_route r JOIN station s ON s.station_id = r.travel_station_stop_id
 
 def purchase_history(t: RailTables) -> DataFrame:
     """Tickets of every status with buyer, passenger and train, by departure."""
-    return (t.ticket.select("profile_id", "travel_id", "ticket_price", "departure_date")
-            .join(t.travel.select("travel_id", "travel_train"), "travel_id")
-            .join(_people(t), "profile_id")
+    tickets = (t.ticket.select("ticket_id", "profile_id", "travel_id", "ticket_price",
+                               "departure_date")
+               .join(t.travel.select("travel_id", "travel_train"), "travel_id"))
+    return (salted_join(tickets, _people(t), "profile_id")
             .select("user_email", "profile_first_name", "profile_last_name", "travel_train",
                     "ticket_price", "departure_date")
             # The other columns only break ties, so that a mass of equal (or NULL)
@@ -179,7 +181,7 @@ def ticket_details(t: RailTables) -> DataFrame:
     travels = t.travel.select("travel_id", "travel_train")
     tickets = with_segment_stops(t.ticket.join(travels, "travel_id"), stops)
     seats = t.seat.select("seat_id", F.col("seat_number"))
-    return (tickets.join(_people(t), "profile_id")
+    return (salted_join(tickets, _people(t), "profile_id")
             .join(seats, "seat_id", "left")
             .select("ticket_id", "ticket_status", "ticket_price", "departure_date",
                     "ticket_created_at", "profile_id", "profile_first_name",
@@ -226,7 +228,7 @@ def active_reservations(t: RailTables, as_of=None) -> DataFrame:
     profiles = t.passenger_profile.select("profile_id", "profile_first_name",
                                           "profile_last_name")
     held = with_segment_stops(holds.join(seats, "seat_id").join(travels, "travel_id"), stops)
-    return (held.join(profiles, "profile_id")
+    return (salted_join(held, profiles, "profile_id")
             .select("reservation_id", "status", "created_at", "expires_at",
                     (F.col("expires_at") - ntz(as_of)).alias("time_remaining"),
                     "start_stop_number", "end_stop_number", "profile_id",
