@@ -250,8 +250,10 @@ def buy_tickets(spark: SparkSession, root: str) -> DataFrame:
 def status_change_apply(spark: SparkSession, root: str) -> DataFrame:
     """Apply logged STATUS requests; write the new reservations and the refusals."""
     t = _tables(spark, root)
-    final = cut_lineage(booking.status_change_apply(t))
-    refused = booking.judge_status_sequence(t).filter("error_code IS NOT NULL")
+    judged = cut_lineage(booking.judge_status_sequence(t))
+    final = cut_lineage(booking.final_statuses(t.seat_reservation, judged))
+    refused = (judged.filter("error_code IS NOT NULL")
+               .select("request_id", "reservation_id", "new_status", "error_code"))
     publish_tables(spark, {
         "seat_reservation": booking.applied_statuses(t.seat_reservation, final),
         "status_refusals": refused,

@@ -280,10 +280,16 @@ def status_change_apply(t: RailTables, as_of=None) -> DataFrame:
     Returns ``reservation_id, status, changed``; the refused requests with
     their reasons come from ``judge_status_sequence``.
     """
-    judged = judge_status_sequence(t, as_of)
-    # A refused request leaves the status as it was; the status after the last
-    # request is its own target when accepted, else the status it met, which
-    # is HELD (a lapsed purchase) or the frozen terminal status.
+    return final_statuses(t.seat_reservation, judge_status_sequence(t, as_of))
+
+
+def final_statuses(reservation: DataFrame, judged: DataFrame) -> DataFrame:
+    """Final status per reservation from its judged STATUS requests.
+
+    A refused request leaves the status as it was; the status after the last
+    request is its own target when accepted, else the status it met, which is
+    HELD (a lapsed purchase) or the frozen terminal status.
+    """
     last = (judged.groupBy("reservation_id")
             .agg(F.max_by(F.struct("new_status", "error_code"), "request_id").alias("_last"),
                  F.max("_frozen_as").alias("_frozen_as")))
@@ -292,7 +298,7 @@ def status_change_apply(t: RailTables, as_of=None) -> DataFrame:
              .when(F.col("_last").isNull(), F.col("_stored"))
              .when(F.col("_last.error_code").isNull(), F.col("_last.new_status"))
              .otherwise(F.lit("HELD")))
-    stored = t.seat_reservation.select("reservation_id", F.col("status").alias("_stored"))
+    stored = reservation.select("reservation_id", F.col("status").alias("_stored"))
     return (stored.join(last, "reservation_id", "left")
             .select("reservation_id", final.alias("status"),
                     (final != F.col("_stored")).alias("changed")))

@@ -279,7 +279,7 @@ def run_booking_batch(t: RailTables, target_root: str, as_of=None) -> DataFrame:
     bought = booking.purchased_reservations(reservations, buys)
     after_buys = after_holds.replace(seat_reservation=bought)
     statuses = cut_lineage(booking.judge_status_sequence(after_buys, as_of=as_of))
-    final = booking.applied_statuses(bought, booking.status_change_apply(after_buys, as_of))
+    final = booking.applied_statuses(bought, booking.final_statuses(bought, statuses))
     publish_tables(spark, {
         "account": booking.debited_accounts(t.account, buys),
         "ticket": t.ticket.unionByName(booking.issued_tickets(buys)),
