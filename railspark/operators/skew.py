@@ -1,12 +1,14 @@
 """Joins that spread hot keys over many tasks.
 
-A fact table joined to a dimension that is unique on the join key sends every
-row of one key to one task; an agency profile holding a tenth (or a third) of
-all tickets would then make one task do that share of the work.  The salted
-join finds the hot keys with a partial aggregation, gives each fact row of a
-hot key one of ``salts`` salt values (a hash of the row), and copies only the
-hot keys' dimension rows once per salt.  Every other row joins with salt 0, so
-the result is exactly the plain join's.
+A shuffle join of a fact table to a dimension that is unique on the join key
+sends every row of one key to one task; an agency profile holding a tenth (or
+a third) of all tickets would then make one task do that share of the work.
+When the dimension is provably small it is broadcast instead: the fact is not
+shuffled at all, so no key can pile up.  Otherwise the salted join finds the
+hot keys with a partial aggregation, gives each fact row of a hot key one of
+``salts`` salt values (a hash of the row), and copies only the hot keys'
+dimension rows once per salt.  Every other row joins with salt 0, so the
+result is exactly the plain join's.
 """
 
 from __future__ import annotations
@@ -14,12 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railspark.operators.joins import row_count_at_most
+
 # A key is hot when it holds at least this share of the fact's rows (and at
 # least HOT_MIN_ROWS rows); there are therefore at most 1 / HOT_SHARE hot keys,
 # which bounds the broadcast list of hot keys.
 HOT_SHARE = 0.001
 HOT_MIN_ROWS = 1_000_000
 SALTS = 64
+# A dimension with at most this many rows is broadcast instead of salted.
+BROADCAST_DIM_ROWS = 200_000
 
 
 def hot_keys(fact: DataFrame, key: str, share: float | None = None,
@@ -36,10 +42,14 @@ def hot_keys(fact: DataFrame, key: str, share: float | None = None,
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                 salts: int | None = None, share: float | None = None,
                 min_rows: int | None = None) -> DataFrame:
-    """``fact.join(dim, key, how)`` for a ``dim`` unique on ``key``, with hot keys
-    spread over ``salts`` partitions.  ``how`` is ``inner`` or ``left``."""
+    """``fact.join(dim, key, how)`` for a ``dim`` unique on ``key``: a broadcast
+    join when ``dim`` has at most ``BROADCAST_DIM_ROWS`` rows, else a shuffle
+    join with hot keys spread over ``salts`` partitions.  ``how`` is ``inner``
+    or ``left``."""
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
+    if row_count_at_most(dim, BROADCAST_DIM_ROWS):
+        return fact.join(F.broadcast(dim), key, how)
     salts = SALTS if salts is None else salts
     hot = F.broadcast(hot_keys(fact, key, share, min_rows))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))

@@ -11,8 +11,16 @@ def _rows(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
+@pytest.fixture()
+def no_broadcast(monkeypatch):
+    from railspark.operators import skew
+
+    # Take the salted path even for the small test dimensions.
+    monkeypatch.setattr(skew, "BROADCAST_DIM_ROWS", 0)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_plain_join(spark, how):
+def test_salted_join_equals_plain_join(spark, how, no_broadcast):
     t = RailTables.load(spark, data_dir("odd"))
     # Keys with at least 1 % of the tickets count as hot here, so salting is used.
     hot = hot_keys(t.ticket, "profile_id", share=0.01, min_rows=1)
@@ -29,7 +37,7 @@ def test_no_hot_keys_by_default_on_small_data(spark, small_dir):
     assert hot_keys(t.ticket, "profile_id").count() == 0
 
 
-def test_left_join_keeps_hot_rows_without_a_dimension_row(spark):
+def test_left_join_keeps_hot_rows_without_a_dimension_row(spark, no_broadcast):
     facts = spark.createDataFrame([(1, 10), (2, 10), (3, 10), (4, 20)], "id long, k long")
     dim = spark.createDataFrame([(20, "b")], "k long, v string")
     got = sorted(tuple(r) for r in salted_join(facts, dim, "k", "left", salts=3,
@@ -38,7 +46,7 @@ def test_left_join_keeps_hot_rows_without_a_dimension_row(spark):
     assert got == [(1, 10, None), (2, 10, None), (3, 10, None), (4, 20, "b")]
 
 
-def test_jobs_agree_when_hot_keys_are_salted(spark, monkeypatch):
+def test_jobs_agree_when_hot_keys_are_salted(spark, monkeypatch, no_broadcast):
     from railspark.operators import skew
     from railspark.plans import booking, reports
     from tests.booking_model import model_buy
@@ -56,3 +64,15 @@ def test_jobs_agree_when_hot_keys_are_salted(spark, monkeypatch):
     got = {r.request_id: (r.error_code, r.balance_after)
            for r in booking.buy_tickets(t, as_of=T0).collect()}
     assert got == model_buy(t, T0)
+
+
+def test_small_dimension_is_broadcast_not_salted(spark, small_dir):
+    import contextlib
+    import io
+
+    t = RailTables.load(spark, small_dir)
+    dim = t.passenger_profile.select("profile_id", "profile_first_name")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        salted_join(t.ticket, dim, "profile_id").explain()
+    assert "BroadcastHashJoin" in out.getvalue() and "_salt" not in out.getvalue()
