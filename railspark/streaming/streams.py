@@ -249,15 +249,15 @@ def _hold_merge(log: BatchLog, reservations: DataFrame):
     def write(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
-        fresh = batch.dropDuplicates(["request_id"])
+        # The stream already passes each request id once (its seen ids are
+        # operator state), so the batch holds only new requests.
+        fresh = cut_lineage(batch)
         seen = log.read("requests")
-        if seen is not None:
-            seen = seen.drop("batch_id")
-            fresh = fresh.join(seen.select("request_id"), "request_id", "left_anti")
-        fresh = cut_lineage(fresh)
         touched = fresh.select("seat_id").distinct()
-        history = fresh if seen is None else seen.join(touched, "seat_id", "left_semi") \
-            .unionByName(fresh)
+        history = fresh
+        if seen is not None:
+            history = (seen.drop("batch_id").join(touched, "seat_id", "left_semi")
+                       .unionByName(fresh))
         log.write(batch_id, {"requests": fresh,
                              "outcomes": hold_outcomes(history, reservations)})
     return write
@@ -271,7 +271,8 @@ def run_hold_outcomes(spark: SparkSession, root: str, work: str,
                      & F.col("profile_id").isNotNull() & F.col("start_stop_number").isNotNull()
                      & F.col("end_stop_number").isNotNull())
              .select("request_id", "seat_id", "profile_id", "start_stop_number",
-                     "end_stop_number", "requested_at"))
+                     "end_stop_number", "requested_at")
+             .dropDuplicates(["request_id"]))
     reservations = read_table(spark, root, "seat_reservation")
     _run(holds.writeStream.foreachBatch(_hold_merge(log, reservations)), f"{work}/checkpoint")
     outcomes = log.latest_group("outcomes", "seat_id")
@@ -330,11 +331,8 @@ def _purchase_batch(log: BatchLog, base: RailTables):
         if log.committed(batch_id):
             return
         current = purchase_state(log, base)
-        requests = batch.dropDuplicates(["request_id"])
-        done = log.read("outcomes")
-        if done is not None:
-            requests = requests.join(done.select("request_id"), "request_id", "left_anti")
-        outcomes = cut_lineage(booking.buy_tickets(current, requests))
+        # Each request id reaches the sink once: the stream deduplicates it.
+        outcomes = cut_lineage(booking.buy_tickets(current, batch))
         ok = outcomes.filter(F.col("error_code").isNull())
         log.write(batch_id, {
             "outcomes": outcomes.select(*booking.BUY_TICKETS_COLUMNS),
@@ -352,6 +350,7 @@ def run_purchase_stream(spark: SparkSession, root: str, work: str,
     buys = (read_stream(spark, root, "booking_request", max_files_per_trigger)
             .filter((F.col("request_kind") == "BUY") & F.col("reservation_id").isNotNull()
                     & F.col("user_id").isNotNull())
-            .select("request_id", "reservation_id", "user_id"))
+            .select("request_id", "reservation_id", "user_id")
+            .dropDuplicates(["request_id"]))
     _run(buys.writeStream.foreachBatch(_purchase_batch(log, base)), f"{work}/checkpoint")
     return log.read("outcomes").drop("batch_id")
