@@ -310,3 +310,28 @@ def applied_statuses(reservation: DataFrame, final: DataFrame) -> DataFrame:
                              "reservation_id", "left")
             .withColumn("status", F.coalesce("_final", "status"))
             .select(*reservation.columns))
+
+
+STATUS_CHANGE_APPLY_SQL = """
+WITH RECURSIVE req AS (
+  SELECT q.request_id, q.reservation_id, q.new_status,
+         row_number() OVER (PARTITION BY q.reservation_id ORDER BY q.request_id) AS rn
+  FROM (SELECT DISTINCT request_id, reservation_id, new_status FROM booking_request
+        WHERE request_kind = 'STATUS' AND reservation_id IS NOT NULL
+          AND new_status IS NOT NULL) q
+  JOIN seat_reservation sr ON sr.reservation_id = q.reservation_id),
+walk AS (
+  SELECT reservation_id, CAST(0 AS BIGINT) AS rn, status AS cur, expires_at
+  FROM seat_reservation
+  UNION ALL
+  SELECT w.reservation_id, q.rn,
+         CASE WHEN (w.cur = 'HELD' AND q.new_status = 'PURCHASED'
+                    AND w.expires_at < TIMESTAMP '2024-07-01 00:00:00')
+                OR (w.cur IN ('EXPIRED', 'CANCELLED') AND q.new_status <> w.cur)
+              THEN w.cur ELSE q.new_status END,
+         w.expires_at
+  FROM walk w JOIN req q ON q.reservation_id = w.reservation_id AND q.rn = w.rn + 1),
+final AS (SELECT reservation_id, arg_max(cur, rn) AS cur FROM walk GROUP BY reservation_id)
+SELECT sr.reservation_id, f.cur AS status, f.cur <> sr.status AS changed
+FROM seat_reservation sr JOIN final f ON f.reservation_id = sr.reservation_id
+"""

@@ -354,3 +354,65 @@ def run_purchase_stream(spark: SparkSession, root: str, work: str,
             .dropDuplicates(["request_id"]))
     _run(buys.writeStream.foreachBatch(_purchase_batch(log, base)), f"{work}/checkpoint")
     return log.read("outcomes").drop("batch_id")
+
+
+# ------------------------------------------------- statements of the results
+# DuckDB statements of what each stream ends with, over the tables read as a
+# batch; the tests compare the streams' final results with them.
+
+BOOKING_DEDUP_SQL = "SELECT DISTINCT * FROM booking_request"
+
+REQUEST_VOLUME_SQL = """
+WITH req AS (SELECT DISTINCT request_id, request_kind, channel, requested_at
+             FROM booking_request),
+w AS (SELECT date_trunc('hour', requested_at)
+             + (minute(requested_at) // 10) * INTERVAL 10 MINUTE AS window_start,
+             request_kind, channel FROM req)
+SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, request_kind, channel,
+       count(*) AS requests
+FROM w GROUP BY window_start, request_kind, channel
+"""
+
+SEARCH_DEMAND_SQL = """
+SELECT date_trunc('hour', requested_at) AS hour_start,
+       lower(trim(from_station, ' ')) AS from_key, lower(trim(to_station, ' ')) AS to_key,
+       count(*) AS requests
+FROM search_request
+WHERE from_station IS NOT NULL AND trim(from_station, ' ') <> ''
+  AND to_station IS NOT NULL AND trim(to_station, ' ') <> ''
+  AND lower(from_station) <> lower(to_station)
+GROUP BY 1, 2, 3
+"""
+
+HOLD_OUTCOMES_SQL = """
+WITH RECURSIVE req AS (
+  SELECT DISTINCT request_id, seat_id, requested_at FROM booking_request
+  WHERE request_kind = 'HOLD' AND seat_id IS NOT NULL AND profile_id IS NOT NULL
+    AND start_stop_number IS NOT NULL AND end_stop_number IS NOT NULL),
+ordered AS (
+  SELECT r.*, row_number() OVER (PARTITION BY seat_id ORDER BY request_id) AS rn,
+         (SELECT max(expires_at) FROM seat_reservation sr
+          WHERE sr.seat_id = r.seat_id AND sr.status = 'HELD') AS stored_until
+  FROM req r),
+walk AS (
+  SELECT seat_id, CAST(0 AS BIGINT) AS rn, CAST(NULL AS TIMESTAMP) AS live_until,
+         CAST(NULL AS BIGINT) AS request_id, CAST(NULL AS BOOLEAN) AS accepted,
+         CAST(NULL AS TIMESTAMP) AS expires_at
+  FROM (SELECT DISTINCT seat_id FROM req) s
+  UNION ALL
+  SELECT o.seat_id, o.rn,
+         CASE WHEN coalesce(o.stored_until > o.requested_at, false)
+                OR coalesce(w.live_until > o.requested_at, false) THEN w.live_until
+              WHEN w.live_until IS NULL
+                OR w.live_until < o.requested_at + INTERVAL 10 MINUTE
+                THEN o.requested_at + INTERVAL 10 MINUTE
+              ELSE w.live_until END,
+         o.request_id,
+         NOT (coalesce(o.stored_until > o.requested_at, false)
+              OR coalesce(w.live_until > o.requested_at, false)),
+         CASE WHEN coalesce(o.stored_until > o.requested_at, false)
+                OR coalesce(w.live_until > o.requested_at, false) THEN NULL
+              ELSE o.requested_at + INTERVAL 10 MINUTE END
+  FROM walk w JOIN ordered o ON o.seat_id = w.seat_id AND o.rn = w.rn + 1)
+SELECT request_id, seat_id, accepted, expires_at FROM walk WHERE request_id IS NOT NULL
+"""

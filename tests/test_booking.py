@@ -111,3 +111,12 @@ def test_balance_is_not_a_running_sum(spark):
     assert [r.ticket_price for r in tickets] == [money(40), money(10)]
     # The route rows carry no departure offsets, and a NULL offset gives a NULL departure.
     assert tickets[0].departure_date is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_status_apply_matches_sql(spark, scale):
+    from tests.oracle import assert_matches_sql
+
+    root = data_dir(scale)
+    assert_matches_sql(B.status_change_apply(RailTables.load(spark, root), as_of=T0), root,
+                       B.STATUS_CHANGE_APPLY_SQL)

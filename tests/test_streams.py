@@ -174,3 +174,20 @@ def test_streams_survive_a_restart_between_many_batches(spark, odd_dir):
     for r in ok.groupBy("user_id").agg(F.sum("price").alias("spent"),
                                        F.min("balance_after").alias("low")).collect():
         assert r.low == balances[r.user_id] - r.spent
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_streams_match_their_statements(spark, scale):
+    from tests.oracle import assert_matches_sql
+
+    root = data_dir(scale)
+
+    def work():
+        return tempfile.mkdtemp(prefix="railspark-sql-")
+
+    assert_matches_sql(S.run_booking_dedup(spark, root, work()), root, S.BOOKING_DEDUP_SQL)
+    assert_matches_sql(S.run_request_volume(spark, root, work()), root, S.REQUEST_VOLUME_SQL)
+    assert_matches_sql(S.run_search_demand(spark, root, work()), root, S.SEARCH_DEMAND_SQL)
+    assert_matches_sql(S.run_monthly_sales(spark, root, work()), root,
+                       reports.MONTHLY_SALES_SQL)
+    assert_matches_sql(S.run_hold_outcomes(spark, root, work()), root, S.HOLD_OUTCOMES_SQL)
