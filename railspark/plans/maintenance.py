@@ -15,8 +15,8 @@ from railspark.operators.ids import dense_index, ids_after, max_id
 from railspark.plans import booking, reports
 from railspark.session import cut_lineage
 from railspark.plans.validation import (
-    status_requests, ticket_errors, validate_route_deletes, validate_route_inserts,
-    validate_route_updates,
+    TICKET_ERROR_CASE_SQL, status_requests, ticket_errors, validate_route_deletes,
+    validate_route_inserts, validate_route_updates,
 )
 from railspark.sources import booking_log, geojson
 from railspark.sources.schemas import TABLES
@@ -130,6 +130,21 @@ def ticket_batch_append(t: RailTables, batch: DataFrame | None = None, as_of=Non
         *TICKET_APPEND_COLUMNS[2:], "error_code")
 
 
+TICKET_BATCH_APPEND_SQL = f"""
+WITH judged AS (
+  SELECT tk.*, {TICKET_ERROR_CASE_SQL} AS error_code
+  FROM ticket tk
+  LEFT JOIN travel tv ON tv.travel_id = tk.travel_id
+  LEFT JOIN seat se ON se.seat_id = tk.seat_id)
+SELECT ticket_id AS source_ticket_id,
+       (SELECT coalesce(max(ticket_id), 0) FROM ticket) + ticket_id
+         - (SELECT min(ticket_id) FROM ticket) + 1 AS new_ticket_id,
+       travel_id, profile_id, seat_id, ticket_price, departure_date, start_stop_number,
+       end_stop_number, ticket_created_at, ticket_status
+FROM judged WHERE error_code IS NULL
+"""
+
+
 def accepted_appends(judged: DataFrame) -> DataFrame:
     return judged.filter(F.col("error_code").isNull()).select(*TICKET_APPEND_COLUMNS)
 

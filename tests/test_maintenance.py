@@ -19,6 +19,8 @@ SQL_CASES = {
     "station_geojson_ingest": (M.station_geojson_ingest, M.STATION_GEOJSON_INGEST_SQL),
     "station_upsert": (M.station_upsert, M.STATION_UPSERT_SQL),
     "booking_log_ingest": (M.booking_log_ingest, M.BOOKING_LOG_INGEST_SQL),
+    "ticket_batch_append": (lambda t: M.accepted_appends(M.ticket_batch_append(t)),
+                            M.TICKET_BATCH_APPEND_SQL),
 }
 
 
