@@ -335,3 +335,60 @@ final AS (SELECT reservation_id, arg_max(cur, rn) AS cur FROM walk GROUP BY rese
 SELECT sr.reservation_id, f.cur AS status, f.cur <> sr.status AS changed
 FROM seat_reservation sr JOIN final f ON f.reservation_id = sr.reservation_id
 """
+
+
+BUY_TICKETS_SQL = """
+WITH RECURSIVE req AS (
+  SELECT DISTINCT request_id, reservation_id, user_id FROM booking_request
+  WHERE request_kind = 'BUY' AND reservation_id IS NOT NULL AND user_id IS NOT NULL),
+first_payer AS (
+  SELECT reservation_id, arg_min(user_id, request_id) AS payer FROM req GROUP BY reservation_id),
+info AS (
+  SELECT q.request_id, q.reservation_id, q.user_id,
+         CAST((sr.end_stop_number - sr.start_stop_number) * 10 AS DECIMAL(10,2)) AS price,
+         CASE WHEN sr.reservation_id IS NULL THEN 'NO_RESERVATION'
+              WHEN q.user_id <> fp.payer THEN 'DEFERRED'
+              WHEN sr.status <> 'HELD' THEN 'ALREADY_PROCESSED'
+              WHEN sr.expires_at < TIMESTAMP '2024-07-01 00:00:00' THEN 'HOLD_EXPIRED'
+              WHEN a.user_id IS NULL OR a.user_balance IS NULL THEN 'NO_USER'
+         END AS static_code,
+         CASE WHEN tv.travel_id IS NULL OR NOT EXISTS (
+                SELECT 1 FROM travel_route r WHERE r.travel_id = se.travel_id
+                  AND r.travel_stop_number = sr.start_stop_number) THEN 'START_STOP_MISSING'
+              WHEN NOT EXISTS (
+                SELECT 1 FROM travel_route r WHERE r.travel_id = se.travel_id
+                  AND r.travel_stop_number = sr.end_stop_number) THEN 'END_STOP_MISSING'
+              WHEN sr.end_stop_number <= sr.start_stop_number THEN 'STOP_ORDER'
+              WHEN tv.travel_departure < TIMESTAMP '2024-07-01 00:00:00' THEN 'DEPARTED'
+         END AS rule_code,
+         a.user_balance AS balance,
+         row_number() OVER (PARTITION BY q.user_id ORDER BY q.request_id) AS rn
+  FROM req q
+  LEFT JOIN seat_reservation sr ON sr.reservation_id = q.reservation_id
+  LEFT JOIN first_payer fp ON fp.reservation_id = q.reservation_id
+  LEFT JOIN account a ON a.user_id = q.user_id
+  LEFT JOIN seat se ON se.seat_id = sr.seat_id
+  LEFT JOIN travel tv ON tv.travel_id = se.travel_id),
+walk AS (
+  SELECT DISTINCT user_id, CAST(0 AS BIGINT) AS rn, balance AS bal,
+         CAST([] AS BIGINT[]) AS bought, CAST(NULL AS BIGINT) AS request_id,
+         CAST(NULL AS VARCHAR) AS error_code
+  FROM info
+  UNION ALL
+  SELECT w.user_id, i.rn,
+         CASE WHEN s.code IS NULL THEN w.bal - i.price ELSE w.bal END,
+         CASE WHEN s.code IS NULL THEN list_append(w.bought, i.reservation_id)
+              ELSE w.bought END,
+         i.request_id, s.code
+  FROM walk w
+  JOIN info i ON i.user_id = w.user_id AND i.rn = w.rn + 1,
+  LATERAL (SELECT CASE
+      WHEN list_contains(w.bought, i.reservation_id) THEN 'ALREADY_PROCESSED'
+      WHEN i.static_code IS NOT NULL THEN i.static_code
+      WHEN w.bal < i.price THEN 'INSUFFICIENT_FUNDS'
+      WHEN i.rule_code IS NOT NULL THEN i.rule_code
+    END AS code) s)
+SELECT i.request_id, i.reservation_id, i.user_id, i.price, w.error_code,
+       CASE WHEN w.error_code IS NULL THEN CAST(w.bal AS DECIMAL(10,2)) END AS balance_after
+FROM info i JOIN walk w ON w.request_id = i.request_id
+"""

@@ -120,3 +120,12 @@ def test_status_apply_matches_sql(spark, scale):
     root = data_dir(scale)
     assert_matches_sql(B.status_change_apply(RailTables.load(spark, root), as_of=T0), root,
                        B.STATUS_CHANGE_APPLY_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_buy_matches_sql(spark, scale):
+    from tests.oracle import assert_matches_sql
+
+    root = data_dir(scale)
+    out = B.buy_tickets(RailTables.load(spark, root), as_of=T0)
+    assert_matches_sql(out.select(*B.BUY_TICKETS_COLUMNS), root, B.BUY_TICKETS_SQL)
