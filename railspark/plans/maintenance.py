@@ -221,6 +221,22 @@ def write_report_snapshots(t: RailTables, target_root: str) -> DataFrame:
     return written
 
 
+def _without_order(sql: str) -> str:
+    return sql.split("ORDER BY")[0]
+
+
+REPORT_SNAPSHOT_REFRESH_SQL = f"""
+SELECT 'travel_revenue' AS snapshot, 'travel_departure' AS layout, count(*) AS rows
+FROM ({_without_order(reports.TRAVEL_REVENUE_SQL)}) x
+UNION ALL
+SELECT 'popular_connections', 'from_station, from_city', count(*)
+FROM ({_without_order(reports.POPULAR_CONNECTIONS_SQL)}) y
+UNION ALL
+SELECT 'monthly_sales', 'sale_month', count(*)
+FROM ({_without_order(reports.MONTHLY_SALES_SQL)}) z
+"""
+
+
 # --------------------------------------------------------------- route edits
 
 def route_change_outcomes(t: RailTables) -> DataFrame:

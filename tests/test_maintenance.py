@@ -82,8 +82,10 @@ def test_truncate_and_publish(spark, small_dir):
 def test_report_snapshots_are_written(spark, small_dir):
     t = RailTables.load(spark, small_dir)
     target = tempfile.mkdtemp(prefix="railspark-snap-")
-    rows = {r.snapshot: r.rows for r in M.write_report_snapshots(t, target).collect()}
+    written = M.write_report_snapshots(t, target)
+    rows = {r.snapshot: r.rows for r in written.collect()}
     assert rows["travel_revenue"] == t.travel.count()
+    assert_matches_sql(written, small_dir, M.REPORT_SNAPSHOT_REFRESH_SQL)
 
 
 def test_booking_batch_publishes_once(spark, small_dir):
