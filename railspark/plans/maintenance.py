@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from railspark.operators.ids import dense_index, ids_after, max_id
 from railspark.plans import booking, reports
 from railspark.plans.validation import (
-    TICKET_ERROR_CASE_SQL, status_requests, ticket_errors, validate_route_deletes,
+    TICKET_ERROR_CASE_SQL, VALIDATE_ROUTE_DELETES_SQL, VALIDATE_ROUTE_INSERTS_SQL,
+    VALIDATE_ROUTE_UPDATES_SQL, status_requests, ticket_errors, validate_route_deletes,
     validate_route_inserts, validate_route_updates,
 )
 from railspark.session import cut_lineage
@@ -259,6 +260,40 @@ def route_change_outcomes(t: RailTables) -> DataFrame:
                     "new_stop_number", "error_code"))
 
 
+ROUTE_CHANGE_APPLY_SQL = f"""
+WITH ins AS ({VALIDATE_ROUTE_INSERTS_SQL}),
+upd AS ({VALIDATE_ROUTE_UPDATES_SQL}),
+del AS ({VALIDATE_ROUTE_DELETES_SQL}),
+judged AS (
+  SELECT change_id, travel_id, 'INSERT' AS change_kind, CAST(NULL AS INTEGER) AS old_stop_number,
+         new_stop_number, error_code FROM ins
+  UNION ALL
+  SELECT change_id, travel_id, 'UPDATE', old_stop_number, new_stop_number, error_code FROM upd
+  UNION ALL
+  SELECT change_id, travel_id, 'DELETE', old_stop_number, CAST(NULL AS INTEGER), error_code
+  FROM del),
+acc AS (SELECT * FROM judged WHERE error_code IS NULL),
+proposed AS (
+  SELECT r.travel_id, r.travel_stop_number FROM travel_route r
+  WHERE NOT EXISTS (SELECT 1 FROM acc a WHERE a.change_kind IN ('UPDATE', 'DELETE')
+                      AND a.travel_id = r.travel_id
+                      AND a.old_stop_number = r.travel_stop_number)
+  UNION ALL
+  SELECT r.travel_id, a.new_stop_number FROM acc a
+  JOIN travel_route r ON r.travel_id = a.travel_id AND r.travel_stop_number = a.old_stop_number
+  WHERE a.change_kind = 'UPDATE'
+  UNION ALL
+  SELECT travel_id, new_stop_number FROM acc WHERE change_kind = 'INSERT'),
+clash AS (
+  SELECT DISTINCT travel_id FROM proposed
+  GROUP BY travel_id, travel_stop_number HAVING count(*) > 1)
+SELECT j.change_id, j.travel_id, j.change_kind, j.old_stop_number, j.new_stop_number,
+       CASE WHEN j.error_code IS NULL AND c.travel_id IS NOT NULL THEN 'CONFLICT'
+            ELSE j.error_code END AS error_code
+FROM judged j LEFT JOIN clash c ON c.travel_id = j.travel_id
+"""
+
+
 def _apply_route_changes(t: RailTables, accepted: DataFrame) -> DataFrame:
     details = t.route_change.select("change_id", "travel_station_stop_id")
     acc = accepted.join(details, "change_id", "left")

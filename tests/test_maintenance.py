@@ -21,6 +21,7 @@ SQL_CASES = {
     "booking_log_ingest": (M.booking_log_ingest, M.BOOKING_LOG_INGEST_SQL),
     "ticket_batch_append": (lambda t: M.accepted_appends(M.ticket_batch_append(t)),
                             M.TICKET_BATCH_APPEND_SQL),
+    "route_change_apply": (M.route_change_outcomes, M.ROUTE_CHANGE_APPLY_SQL),
 }
 
 
