@@ -4,7 +4,7 @@
     python -m railspark --list
 
 The job reads the tables below the given folder; its result is written to the
-output folder (overwritten).  Session settings come from the usual Spark
+output folder, which must not exist unless ``--overwrite`` is given.  Session settings come from the usual Spark
 configuration (``spark-submit --conf ...`` or ``spark-defaults.conf``).
 """
 
@@ -35,6 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet")
     parser.add_argument("output", nargs="?", help="folder to write the result to")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--overwrite", action="store_true",
+                        help="replace the output folder if it exists")
     args = parser.parse_args(argv)
     runnable = available_jobs()
     if args.list:
@@ -47,7 +49,8 @@ def main(argv: list[str] | None = None) -> int:
     from railspark.session import build_session
 
     spark = build_session(app_name=f"railspark-{args.job}")
-    runnable[args.job](spark, args.root).write.mode("overwrite").parquet(args.output)
+    mode = "overwrite" if args.overwrite else "errorifexists"
+    runnable[args.job](spark, args.root).write.mode(mode).parquet(args.output)
     spark.stop()
     return 0
 

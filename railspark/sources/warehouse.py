@@ -3,7 +3,9 @@
 Parquet has no multi-table transactions, so a job that changes several tables
 writes each new table into a fresh snapshot folder and writes a ``_published``
 marker last.  Readers take only snapshots with the marker; a job restarted
-after a failure finds its marker and does not write (or debit) again.
+after a failure finds its marker and does not write (or debit) again.  Writes
+never replace existing files: a folder left half-written by a failed run is
+reported, and the run is repeated into a fresh folder.
 """
 
 from __future__ import annotations
@@ -17,9 +19,10 @@ from railspark.sources.tables import table_path
 MARKER = "_published"
 
 
-def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite",
+def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists",
                 partition_cols: list[str] | None = None) -> str:
-    """Write ``df`` as table ``name`` below ``root`` and return its path."""
+    """Write ``df`` as table ``name`` below ``root`` and return its path; by
+    default the table must not exist yet."""
     path = table_path(root, name)
     writer = df.write.mode(mode)
     if partition_cols:
@@ -47,5 +50,5 @@ def publish_tables(spark: SparkSession, frames: dict[str, DataFrame], root: str)
     for name, df in frames.items():
         write_table(df, root, name)
     (spark.range(1).select(F.lit(sorted(frames)).alias("tables"))
-     .write.mode("overwrite").json(f"{root.rstrip('/')}/{MARKER}"))
+     .write.mode("errorifexists").json(f"{root.rstrip('/')}/{MARKER}"))
     return True

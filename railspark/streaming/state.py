@@ -1,11 +1,12 @@
 """An append-only log of micro-batch outputs for ``foreachBatch`` sinks.
 
-Each micro-batch writes only its own rows, table by table, into
-``<root>/<table>/batch_id=<id>/`` and then a commit marker
-``<root>/_commits/batch_id=<id>/``.  Readers see committed batches only.  A
-batch replayed after a restart overwrites its own uncommitted folders, or,
-when its marker exists, writes nothing, so every batch lands exactly once and
-the cost of a batch is proportional to the batch, not to the history.
+Each micro-batch writes only its own rows, table by table, into a folder of
+its own attempt, ``<root>/<table>/batch_id=<id>/attempt=<uuid>/``, and then a
+commit marker naming that attempt.  Readers see committed attempts only.  A
+batch replayed after a restart writes a new attempt (the failed one is simply
+never committed) or, when the batch is already committed, writes nothing, so
+every batch lands exactly once, no file is ever replaced, and the cost of a
+batch is proportional to the batch, not to the history.
 
 Current state is derived when read: the newest row per key
 (``latest_per_key``), or sums over all batches, whichever a job needs.
@@ -13,6 +14,8 @@ Current state is derived when read: the newest row per key
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +31,8 @@ class BatchLog:
     def _commits(self) -> DataFrame | None:
         try:
             return (self.spark.read.json(f"{self.root}/{COMMITS}")
-                    .select(F.col("batch_id").cast("long").alias("batch_id")).distinct())
+                    .select(F.col("batch_id").cast("long").alias("batch_id"),
+                            F.col("attempt").cast("string").alias("attempt")))
         except AnalysisException:
             return None
 
@@ -44,10 +48,14 @@ class BatchLog:
         """
         if self.committed(batch_id):
             return False
+        attempt = "a" + uuid.uuid4().hex  # a letter first keeps it a string column
         for name, df in frames.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
-        (self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
-         .write.mode("overwrite").json(f"{self.root}/{COMMITS}/batch={batch_id}"))
+            df.write.mode("errorifexists").parquet(
+                f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}")
+        (self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"),
+                                    F.lit(attempt).alias("attempt"))
+         .write.mode("errorifexists")
+         .json(f"{self.root}/{COMMITS}/commit={batch_id}-{attempt}"))
         return True
 
     def read(self, name: str) -> DataFrame | None:
@@ -59,7 +67,8 @@ class BatchLog:
             rows = self.spark.read.parquet(f"{self.root}/{name}")
         except AnalysisException:
             return None
-        return rows.join(commits, "batch_id", "left_semi")
+        rows = rows.withColumn("attempt", F.col("attempt").cast("string"))
+        return rows.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
     def latest_per_key(self, name: str, keys: list[str]) -> DataFrame | None:
         """The row of the newest committed batch for each key (NULL keys group
@@ -83,3 +92,11 @@ class BatchLog:
         newest = rows.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
         return (rows.join(newest, [key, "batch_id"], "left_semi")
                 .select(*[c for c in rows.columns if c != "batch_id"]))
+
+    def latest_batch(self, name: str) -> DataFrame | None:
+        """The rows of ``name`` from the newest committed batch that wrote any."""
+        rows = self.read(name)
+        if rows is None:
+            return None
+        newest = rows.agg(F.max("batch_id")).scalar()
+        return rows.filter(F.col("batch_id") == newest).drop("batch_id")

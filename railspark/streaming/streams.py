@@ -127,59 +127,58 @@ def run_search_demand(spark: SparkSession, root: str, work: str,
 
 # ----------------------------------------------------------- monthly sales
 
-def _monthly_merge(log: BatchLog, table_path: str):
+def _monthly_merge(log: BatchLog):
     """Log a batch's monthly partial sums with its count of first-seen
-    (month, passenger) pairs, then rewrite the small monthly table from the
-    logged sums.  No month is ever closed."""
+    (month, passenger) pairs, and the monthly table as it stands after the
+    batch, in one commit.  No month is ever closed."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not log.committed(batch_id):
-            status = F.col("ticket_status")
-            keyed = batch.withColumn("sale_month", month_start("ticket_created_at"))
-            pairs = keyed.select("sale_month", "profile_id").distinct()
-            seen = log.read("pairs")
-            if seen is not None:
-                pairs = pairs.join(seen.drop("batch_id"), ["sale_month", "profile_id"],
-                                   "left_anti")
-            pairs = cut_lineage(pairs)
-            fresh = pairs.groupBy("sale_month").agg(F.count(F.lit(1)).alias("new_passengers"))
-            sums = (keyed.groupBy("sale_month").agg(
-                F.count(F.lit(1)).alias("total_tickets"),
-                F.count(F.when(status == "PAID", 1)).alias("paid_tickets"),
-                F.count(F.when(status == "REFUNDED", 1)).alias("refunded_tickets"),
-                F.sum(F.when(status == "PAID", F.col("ticket_price")))
-                .cast("decimal(20,2)").alias("revenue"),
-                F.sum(F.when(status == "REFUNDED", F.col("ticket_price")))
-                .cast("decimal(20,2)").alias("refunded_amount"))
-                .join(fresh, "sale_month", "left"))
-            log.write(batch_id, {"sums": sums, "pairs": pairs})
-        monthly_from_log(log).write.mode("overwrite").parquet(table_path)
+        if log.committed(batch_id):
+            return
+        status = F.col("ticket_status")
+        keyed = batch.withColumn("sale_month", month_start("ticket_created_at"))
+        pairs = keyed.select("sale_month", "profile_id").distinct()
+        seen = log.read("pairs")
+        if seen is not None:
+            pairs = pairs.join(seen.drop("batch_id"), ["sale_month", "profile_id"], "left_anti")
+        pairs = cut_lineage(pairs)
+        fresh = pairs.groupBy("sale_month").agg(F.count(F.lit(1)).alias("new_passengers"))
+        sums = cut_lineage(keyed.groupBy("sale_month").agg(
+            F.count(F.lit(1)).alias("total_tickets"),
+            F.count(F.when(status == "PAID", 1)).alias("paid_tickets"),
+            F.count(F.when(status == "REFUNDED", 1)).alias("refunded_tickets"),
+            F.sum(F.when(status == "PAID", F.col("ticket_price")))
+            .cast("decimal(20,2)").alias("revenue"),
+            F.sum(F.when(status == "REFUNDED", F.col("ticket_price")))
+            .cast("decimal(20,2)").alias("refunded_amount"))
+            .join(fresh, "sale_month", "left"))
+        earlier = log.read("sums")
+        every = sums if earlier is None else earlier.drop("batch_id").unionByName(sums)
+        log.write(batch_id, {"sums": sums, "pairs": pairs, "monthly": monthly_from_sums(every)})
     return write
 
 
-def monthly_from_log(log: BatchLog) -> DataFrame:
-    """Monthly statistics summed over the logged per-batch sums."""
-    sums = log.read("sums").groupBy("sale_month").agg(
+def monthly_from_sums(sums: DataFrame) -> DataFrame:
+    """Monthly statistics summed over per-batch sums."""
+    totals = sums.groupBy("sale_month").agg(
         *[F.sum(c).cast("long").alias(c) for c in ["total_tickets", "paid_tickets",
                                                   "refunded_tickets"]],
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
         F.sum("refunded_amount").cast("decimal(20,2)").alias("refunded_amount"),
         F.coalesce(F.sum("new_passengers"), F.lit(0)).cast("long").alias("unique_passengers"))
-    return (sums.select("sale_month", "total_tickets", "paid_tickets", "refunded_tickets",
-                        "revenue", "refunded_amount", "unique_passengers",
-                        F.when(F.col("paid_tickets") > 0,
-                               F.col("revenue").cast("double") / F.col("paid_tickets"))
-                        .alias("avg_ticket_price"))
-            .orderBy(F.col("sale_month").desc()))
+    return totals.select("sale_month", "total_tickets", "paid_tickets", "refunded_tickets",
+                         "revenue", "refunded_amount", "unique_passengers",
+                         F.when(F.col("paid_tickets") > 0,
+                                F.col("revenue").cast("double") / F.col("paid_tickets"))
+                         .alias("avg_ticket_price"))
 
 
 def run_monthly_sales(spark: SparkSession, root: str, work: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep ``<work>/monthly_sales.parquet`` up to date batch by batch; returns it."""
+    """Keep the monthly table up to date batch by batch; returns its newest version."""
     log = BatchLog(spark, f"{work}/log")
-    table = f"{work}/monthly_sales.parquet"
     tickets = read_stream(spark, root, "ticket", max_files_per_trigger)
-    _run(tickets.writeStream.foreachBatch(_monthly_merge(log, table)), f"{work}/checkpoint")
-    return spark.read.parquet(table).orderBy(F.col("sale_month").desc())
+    _run(tickets.writeStream.foreachBatch(_monthly_merge(log)), f"{work}/checkpoint")
+    return log.latest_batch("monthly").orderBy(F.col("sale_month").desc())
 
 
 # ------------------------------------------------------------ hold outcomes
