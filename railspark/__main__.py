@@ -4,8 +4,9 @@
     python -m railspark --list
 
 The job reads the tables below the given folder; its result is written to the
-output folder, which must not exist unless ``--overwrite`` is given.  Session settings come from the usual Spark
-configuration (``spark-submit --conf ...`` or ``spark-defaults.conf``).
+output folder, which must not exist unless ``--overwrite`` is given.  Session
+settings come from the usual Spark configuration (``spark-submit --conf ...``
+or ``spark-defaults.conf``).
 """
 
 from __future__ import annotations
@@ -28,6 +29,22 @@ def available_jobs() -> dict:
     return found
 
 
+def describe(name: str, fn) -> str:
+    """First docstring line of the job, or of the plan function it runs."""
+    from railspark.plans import (
+        approx, booking, generate, lookups, maintenance, quality, reports, search, validation,
+    )
+    from railspark.streaming import streams
+
+    candidates = [fn] + [getattr(m, name, None) for m in (
+        reports, lookups, search, validation, quality, booking, maintenance, generate, approx)]
+    candidates.append(getattr(streams, "run_" + name.removesuffix("_stream"), None))
+    for candidate in candidates:
+        if callable(candidate) and candidate.__doc__:
+            return candidate.__doc__.strip().splitlines()[0]
+    return ""
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m railspark", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -40,7 +57,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     runnable = available_jobs()
     if args.list:
-        print("\n".join(sorted(runnable)))
+        width = max(len(n) for n in runnable)
+        print("\n".join(f"{n:<{width}}  {describe(n, runnable[n])}" for n in sorted(runnable)))
         return 0
     if not (args.job and args.root and args.output):
         parser.error("job, root and output are required")

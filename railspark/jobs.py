@@ -262,6 +262,7 @@ def status_change_apply(spark: SparkSession, root: str) -> DataFrame:
 
 
 def booking_batch_run(spark: SparkSession, root: str) -> DataFrame:
+    """One booking batch end to end: log ingest, holds, purchases, status changes, one snapshot."""
     t = _tables(spark, root)
     return maintenance.run_booking_batch(t, new_work_dir(spark, "booking_batch_run"))
 
@@ -287,16 +288,19 @@ def ticket_batch_append(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reload_truncate_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Empty travel, route and seat with the tickets and reservations on them."""
     t = _tables(spark, root)
     return maintenance.write_truncate_cascade(t, new_work_dir(spark, "reload_truncate_cascade"))
 
 
 def report_snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Store the revenue, connection and monthly reports laid out for lookups."""
     t = _tables(spark, root)
     return maintenance.write_report_snapshots(t, new_work_dir(spark, "report_snapshot_refresh"))
 
 
 def route_change_apply(spark: SparkSession, root: str) -> DataFrame:
+    """Judge route inserts, renumberings and deletions and write the new route table."""
     t = _tables(spark, root)
     return maintenance.write_route_changes(t, new_work_dir(spark, "route_change_apply"))
 
@@ -352,16 +356,19 @@ def sample_data_generate(spark: SparkSession, root: str) -> DataFrame:
 
 # streams: each run processes what is available and returns the final result
 def booking_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the booking log and pass each request id on exactly once."""
     ensure_checkpoint_dir(spark)
     return streams.run_booking_dedup(spark, root, new_work_dir(spark, "booking_dedup_stream"))
 
 
 def request_volume_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per kind and channel in 10-minute windows of request time, late rows kept."""
     ensure_checkpoint_dir(spark)
     return streams.run_request_volume(spark, root, new_work_dir(spark, "request_volume_stream"))
 
 
 def hold_outcomes_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Decide seat holds from the request stream, each at its own request time."""
     ensure_checkpoint_dir(spark)
     return streams.run_hold_outcomes(spark, root, new_work_dir(spark, "hold_outcomes_stream"))
 
@@ -372,11 +379,13 @@ def monthly_sales_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_demand_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly searches per station pair from the search request stream."""
     ensure_checkpoint_dir(spark)
     return streams.run_search_demand(spark, root, new_work_dir(spark, "search_demand_stream"))
 
 
 def purchase_stream_apply(spark: SparkSession, root: str) -> DataFrame:
+    """Buy BUY requests from the stream, debiting and issuing tickets exactly once."""
     ensure_checkpoint_dir(spark)
     return streams.run_purchase_stream(spark, root, new_work_dir(spark, "purchase_stream_apply"))
 
