@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 OUTPUT_ROWS = 20_000
 
 
+def sent(spark: SparkSession, model: object) -> Callable[[], object]:
+    """Send a model to all executors once; the result gives it inside a task."""
+    packed = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    return lambda: cloudpickle.loads(packed.value)
+
+
 def map_rows(df: DataFrame, make: Callable[[], Callable[..., Iterable[tuple]]],
              schema: str) -> DataFrame:
     """Apply a generator function to each row of ``df``, in Arrow batches.
@@ -48,3 +55,34 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[..., Iterable[tuple]]],
             yield packed(rows)
 
     return df.mapInArrow(run, out_type)
+
+
+def add_columns(df: DataFrame, inputs: list[Column], make: Callable[[], Callable[..., tuple]],
+                schema: str, whole_batches: bool = False) -> DataFrame:
+    """``df`` with the columns of ``schema``, computed from each row's ``inputs``.
+
+    ``make`` is called once per task and returns the function, which gets a row's
+    inputs and gives one value per new column.  With ``whole_batches`` it gets a list
+    of values per input and gives a list per new column.  New columns replace those of the same name; all others pass
+    through as they are.
+    """
+    added = StructType.fromDDL(schema)
+    others = [c for c in df.columns if c not in added.names]
+    row = F.struct(F.lit(True).alias("_"), *[F.col(f"`{c}`") for c in others]).alias("_row")
+    packed = df.select(row, *[c.alias(f"_in{i}") for i, c in enumerate(inputs)])
+    out_type = StructType([packed.schema["_row"], *added])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target = to_arrow_schema(added)
+        function = make()
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows, *columns = batch.columns
+            values = [c.to_pylist() for c in columns]
+            made = function(*values) if whole_batches else zip(*map(function, *values))
+            arrays = [pa.array(v, type=f.type) for v, f in zip(made, target)]
+            yield pa.RecordBatch.from_arrays([rows, *arrays], names=["_row", *target.names])
+
+    return packed.mapInArrow(run, out_type).select(
+        *[F.col(f"_row.`{c}`").alias(c) for c in others], *[F.col(f"`{c}`") for c in added.names])

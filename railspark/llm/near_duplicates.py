@@ -11,11 +11,12 @@ documents that links connect form a group.
    coordinate is the smallest value of the set under it.
 3. Four coordinates make a band.  Classes that share a band are candidates: at a
    similarity of 0.75, 32 bands miss a pair once in about 200,000.
-4. In each bucket of a band every class is first compared with the bucket's
-   smallest class only.  Groups grow from the confirmed links; then only classes of
-   a bucket that are still in different groups are compared with each other.  So a
-   bucket that holds thousands of copies costs a comparison each, and no link
-   between groups is lost.
+4. In each bucket of a band every class is first compared with one class of the bucket
+   only.  Groups grow from the confirmed links, and a few further rounds compare the
+   classes that are still in another group with another class of the bucket.  Only
+   what is then still apart is compared pair by pair, after a check of sizes and of
+   short sketches.  So thousands of copies in a bucket cost a few comparisons each,
+   and no link between groups is lost.
 5. Comparisons count the common elements of the full sets.
 """
 
@@ -36,9 +37,12 @@ from railspark.session import cut_lineage
 BANDS = 32
 BAND_WIDTH = 4
 SHINGLE_WORDS = 5
-# Two classes are compared only if this many of 128 one-bit coordinates agree. At a
-# similarity of 0.75, 112 agree on average and 6 standard deviations less are 90.
-LEAST_AGREEING_BITS = 90
+# Rounds of comparisons with one class of each bucket.
+STAR_ROUNDS = 4
+# Two classes are compared pair by pair only if two bits of at least this many of the
+# 128 coordinates agree. At a similarity of 0.75 that holds for 104 on average, and 5
+# standard deviations less are 82.
+LEAST_AGREEING = 82
 # Elements handled at once, which bounds memory for very long texts.
 BLOCK = 4096
 
@@ -65,7 +69,7 @@ def signature(elements: np.ndarray, size: int = BANDS * BAND_WIDTH) -> np.ndarra
 
 
 def _described(doc_id, text):
-    """The document's set digest, set size, band keys and one-bit coordinates."""
+    """The document's set digest, set size, band keys and sketch (two bits of each coordinate)."""
     elements = shingles(text, SHINGLE_WORDS)
     if not len(elements):
         yield doc_id, None, 0, None, None
@@ -73,9 +77,10 @@ def _described(doc_id, text):
     coordinates = signature(elements)
     bands = coordinates.reshape(BANDS, BAND_WIDTH)
     keys = [xxh3_64_intdigest(row.tobytes(), seed=i) - 2**63 for i, row in enumerate(bands)]
-    bits = np.packbits((_scattered(coordinates.copy()) & np.uint32(1)).astype(bool))
+    short = _scattered(coordinates.copy())
+    sketch = np.packbits([(short & np.uint32(bit)).astype(bool) for bit in (1, 2)])
     yield (doc_id, xxh3_128_digest(elements.tobytes()), len(elements), keys,
-           bits.view(np.int64).tolist())
+           sketch.view(np.int64).tolist())
 
 
 def _compared(share: int, a, b, text_a, text_b):
@@ -86,6 +91,11 @@ def _compared(share: int, a, b, text_a, text_b):
         yield a, b
 
 
+def _elements(digest, text):
+    for element in shingles(text, SHINGLE_WORDS).view(np.int64).tolist():
+        yield digest, element
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, share: int) -> DataFrame:
     """The pairs of classes (a, b) that are similar enough on their full sets."""
     with_texts = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
@@ -95,11 +105,28 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, share: int) -> DataFrame:
 
 
 def _comparable(share: int) -> Column:
-    """Whether sizes and one-bit coordinates of l and r allow the similarity."""
-    differing = F.bit_count(F.expr("l.bits[0] ^ r.bits[0]")) \
-        + F.bit_count(F.expr("l.bits[1] ^ r.bits[1]"))
-    return ((F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * share)
-            & (differing <= 128 - LEAST_AGREEING_BITS))
+    """Whether l and r can be similar enough, by what is known without their texts.
+
+    They have no more elements in common than either shares with any class.
+    """
+    common = F.least("l.n_shared", "r.n_shared")
+    differing = sum(F.bit_count(F.expr(
+        f"(l.sketch[{i}] ^ r.sketch[{i}]) | (l.sketch[{i + 2}] ^ r.sketch[{i + 2}])"))
+        for i in (0, 1))
+    return ((common * 100 >= (F.col("l.n") + F.col("r.n") - common) * share)
+            & (differing <= BANDS * BAND_WIDTH - LEAST_AGREEING))
+
+
+def _apart(members: DataFrame, grouped: DataFrame | None) -> DataFrame:
+    """Members of the buckets that hold more than one group, with their groups."""
+    if grouped is None:
+        return members.withColumn("component", F.col("set"))
+    placed = (members.join(grouped, F.col("set") == F.col("node"), "left")
+              .select("band", "set", F.coalesce("component", "set").alias("component")))
+    several = (placed.groupBy("band")
+               .agg(F.min("component").alias("x"), F.max("component").alias("y"))
+               .filter("x < y").select("band"))
+    return placed.join(several, "band")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -120,42 +147,52 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     id_type = source.schema["doc_id"].dataType.simpleString()
     described = cut_lineage(map_rows(
         source.select("doc_id", F.col("text").cast("binary")), lambda: _described,
-        f"doc_id {id_type}, set binary, n long, bands array<long>, bits array<long>"))
-
-    classes = (described.filter("set is not null").groupBy("set")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"),
-                    F.first("bands").alias("bands"), F.first("bits").alias("bits")))
-    banded = classes.select("set", "doc_id", "n", "bits", F.explode("bands").alias("band"))
-    shared = (banded.groupBy("band").agg(F.min("set").alias("least"), F.max("set").alias("most"))
-              .filter("least < most").select("band", "least"))
+        f"doc_id {id_type}, set binary, n long, bands array<long>, sketch array<long>"))
+
+    classes = cut_lineage(
+        described.filter("set is not null").groupBy("set")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"),
+             F.first("bands").alias("bands"), F.first("sketch").alias("sketch")))
+    banded = classes.select("set", F.explode("bands").alias("band"))
+    shared = (banded.groupBy("band").agg(F.min("set").alias("x"), F.max("set").alias("y"))
+              .filter("x < y").select("band"))
     members = cut_lineage(banded.join(shared, "band"))
 
-    needed = members.groupBy("set").agg(F.first("doc_id").alias("doc_id"))
+    needed = classes.select("set", "doc_id").join(members, "set", "left_semi")
     texts = cut_lineage(
         source.join(needed, source.doc_id.eqNullSafe(needed.doc_id))
         .select("set", F.col("text").cast("binary").alias("text"))
         .transform(lambda rows: map_rows(rows, lambda: _own_text, "set binary, text binary"))
         .dropDuplicates(["set"]))
 
-    stars = members.filter("set <> least").select(F.col("least").alias("a"),
-                                                  F.col("set").alias("b")).distinct()
-    links = _confirmed(stars, texts, share)
-    grouped = connected_components(links)
-
-    placed = (members.join(grouped, members.set == grouped.node, "left")
-              .select("band", "set", "least", "n", "bits",
-                      F.coalesce("component", "set").alias("component")))
-    open_bands = (placed.groupBy("band")
-                  .agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                  .filter("x < y").select("band"))
-    rest = placed.filter("set <> least").join(open_bands, "band")
+    links = grouped = None
+    for turn in range(STAR_ROUNDS):
+        apart = _apart(members, grouped)
+        center = F.min_by(F.struct("set", "component"), F.xxhash64("set", F.lit(turn)))
+        stars = (apart.join(apart.groupBy("band").agg(center.alias("center")), "band")
+                 .filter("component <> center.component")
+                 .select(F.col("center.set").alias("a"), F.col("set").alias("b")).distinct())
+        found = _confirmed(stars, texts, share)
+        if grouped is not None and found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
+        grouped = cut_lineage(connected_components(links))
+
+    rest = _apart(members, grouped)
+    own = (map_rows(texts.join(rest, "set", "left_semi"), lambda: _elements,
+                    "set binary, element long")
+           .groupBy("element").agg(F.min("set").alias("set"), F.count("*").alias("classes"))
+           .filter("classes = 1").groupBy("set").agg(F.count("*").alias("n_own")))
+    facts = (classes.join(own, "set", "left")
+             .select("set", "n", "sketch", F.expr("n - coalesce(n_own, 0)").alias("n_shared")))
+    rest = cut_lineage(rest.join(facts, "set"))
     pairs = (rest.alias("l").join(rest.alias("r"), (F.col("l.band") == F.col("r.band"))
                                   & (F.col("l.component") < F.col("r.component"))
                                   & _comparable(share))
              .select(F.col("l.set").alias("a"), F.col("r.set").alias("b")).distinct())
-    late = _confirmed(pairs, texts, share)
-    if not late.isEmpty():
-        grouped = connected_components(links.union(late))
+    found = _confirmed(pairs, texts, share)
+    if not found.isEmpty():
+        grouped = connected_components(links.union(found))
 
     named = (classes.select("set", "doc_id").join(grouped, F.col("set") == F.col("node"))
              .select("set", "doc_id", "component"))
