@@ -15,8 +15,16 @@ from pyspark.sql.types import StructType
 # The functions of this package travel with each job, so executors need not have it.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
-# Output rows gathered before they are handed back to Spark.
+# Output rows gathered before they are handed back to Spark, and input rows that are
+# Python objects at a time.
 OUTPUT_ROWS = 20_000
+INPUT_ROWS = 1000
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, INPUT_ROWS):
+            yield batch.slice(start, INPUT_ROWS)
 
 
 def sent(spark: SparkSession, model: object) -> Callable[[], object]:
@@ -45,7 +53,7 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[..., Iterable[tuple]]],
                 [pa.array(c, type=f.type) for c, f in zip(columns, target)], schema=target)
 
         rows: list[tuple] = []
-        for batch in batches:
+        for batch in _parts(batches):
             for values in zip(*(column.to_pylist() for column in batch.columns)):
                 rows.extend(function(*values))
                 if len(rows) >= OUTPUT_ROWS:
@@ -63,7 +71,7 @@ def add_columns(df: DataFrame, inputs: list[Column], make: Callable[[], Callable
 
     ``make`` is called once per task and returns the function, which gets a row's
     inputs and gives one value per new column.  With ``whole_batches`` it gets a list
-    of values per input and gives a list per new column.  New columns replace those of the same name; all others pass
+    of values (of some rows) per input and gives a list per new column.  New columns replace those of the same name; all others pass
     through as they are.
     """
     added = StructType.fromDDL(schema)
@@ -75,9 +83,7 @@ def add_columns(df: DataFrame, inputs: list[Column], make: Callable[[], Callable
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = to_arrow_schema(added)
         function = make()
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _parts(batches):
             rows, *columns = batch.columns
             values = [c.to_pylist() for c in columns]
             made = function(*values) if whole_batches else zip(*map(function, *values))

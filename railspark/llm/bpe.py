@@ -11,6 +11,7 @@ stack, and only bytes after the common prefix are worked out.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 from itertools import chain
 from os.path import commonprefix
@@ -48,30 +49,44 @@ class Vocabulary:
         self.special = special
         self.bytes_of = {i: token for token, i in self.ids.items()} \
             | {i: text.encode() for text, i in special.items()}
-        self.longest = max(map(len, self.ids))
-        self.ranks = {}
+        self.ranks, self.halves = {}, {}
         for rank, merge in enumerate(parsed["model"]["merges"]):
             pair = merge.split(" ") if isinstance(merge, str) else merge
-            self.ranks[tuple(bytes(map(to_byte.__getitem__, x)) for x in pair)] = rank
+            pair = tuple(bytes(map(to_byte.__getitem__, x)) for x in pair)
+            self.ranks[pair] = rank
+            self.halves.setdefault(pair[0] + pair[1], pair)
         self.endings = {token[i:] for token in self.ids for i in range(len(token))}
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
 
-    def merged(self, text: bytes) -> list[bytes]:
-        """The tokens of a short text, by applying merges in order of rank."""
-        parts = [text[i:i + 1] for i in range(len(text))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i)
-                           for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+    def edge(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
+        """The parts that stand at the token's first (0) or last (1) byte while it is put
+        together, from that byte to the token, each with the rank of the merge that ends it."""
+        found = [(token, math.inf)]
+        while token in self.halves:
+            pair = self.halves[token]
+            token = pair[side]
+            found.append((token, self.ranks[pair]))
+        return found[::-1]
 
     def follows(self, first: bytes, second: bytes) -> bool:
-        """Whether the second token may come right after the first."""
+        """Whether the second token may come right after the first: while both are put
+        together, no merge across their border comes before the next one inside."""
         if len(self.pairs) > REMEMBERED_WORDS:
             self.pairs.clear()
-        possible = self.merged(first + second) == [first, second]
+        left, right = iter(self.edge(first, 1)), iter(self.edge(second, 0))
+        (before, ends), (after, begins) = next(left), next(right)
+        while True:
+            across = self.ranks.get((before, after), math.inf)
+            if across < ends and across <= begins:
+                possible = False
+                break
+            if ends == begins == math.inf:
+                possible = True
+                break
+            if ends <= begins:
+                before, ends = next(left)
+            else:
+                after, begins = next(right)
         self.pairs[first, second] = possible
         return possible
 
@@ -83,19 +98,20 @@ class Vocabulary:
             shared = len(commonprefix((path, word)))
             del last[shared + 1:], packed[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
+                possible = []
                 for start in range(end - 1, -1, -1):
                     token = word[start:end]
                     if token not in endings:
-                        raise ValueError(f"no encoding of {word[:end]!r}")
+                        break
                     if token in ids:
-                        before = last[start]
-                        fits = not start or pairs.get((before, token))
-                        if fits is None:
-                            fits = self.follows(before, token)
-                        if fits:
-                            last.append(token)
-                            packed.append(packed[start] + ids[token].to_bytes(4, "little"))
-                            break
+                        possible.append((start, token))
+                while True:
+                    start, token = possible.pop()  # the longest, which mostly fits
+                    fits = not start or pairs.get((last[start], token))
+                    if fits or fits is None and self.follows(last[start], token):
+                        break
+                last.append(token)
+                packed.append(packed[start] + ids[token].to_bytes(4, "little"))
             path = word
             yield word, packed[-1]
 
@@ -106,7 +122,11 @@ def _encoder(definition: str):
     split = regex.compile(WORD_PATTERN).findall
     specials = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") \
         if vocabulary.special else None
+    unsafe = regex.compile(r" (?!\S)").search
+    # Ids of words and of chunks; a chunk is what stands between two spaces, with the
+    # first of them. Words end there, unless white space follows a space.
     known: dict[str, bytes] = {}
+    chunks: dict[str, bytes] = {}
 
     def pieces(text: str) -> list[str]:
         if specials is None or not specials.search(text):
@@ -114,17 +134,32 @@ def _encoder(definition: str):
         parts = specials.split(text)
         return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else split(part))]
 
-    def encode(texts: list[str | None]) -> tuple[list[np.ndarray]]:
-        found = [pieces(text or "") for text in texts]
-        new = set(chain.from_iterable(found)).difference(known)
-        if len(known) + len(new) > REMEMBERED_WORDS:
+    def chunked(text: str) -> list[str]:
+        if unsafe(text):
+            return pieces(text)
+        first, *others = text.split(" ")
+        return [first, *map(" ".__add__, others)]
+
+    def learn(new: set[str]) -> None:
+        parts = {chunk: pieces(chunk) for chunk in new}
+        words = set(chain.from_iterable(parts.values())).difference(known)
+        if len(known) + len(words) > REMEMBERED_WORDS:
             known.clear()
-            new = set(chain.from_iterable(found))
-        special = new & vocabulary.special.keys()
+            words = set(chain.from_iterable(parts.values()))
+        special = words & vocabulary.special.keys()
         known.update((s, vocabulary.special[s].to_bytes(4, "little")) for s in special)
-        encoded = vocabulary.encoded([word.encode() for word in new - special])
+        encoded = vocabulary.encoded([word.encode() for word in words - special])
         known.update((word.decode(), ids) for word, ids in encoded)
-        return [np.frombuffer(b"".join(map(known.__getitem__, p)), "<i4") for p in found],
+        chunks.update((chunk, b"".join(map(known.__getitem__, p))) for chunk, p in parts.items())
+
+    def encode(texts: list[str | None]) -> tuple[list[np.ndarray]]:
+        found = [chunked(text or "") for text in texts]
+        new = set(chain.from_iterable(found)).difference(chunks)
+        if len(chunks) + len(new) > REMEMBERED_WORDS:
+            chunks.clear()
+            new = set(chain.from_iterable(found))
+        learn(new)
+        return [np.frombuffer(b"".join(map(chunks.__getitem__, p)), "<i4") for p in found],
     return encode
 
 
