@@ -13,6 +13,7 @@ from railspark.llm.hamming import nearest_codes, sign_code
 from railspark.llm.language import fit_languages, identify_language
 from railspark.llm.line_dedup import drop_repeated_lines
 from railspark.llm.near_duplicates import near_duplicates
+from railspark.llm.repeats import cut_repeated_passages
 from railspark.llm.toxicity import fit_toxicity, score_toxicity
 from railspark.llm.url_rules import ALLOW, BLOCK, HostRule, judge_urls
 from railspark.sources.tables import table_path
@@ -107,3 +108,12 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     codes = read(spark, root, "embeddings").select(F.col("vec_id").alias("id"),
                                                    sign_code(F.col("embedding")).alias("code"))
     return nearest_codes(codes, codes.filter("id % 50 = 0"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a digest of the rest."""
+    kept = cut_repeated_passages(read(spark, root, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x.end - x.start)
+    return kept.select("doc_id", "n_bytes", removed.alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
