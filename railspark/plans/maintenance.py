@@ -222,104 +222,82 @@ def write_report_snapshots(t: RailTables, target_root: str) -> DataFrame:
     return written
 
 
-def _without_order(sql: str) -> str:
-    return sql.split("ORDER BY")[0]
 
 
-REPORT_SNAPSHOT_REFRESH_SQL = f"""
-SELECT 'travel_revenue' AS snapshot, 'travel_departure' AS layout, count(*) AS rows
-FROM ({_without_order(reports.TRAVEL_REVENUE_SQL)}) x
-UNION ALL
-SELECT 'popular_connections', 'from_station, from_city', count(*)
-FROM ({_without_order(reports.POPULAR_CONNECTIONS_SQL)}) y
-UNION ALL
-SELECT 'monthly_sales', 'sale_month', count(*)
-FROM ({_without_order(reports.MONTHLY_SALES_SQL)}) z
-"""
+# --------------------------------------------------------------- route edits
 
+def _judged(changes: DataFrame, kind: str) -> DataFrame:
+    return changes.select("change_id", "travel_id", F.lit(kind).alias("change_kind"),
+                          *[F.col(c) if c in changes.columns else F.lit(None).cast("int").alias(c)
+                            for c in ("old_stop_number", "new_stop_number")], "error_code")
 
-# --------------------------------------------------------------- route edits
 
-def route_change_outcomes(t: RailTables) -> DataFrame:
-    """Every route change with its error code (each kind judged on the stored
-    route); accepted edits of a travel that would end up with two stops of one
-    number are refused as CONFLICT."""
-    inserts = validate_route_inserts(t).withColumn("change_kind", F.lit("INSERT"))
-    updates = validate_route_updates(t).withColumn("change_kind", F.lit("UPDATE"))
-    deletes = validate_route_deletes(t).withColumn("change_kind", F.lit("DELETE"))
-    judged = (inserts.unionByName(updates, allowMissingColumns=True)
-              .unionByName(deletes, allowMissingColumns=True))
-    proposed = _apply_route_changes(t, judged.filter(F.col("error_code").isNull()))
-    clashes = (proposed.groupBy("travel_id", "travel_stop_number").count()
-               .filter(F.col("count") > 1).select("travel_id").distinct()
-               .withColumn("_clash", F.lit(True)))
-    return (judged.join(clashes, "travel_id", "left")
-            .withColumn("error_code", F.when(F.col("error_code").isNull() & F.col("_clash"),
-                                             F.lit("CONFLICT")).otherwise(F.col("error_code")))
-            .select("change_id", "travel_id", "change_kind", "old_stop_number",
-                    "new_stop_number", "error_code"))
-
-
-ROUTE_CHANGE_APPLY_SQL = f"""
-WITH ins AS ({VALIDATE_ROUTE_INSERTS_SQL}),
-upd AS ({VALIDATE_ROUTE_UPDATES_SQL}),
-del AS ({VALIDATE_ROUTE_DELETES_SQL}),
-judged AS (
-  SELECT change_id, travel_id, 'INSERT' AS change_kind, CAST(NULL AS INTEGER) AS old_stop_number,
-         new_stop_number, error_code FROM ins
-  UNION ALL
-  SELECT change_id, travel_id, 'UPDATE', old_stop_number, new_stop_number, error_code FROM upd
-  UNION ALL
-  SELECT change_id, travel_id, 'DELETE', old_stop_number, CAST(NULL AS INTEGER), error_code
-  FROM del),
-acc AS (SELECT * FROM judged WHERE error_code IS NULL),
-proposed AS (
-  SELECT r.travel_id, r.travel_stop_number FROM travel_route r
-  WHERE NOT EXISTS (SELECT 1 FROM acc a WHERE a.change_kind IN ('UPDATE', 'DELETE')
-                      AND a.travel_id = r.travel_id
-                      AND a.old_stop_number = r.travel_stop_number)
-  UNION ALL
-  SELECT r.travel_id, a.new_stop_number FROM acc a
-  JOIN travel_route r ON r.travel_id = a.travel_id AND r.travel_stop_number = a.old_stop_number
-  WHERE a.change_kind = 'UPDATE'
-  UNION ALL
-  SELECT travel_id, new_stop_number FROM acc WHERE change_kind = 'INSERT'),
-clash AS (
-  SELECT DISTINCT travel_id FROM proposed
-  GROUP BY travel_id, travel_stop_number HAVING count(*) > 1)
-SELECT j.change_id, j.travel_id, j.change_kind, j.old_stop_number, j.new_stop_number,
-       CASE WHEN j.error_code IS NULL AND c.travel_id IS NOT NULL THEN 'CONFLICT'
-            ELSE j.error_code END AS error_code
-FROM judged j LEFT JOIN clash c ON c.travel_id = j.travel_id
-"""
+def _refuse(judged: DataFrame, keys: DataFrame, on: list[str], code: str) -> DataFrame:
+    """Accepted changes that have a row in ``keys`` get the error ``code``."""
+    marked = keys.select(*on).distinct().withColumn("_refused", F.lit(True))
+    error = F.when(F.col("error_code").isNull() & F.col("_refused"), F.lit(code)) \
+        .otherwise(F.col("error_code"))
+    return (judged.join(marked, on, "left").withColumn("error_code", error)
+            .select("change_id", "travel_id", "change_kind", "old_stop_number", "new_stop_number",
+                    "error_code"))
 
 
-def _apply_route_changes(t: RailTables, accepted: DataFrame) -> DataFrame:
-    details = t.route_change.select("change_id", "travel_station_stop_id")
-    acc = accepted.join(details, "change_id", "left")
-    removed = (acc.filter(F.col("change_kind").isin("UPDATE", "DELETE"))
+def _without_clashes(judged: DataFrame, apply) -> DataFrame:
+    """Refuse the changes of travels that they would leave with two stops of one number."""
+    judged = cut_lineage(judged)
+    clashes = (apply(judged.filter("error_code is null"))
+               .groupBy("travel_id", "travel_stop_number").count().filter("count > 1"))
+    return cut_lineage(_refuse(judged, clashes, ["travel_id"], "CONFLICT"))
+
+
+def apply_route_changes(t: RailTables) -> tuple[DataFrame, DataFrame]:
+    """The outcome of every route change, and the route that the accepted ones give.
+
+    Deletes come first, then updates, then inserts, each kind judged on the route that
+    the one before left.  Updates of a stop that is not there are refused as
+    UNKNOWN_STOP, and changes that would give a travel two stops of one number as
+    CONFLICT.
+    """
+    details = t.route_change.select("change_id", "travel_station_stop_id").dropDuplicates(["change_id"])
+    place = ["travel_id", "travel_stop_number"]
+    columns = t.travel_route.columns
+
+    deletes = cut_lineage(_judged(validate_route_deletes(t), "DELETE"))
+    removed = (deletes.filter("error_code is null")
                .select("travel_id", F.col("old_stop_number").alias("travel_stop_number")))
-    kept = t.travel_route.join(removed, ["travel_id", "travel_stop_number"], "left_anti")
-    moved = (acc.filter(F.col("change_kind") == "UPDATE").alias("c")
-             .join(t.travel_route.alias("r"),
-                   (F.col("c.travel_id") == F.col("r.travel_id"))
-                   & (F.col("c.old_stop_number") == F.col("r.travel_stop_number")))
-             .select(F.col("r.travel_id"), F.col("c.new_stop_number").alias("travel_stop_number"),
-                     F.coalesce("c.travel_station_stop_id", "r.travel_station_stop_id")
-                     .alias("travel_station_stop_id"),
-                     "r.travel_distance", "r.travel_price", "r.arrival_offset_minutes",
-                     "r.departure_offset_minutes"))
-    added = (acc.filter(F.col("change_kind") == "INSERT")
-             .select("travel_id", F.col("new_stop_number").alias("travel_stop_number"),
-                     "travel_station_stop_id"))
-    return (kept.unionByName(moved).unionByName(added, allowMissingColumns=True)
-            .select(*t.travel_route.columns))
+    route = cut_lineage(t.travel_route.join(removed, place, "left_anti").select(*columns))
+
+    def updated(accepted: DataFrame, route: DataFrame = route) -> DataFrame:
+        new = (accepted.join(details.withColumnRenamed("travel_station_stop_id", "_station"),
+                             "change_id", "left")
+               .select("travel_id", F.col("old_stop_number").alias("travel_stop_number"),
+                       F.col("new_stop_number").alias("_number"), "_station"))
+        return (route.join(new, place, "left")
+                .withColumn("travel_stop_number", F.coalesce("_number", "travel_stop_number"))
+                .withColumn("travel_station_stop_id", F.coalesce("_station", "travel_station_stop_id"))
+                .select(*columns))
+
+    updates = _judged(validate_route_updates(t.replace(travel_route=route)), "UPDATE")
+    known = route.select("travel_id", F.col("travel_stop_number").alias("old_stop_number"))
+    unknown = updates.join(known, ["travel_id", "old_stop_number"], "left_anti")
+    updates = _without_clashes(_refuse(updates, unknown, ["change_id"], "UNKNOWN_STOP"), updated)
+    route = cut_lineage(updated(updates.filter("error_code is null")))
+
+    def extended(accepted: DataFrame, route: DataFrame = route) -> DataFrame:
+        new = (accepted.join(details, "change_id", "left")
+               .select("travel_id", F.col("new_stop_number").alias("travel_stop_number"),
+                       "travel_station_stop_id"))
+        return route.unionByName(new, allowMissingColumns=True).select(*columns)
+
+    inserts = _without_clashes(
+        _judged(validate_route_inserts(t.replace(travel_route=route)), "INSERT"), extended)
+    return (inserts.union(updates).union(deletes),
+            extended(inserts.filter("error_code is null")))
 
 
 def write_route_changes(t: RailTables, target_root: str) -> DataFrame:
-    """Apply accepted changes and write the new ``travel_route`` table."""
-    outcomes = cut_lineage(route_change_outcomes(t))
-    route = _apply_route_changes(t, outcomes.filter(F.col("error_code").isNull()))
+    """Apply accepted changes, write the new ``travel_route`` table and return all outcomes."""
+    outcomes, route = apply_route_changes(t)
     write_table(route, target_root, "travel_route")
     return outcomes
 

@@ -24,16 +24,12 @@ from pyspark.sql import types as T
 from railspark.functions import hour_start, is_blank, month_start, name_key
 from railspark.functions.time import utc_instant, utc_wall_clock
 from railspark.plans import booking
-from railspark.operators.ids import ids_after
 from railspark.session import cut_lineage
 from railspark.sources.schemas import TABLES
 from railspark.sources.tables import RailTables, read_table
 from railspark.sources.warehouse import publish_tables
 from railspark.streaming.state import BatchLog
 
-# Rows arrive at most this long after they were requested; windows stay open
-# for it, so late rows are still counted.
-REQUEST_LATENESS = "4 hours"
 HOLD_MINUTES = 10
 
 
@@ -72,13 +68,12 @@ def run_booking_dedup(spark: SparkSession, root: str, work: str,
 def request_volume(requests: DataFrame) -> DataFrame:
     """Distinct requests per 10-minute window of request time, kind and channel.
 
-    The watermark runs on the UTC reading of the wall-clock request time, so
-    windows are whole ten minutes of the stored times whatever the session
-    zone; rows up to ``REQUEST_LATENESS`` late still land in their window.
+    Windows are whole ten minutes of the stored wall-clock times, whatever the
+    session zone.  No window is ever closed, so a request counts however late
+    it arrives; the state holds the seen ids and one row per window and key.
     """
     events = requests.withColumn("_event", utc_instant("requested_at"))
-    return (events.withWatermark("_event", REQUEST_LATENESS)
-            .dropDuplicates(["request_id", "_event"])
+    return (events.dropDuplicates(["request_id"])
             .groupBy(F.window("_event", "10 minutes"), "request_kind", "channel")
             .agg(F.count(F.lit(1)).alias("requests"))
             .select(utc_wall_clock("window.start").alias("window_start"),
@@ -276,21 +271,35 @@ def run_hold_outcomes(spark: SparkSession, root: str, work: str,
     _run(holds.writeStream.foreachBatch(_hold_merge(log, reservations)), f"{work}/checkpoint")
     outcomes = log.latest_group("outcomes", "seat_id")
     publish_tables(spark, {"seat_reservation": reservations.unionByName(
-        accepted_holds(outcomes, log.read("requests"), reservations))}, f"{work}/tables")
+        accepted_holds(outcomes, log.read("requests"), reservations))}, _hold_tables(log, work))
     return outcomes
 
 
+def _hold_tables(log: BatchLog, work: str) -> str:
+    last = log.read("outcomes").agg(F.max("batch_id")).first()[0]
+    return f"{work}/tables/after_batch={last}"
+
+
+def read_held_reservations(spark: SparkSession, work: str) -> DataFrame:
+    """The reservations, accepted holds included, as the last run in ``work`` left them."""
+    return read_table(spark, _hold_tables(BatchLog(spark, f"{work}/log"), work), "seat_reservation")
+
+
 def accepted_holds(outcomes: DataFrame, requests: DataFrame, reservations: DataFrame) -> DataFrame:
-    """Reservation rows for accepted holds, with ids above the stored ones.
+    """Reservation rows for accepted holds.
 
-    A late request can still change a seat's decisions, so the rows are
-    derived from the final outcomes when the run ends, not appended per batch.
+    A late request can still change a seat's decisions, so the rows are derived from
+    the final outcomes when a run ends, not appended per batch.  A hold's id lies above
+    the stored ones and depends on its request's id alone, so it is the same after
+    every run.
     """
     details = requests.select("request_id", "profile_id", "start_stop_number",
                               "end_stop_number", "requested_at")
     accepted = outcomes.filter(F.col("accepted")).join(details, "request_id")
+    stored = F.coalesce(reservations.agg(F.max("reservation_id")).scalar(), F.lit(0))
+    own = F.abs("request_id") * 2 + (F.col("request_id") < 0).cast("long")
     return accepted.select(
-        ids_after(reservations, "reservation_id", details, "request_id").alias("reservation_id"),
+        (stored + 1 + own).alias("reservation_id"),
         "seat_id", "profile_id", F.lit(None).cast("long").alias("ticket_id"),
         F.lit("HELD").alias("status"), "start_stop_number", "end_stop_number",
         F.col("requested_at").alias("created_at"), "expires_at")

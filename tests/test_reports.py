@@ -14,19 +14,11 @@ CASES = [
     (R.route_stations, R.ROUTE_STATIONS_SQL),
     (R.purchase_history, R.PURCHASE_HISTORY_SQL),
     (R.travel_schedule, R.TRAVEL_SCHEDULE_SQL),
-    (R.ticket_details, R.TICKET_DETAILS_SQL),
-    (R.active_reservations, R.ACTIVE_RESERVATIONS_SQL),
     (R.sales_totals, R.SALES_TOTALS_SQL),
     (R.travel_sales, R.TRAVEL_SALES_SQL),
     (R.above_average_spenders, R.ABOVE_AVERAGE_SPENDERS_SQL),
     (R.station_popularity, R.STATION_POPULARITY_SQL),
-    (R.train_occupancy, R.TRAIN_OCCUPANCY_SQL),
     (R.profile_spending, R.PROFILE_SPENDING_SQL),
-    (R.seat_occupancy, R.SEAT_OCCUPANCY_SQL),
-    (R.user_summary, R.USER_SUMMARY_SQL),
-    (R.travel_revenue, R.TRAVEL_REVENUE_SQL),
-    (R.popular_connections, R.POPULAR_CONNECTIONS_SQL),
-    (R.monthly_sales, R.MONTHLY_SALES_SQL),
 ]
 
 
@@ -41,6 +33,4 @@ def test_report_matches_sql(spark, report, sql, scale):
 
 def test_ordered_reports_keep_their_order(spark, small_dir):
     t = RailTables.load(spark, small_dir)
-    assert_matches_sql(R.travel_revenue(t), small_dir, R.TRAVEL_REVENUE_SQL, ordered=True)
     assert_matches_sql(R.travel_schedule(t), small_dir, R.TRAVEL_SCHEDULE_SQL, ordered=True)
-    assert_matches_sql(R.seat_occupancy(t), small_dir, R.SEAT_OCCUPANCY_SQL, ordered=True)

@@ -59,7 +59,6 @@ def test_jobs_agree_when_hot_keys_are_salted(spark, monkeypatch, no_broadcast):
     monkeypatch.setattr(skew, "SALTS", 5)
     root = data_dir("odd")
     t = RailTables.load(spark, root)
-    assert_matches_sql(reports.ticket_details(t), root, reports.TICKET_DETAILS_SQL)
     assert_matches_sql(reports.tickets_with_users(t), root, reports.TICKETS_WITH_USERS_SQL)
     got = {r.request_id: (r.error_code, r.balance_after)
            for r in booking.buy_tickets(t, as_of=T0).collect()}

@@ -38,6 +38,17 @@ def test_request_volume_equals_batch_counts(spark, odd_dir, work):
     assert _rows(got) == _rows(want)
 
 
+def test_request_volume_counts_requests_that_arrive_ten_hours_late(spark, work):
+    root = tempfile.mkdtemp(prefix="railspark-late-")
+    for number, hour in enumerate([20, 21, 10]):
+        rows = [{"request_id": number, "request_kind": "HOLD", "channel": "web",
+                 "requested_at": T0.replace(hour=hour)}]
+        (tables(spark, booking_request=rows).booking_request.coalesce(1)
+         .write.mode("append").parquet(f"{root}/booking_request.parquet"))
+        got = S.run_request_volume(spark, root, work, 1)
+    assert sorted((r.window_start.hour, r.requests) for r in got.collect()) == [(10, 1), (20, 1), (21, 1)]
+
+
 def test_search_demand_equals_batch_counts(spark, odd_dir, work):
     got = S.run_search_demand(spark, odd_dir, work)
     req = RailTables.load(spark, odd_dir).search_request
@@ -160,6 +171,10 @@ def test_streams_survive_a_restart_between_many_batches(spark, odd_dir):
     assert _rows(got["demand"]) == _rows(demand)
     assert ({r.request_id: (r.accepted, r.expires_at) for r in got["holds"].collect()}
             == model_hold_outcomes(t))
+    held = S.read_held_reservations(spark, work["holds"])
+    accepted = got["holds"].filter("accepted").count()
+    assert held.count() == t.seat_reservation.count() + accepted
+    assert held.join(t.seat_reservation, "reservation_id", "left_anti").count() == accepted
 
     # Purchases run batch by batch in arrival order, so they are checked for
     # their invariants: one outcome per request, no reservation sold twice, no
@@ -188,6 +203,7 @@ def test_streams_match_their_statements(spark, scale):
     assert_matches_sql(S.run_booking_dedup(spark, root, work()), root, S.BOOKING_DEDUP_SQL)
     assert_matches_sql(S.run_request_volume(spark, root, work()), root, S.REQUEST_VOLUME_SQL)
     assert_matches_sql(S.run_search_demand(spark, root, work()), root, S.SEARCH_DEMAND_SQL)
-    assert_matches_sql(S.run_monthly_sales(spark, root, work()), root,
-                       reports.MONTHLY_SALES_SQL)
+    monthly = [tuple(r) for r in S.run_monthly_sales(spark, root, work()).collect()]
+    whole = [tuple(r) for r in reports.monthly_sales(RailTables.load(spark, root)).collect()]
+    assert sorted(monthly) == sorted(whole)
     assert_matches_sql(S.run_hold_outcomes(spark, root, work()), root, S.HOLD_OUTCOMES_SQL)

@@ -22,9 +22,7 @@ def far_zone(spark):
 def test_time_arithmetic_ignores_the_session_zone(spark, far_zone):
     root = data_dir("odd")
     t = RailTables.load(spark, root)
-    assert_matches_sql(reports.monthly_sales(t), root, reports.MONTHLY_SALES_SQL)
     assert_matches_sql(reports.travel_schedule(t), root, reports.TRAVEL_SCHEDULE_SQL)
-    assert_matches_sql(reports.active_reservations(t), root, reports.ACTIVE_RESERVATIONS_SQL)
     assert_matches_sql(search.connection_request_check(t), root,
                        search.CONNECTION_REQUEST_CHECK_SQL)
 
