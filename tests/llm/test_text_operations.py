@@ -202,7 +202,7 @@ def test_held_out_toxicity_and_language(spark):
         (["sch", "ein", "ge", "ver", "be", "zu", "pf", "au"], ["en", "ung", "keit", "lich", "er", "heit", "te", "um"])))
 
     def text(i):
-        rude = " zorgfuk" if i % 4 == 0 else ""
+        rude = " zorgfuk you blirtna" if i % 4 == 0 else ""
         return (" ".join(draw.choices(first, k=40)) + rude, "xx") if i % 2 == 0 \
             else (" ".join(draw.choices(second, k=40)), "yy")
 
