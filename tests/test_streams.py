@@ -73,7 +73,7 @@ def test_hold_outcomes_follow_request_time(spark, small_dir, work):
     assert got.count() == holds.count()
     want = S.hold_outcomes(holds, t.seat_reservation)
     assert _rows(got) == _rows(want)
-    published = spark.read.parquet(f"{work}/tables/seat_reservation.parquet")
+    published = S.read_held_reservations(spark, work)
     accepted = got.filter("accepted").count()
     assert published.count() == t.seat_reservation.count() + accepted
     new = published.join(t.seat_reservation, "reservation_id", "left_anti")
