@@ -2,15 +2,18 @@
 
 A code has four segments of 16 bits, and the index lists the codes by each segment's
 value.  A query first looks up its own segments, then those with one bit changed, with
-two, and so on.  When all segments with up to r changed bits are done, every code at a
-distance below 4 * (r + 1) has been met: it cannot differ in more than r bits in all four.
-A query ends when its k-th verified distance is below that.
+two, and so on, one segment after the other.  Once segments 0 to i are done with r changed
+bits and the others with r - 1, every code at a distance up to 4 * r + i has been met.  So
+a query with its k-th verified distance at d has no use for segments beyond d - 4 * r, and
+ends when that leaves none.
 
 Equal codes are one entry with its smallest ids, so frequent codes cost no more.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,12 +33,25 @@ def sign_code(vector: Column) -> Column:
     return F.when(F.size(vector) > 0, code)
 
 
+def _segment(code: str, i: int) -> Column:
+    return F.expr(f"cast(shiftrightunsigned({code}, {i * SEGMENT_BITS}) & {(1 << SEGMENT_BITS) - 1} as int)")
+
+
 def _segments(code: str) -> Column:
     """The code's segments as (segment, value) rows."""
-    return F.explode(F.array(*[F.struct(
-        F.lit(i).alias("segment"),
-        F.expr(f"cast(shiftrightunsigned({code}, {i * SEGMENT_BITS}) & {(1 << SEGMENT_BITS) - 1} as int)")
-        .alias("value")) for i in range(SEGMENTS)]))
+    return F.explode(F.array(*[F.struct(F.lit(i).alias("segment"), _segment(code, i).alias("value"))
+                               for i in range(SEGMENTS)]))
+
+
+def _first_meeting() -> Column:
+    """When the codes ``asked`` and ``code`` meet first: 4 * changed bits + segment."""
+    return F.least(*[F.bit_count(_segment("(asked ^ code)", i)) * SEGMENTS + i for i in range(SEGMENTS)])
+
+
+def _masks(radius: int) -> Column:
+    """One row for each way to change ``radius`` bits of a segment."""
+    masks = (sum(1 << bit for bit in bits) for bits in combinations(range(SEGMENT_BITS), radius))
+    return F.explode(F.expr(f"array({', '.join(map(str, masks))})"))
 
 
 def _smallest(rows: DataFrame, by: str, order: list[str], most: int) -> DataFrame:
@@ -55,39 +71,32 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     most = k + 1  # a query may meet itself
     entries = cut_lineage(_smallest(codes, "code", ["id"], most)
                           .groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")))
-    index = cut_lineage(entries.select("code", "ids", _segments("code").alias("s"))
-                        .select("s.segment", "s.value", "code", "ids"))
-    spark = codes.sparkSession
-    masks = spark.range(1 << SEGMENT_BITS).select(F.col("id").cast("int").alias("mask")) \
-        .withColumn("changed", F.bit_count("mask"))
-    total = codes.agg(F.count("*")).first()[0]
+    index = (entries.select("code", "ids", _segments("code").alias("s"))
+             .select("s.segment", "s.value", "code", "ids"))
+    enough = min(most, entries.agg(F.coalesce(F.sum(F.size("ids")), F.lit(0))).first()[0])
     asked = cut_lineage(queries.select(F.col("code").alias("asked")).distinct())
-    waiting, best, done = asked, None, []
+    best, waiting = None, asked.withColumn("far", F.lit(64))
     for radius in range(SEGMENT_BITS + 1):
-        ring = F.broadcast(masks.filter(F.col("changed") == radius)
-                           .select(F.lit(radius).alias("radius"), "mask"))
-        probes = (waiting.select("asked", _segments("asked").alias("s"), F.lit(radius).alias("radius"))
-                  .join(ring, "radius")
-                  .select("asked", "s.segment", F.expr("s.value ^ mask").alias("value")))
-        met = (probes.join(index, ["segment", "value"]).select("asked", "code", "ids").distinct()
-               .select("asked", F.bit_count(F.expr("asked ^ code")).alias("distance"),
-                       F.explode("ids").alias("id")))
-        if best is not None:
-            met = met.union(best.join(waiting, "asked", "left_semi")).distinct()
-        best = cut_lineage(_smallest(met, "asked", ["distance", "id"], most))
-        covered = (best.groupBy("asked").agg(F.count("*").alias("n"), F.max("distance").alias("far"))
-                   .filter((F.col("n") >= min(most, total))
-                           & (F.col("far") < SEGMENTS * (radius + 1))).select("asked"))
-        covered = cut_lineage(covered)
-        done.append(best.join(covered, "asked", "left_semi"))
-        waiting = cut_lineage(waiting.join(covered, "asked", "left_anti"))
+        probes = (waiting.select("asked", "far", _segments("asked").alias("s"))
+                  .filter(F.col("s.segment") <= F.col("far") - SEGMENTS * radius)
+                  .select("asked", "far", "s", _masks(radius).alias("mask"))
+                  .select("asked", "far", "s.segment", F.expr("s.value ^ mask").alias("value")))
+        distance = F.bit_count(F.expr("asked ^ code"))
+        new = ((probes.segment == index.segment) & (probes.value == index.value)
+               & (distance <= F.col("far"))
+               & (_first_meeting() == SEGMENTS * radius + probes.segment))
+        met = probes.join(index, new).select("asked", distance.alias("distance"),
+                                             F.explode("ids").alias("id"))
+        best = cut_lineage(_smallest(met if best is None else met.union(best),
+                                     "asked", ["distance", "id"], most))
+        reached = best.groupBy("asked").agg(F.count("*").alias("n"), F.max("distance").alias("far"))
+        far = F.when(F.col("n") >= enough, F.col("far")).otherwise(64)
+        waiting = (asked.join(reached, "asked", "left").select("asked", far.alias("far"))
+                   .filter(F.col("far") >= SEGMENTS * (radius + 1)))
         if waiting.isEmpty():
             break
-    found = done[0]
-    for rows in done[1:]:
-        found = found.union(rows)
     pairs = (queries.select(F.col("id").alias("query_id"), F.col("code").alias("asked"))
-             .join(found, "asked").filter("id <> query_id"))
+             .join(best, "asked").filter("id <> query_id"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
     return (pairs.withColumn("rank", place).filter(F.col("rank") <= k)
             .select("query_id", "rank", "id", "distance"))
