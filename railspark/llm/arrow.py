@@ -27,6 +27,15 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, INPUT_ROWS)
 
 
+def _values(column: pa.Array) -> list:
+    """The column as Python objects; lists of numbers are converted all at once."""
+    if not pa.types.is_list(column.type) or not pa.types.is_integer(column.type.value_type) \
+            or column.null_count or column.values.null_count:
+        return column.to_pylist()
+    ends, numbers = column.offsets.to_pylist(), column.values.to_numpy()
+    return [numbers[a:b].tolist() for a, b in zip(ends, ends[1:])]
+
+
 def sent(spark: SparkSession, model: object) -> Callable[[], object]:
     """Send a model to all executors once; the result gives it inside a task."""
     packed = spark.sparkContext.broadcast(cloudpickle.dumps(model))
@@ -54,7 +63,7 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[..., Iterable[tuple]]],
 
         rows: list[tuple] = []
         for batch in _parts(batches):
-            for values in zip(*(column.to_pylist() for column in batch.columns)):
+            for values in zip(*map(_values, batch.columns)):
                 rows.extend(function(*values))
                 if len(rows) >= OUTPUT_ROWS:
                     yield packed(rows)
@@ -85,7 +94,7 @@ def add_columns(df: DataFrame, inputs: list[Column], make: Callable[[], Callable
         function = make()
         for batch in _parts(batches):
             rows, *columns = batch.columns
-            values = [c.to_pylist() for c in columns]
+            values = list(map(_values, columns))
             made = function(*values) if whole_batches else zip(*map(function, *values))
             arrays = [pa.array(v, type=f.type) for v, f in zip(made, target)]
             yield pa.RecordBatch.from_arrays([rows, *arrays], names=["_row", *target.names])

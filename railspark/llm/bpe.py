@@ -13,10 +13,12 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,25 +39,31 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _tokens(parsed: dict) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The ids of the plain and of the special tokens of a ``tokenizers`` BPE file."""
+    to_byte = _byte_of_character()
+    special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+    return {bytes(map(to_byte.__getitem__, token)): i
+            for token, i in parsed["model"]["vocab"].items() if token not in special}, special
+
+
 class Vocabulary:
     """Tokens, merge ranks and special tokens of a ``tokenizers`` BPE file."""
 
     def __init__(self, definition: str):
         parsed = json.loads(definition)
         to_byte = _byte_of_character()
-        special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-        self.ids = {bytes(map(to_byte.__getitem__, token)): i
-                    for token, i in parsed["model"]["vocab"].items() if token not in special}
-        self.special = special
-        self.bytes_of = {i: token for token, i in self.ids.items()} \
-            | {i: text.encode() for text, i in special.items()}
+        self.ids, self.special = _tokens(parsed)
+        self.packed = {token: i.to_bytes(4, "little") for token, i in self.ids.items()}
         self.ranks, self.halves = {}, {}
         for rank, merge in enumerate(parsed["model"]["merges"]):
             pair = merge.split(" ") if isinstance(merge, str) else merge
             pair = tuple(bytes(map(to_byte.__getitem__, x)) for x in pair)
             self.ranks[pair] = rank
             self.halves.setdefault(pair[0] + pair[1], pair)
-        self.endings = {token[i:] for token in self.ids for i in range(len(token))}
+        # All ends of tokens, and whether they are tokens themselves.
+        self.endings = {token[i:]: False for token in self.ids for i in range(1, len(token))} \
+            | dict.fromkeys(self.ids, True)
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
 
     def edge(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
@@ -92,28 +100,32 @@ class Vocabulary:
 
     def encoded(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Each distinct word with its token ids, packed as 32-bit numbers."""
-        ids, endings, pairs = self.ids, self.endings, self.pairs
-        path, last, packed = b"", [b""], [b""]
+        ending, fitting, packed = self.endings.get, self.pairs.get, self.packed
+        path, last = b"", [b""]
         for word in sorted(words):
             shared = len(commonprefix((path, word)))
-            del last[shared + 1:], packed[shared + 1:]
+            del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                possible = []
-                for start in range(end - 1, -1, -1):
-                    token = word[start:end]
-                    if token not in endings:
-                        break
-                    if token in ids:
-                        possible.append((start, token))
-                while True:
-                    start, token = possible.pop()  # the longest, which mostly fits
-                    fits = not start or pairs.get((last[start], token))
+                longest = start = end - 1
+                while start and (whole := ending(word[start - 1:end])) is not None:
+                    start -= 1
+                    if whole:
+                        longest = start
+                start, token = longest, word[longest:end]  # the longest mostly fits
+                while start:
+                    fits = fitting((last[start], token))
                     if fits or fits is None and self.follows(last[start], token):
                         break
+                    start += 1
+                    while not ending(word[start:end]):
+                        start += 1
+                    token = word[start:end]
                 last.append(token)
-                packed.append(packed[start] + ids[token].to_bytes(4, "little"))
-            path = word
-            yield word, packed[-1]
+            path, end, ids = word, len(word), b""
+            while end:
+                ids = packed[last[end]] + ids
+                end -= len(last[end])
+            yield word, ids
 
 
 def _encoder(definition: str):
@@ -123,8 +135,8 @@ def _encoder(definition: str):
     specials = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") \
         if vocabulary.special else None
     unsafe = regex.compile(r" (?!\S)").search
-    # Ids of words and of chunks; a chunk is what stands between two spaces, with the
-    # first of them. Words end there, unless white space follows a space.
+    # Ids of words and of chunks; a chunk is what stands between two spaces, and is encoded
+    # with the first of them. Words end there, unless white space follows a space.
     known: dict[str, bytes] = {}
     chunks: dict[str, bytes] = {}
 
@@ -134,32 +146,43 @@ def _encoder(definition: str):
         parts = specials.split(text)
         return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else split(part))]
 
-    def chunked(text: str) -> list[str]:
-        if unsafe(text):
-            return pieces(text)
-        first, *others = text.split(" ")
-        return [first, *map(" ".__add__, others)]
-
-    def learn(new: set[str]) -> None:
-        parts = {chunk: pieces(chunk) for chunk in new}
-        words = set(chain.from_iterable(parts.values())).difference(known)
+    def joined(texts: list[list[str]]) -> list[bytes]:
+        """The ids of texts that are split into words."""
+        words = set(chain.from_iterable(texts)).difference(known)
         if len(known) + len(words) > REMEMBERED_WORDS:
             known.clear()
-            words = set(chain.from_iterable(parts.values()))
+            words = set(chain.from_iterable(texts))
         special = words & vocabulary.special.keys()
         known.update((s, vocabulary.special[s].to_bytes(4, "little")) for s in special)
         encoded = vocabulary.encoded([word.encode() for word in words - special])
         known.update((word.decode(), ids) for word, ids in encoded)
-        chunks.update((chunk, b"".join(map(known.__getitem__, p))) for chunk, p in parts.items())
+        return [b"".join(map(known.__getitem__, text)) for text in texts]
 
     def encode(texts: list[str | None]) -> tuple[list[np.ndarray]]:
-        found = [chunked(text or "") for text in texts]
-        new = set(chain.from_iterable(found)).difference(chunks)
+        # A text's head is what stands before its first space, or all of an unsafe text.
+        heads = [text or "" for text in texts]
+        safe = ["" if unsafe(text) else text for text in heads]
+        heads = [text.partition(" ")[0] if text else head for text, head in zip(safe, heads)]
+        parts = pc.split_pattern(pa.array(safe, pa.large_string()), " ")
+        coded, ends = parts.values.dictionary_encode(), parts.offsets.to_numpy()
+        distinct = coded.dictionary.to_pylist()
+        new = [chunk for chunk in distinct if chunk not in chunks]
         if len(chunks) + len(new) > REMEMBERED_WORDS:
             chunks.clear()
-            new = set(chain.from_iterable(found))
-        learn(new)
-        return [np.frombuffer(b"".join(map(chunks.__getitem__, p)), "<i4") for p in found],
+            new = distinct
+        found = joined([pieces(" " + chunk) for chunk in new] + list(map(pieces, heads)))
+        chunks.update(zip(new, found))
+        packed = [*map(chunks.__getitem__, distinct), *found[len(new):]]
+
+        # Lay the ids of all chunks out in text order.
+        places = coded.indices.to_numpy().copy()
+        places[ends[:-1]] = np.arange(len(distinct), len(packed))
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        starts, lengths = (sizes.cumsum() - sizes)[places], sizes[places]
+        after = np.concatenate([[0], lengths.cumsum()])
+        ids = np.frombuffer(b"".join(packed), "<i4")[
+            np.repeat(starts - after[:-1], lengths) + np.arange(after[-1])]
+        return [ids[a:b] for a, b in pairwise(after[ends].tolist())],
     return encode
 
 
@@ -193,7 +216,9 @@ def decode(tokens: DataFrame, definition: str, ids_column: str = "token_ids",
     shared = tokens.sparkSession.sparkContext.broadcast(definition)
 
     def make():
-        bytes_of = Vocabulary(shared.value).bytes_of
+        plain, special = _tokens(json.loads(shared.value))
+        bytes_of = {i: token for token, i in plain.items()} \
+            | {i: text.encode() for text, i in special.items()}
         return lambda ids: (b"".join(map(bytes_of.__getitem__, ids or ())).decode(errors="replace"),)
 
     return add_columns(tokens, [F.col(ids_column)], make, f"`{text_column}` string")
