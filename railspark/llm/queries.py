@@ -8,16 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark.llm import bpe
+from railspark.llm.collocations import collocations
 from railspark.llm.decontamination import benchmark_hits
 from railspark.llm.hamming import nearest_codes, sign_code
 from railspark.llm.language import fit_languages, identify_language
 from railspark.llm.line_dedup import drop_repeated_lines
 from railspark.llm.near_duplicates import near_duplicates
 from railspark.llm.repeats import cut_repeated_passages
+from railspark.llm.sharding import jump_hash, shard_rows
 from railspark.llm.toxicity import fit_toxicity, score_toxicity
 from railspark.llm.url_rules import ALLOW, BLOCK, HostRule, judge_urls
 from railspark.sources.tables import table_path
 
+SHARDS = 40
+
 # Documents whose toxicity score reaches this are taken as toxic.
 TOXIC_SCORE = 0.7
 
@@ -119,3 +123,19 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("doc_id", "n_bytes", removed.alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard and slot of every document, and its shard if one more is appended."""
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    docs = read(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return shard_rows(docs, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
+        jump_hash(F.col("doc_id"), SHARDS + 1).alias("grown_shard"))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of two and three words in each language."""
+    docs = read(spark, root, "documents").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    return collocations(docs)
