@@ -15,13 +15,8 @@ from railspark.llm.line_dedup import drop_repeated_lines
 from railspark.llm.near_duplicates import near_duplicates
 from railspark.llm.queries import TOXIC_SCORE, read, vocabulary_file
 from railspark.llm.toxicity import fit_toxicity, score_toxicity
-from railspark.operators.joins import checked_broadcast
 from railspark.session import new_work_dir
 
-# Ids of dropped near-duplicates are sent to all tasks if there are at most this many
-# (8 MB); more are joined by a shuffle.
-MOST_SENT_IDS = 1_000_000
-
 
 def _packed(docs: DataFrame) -> DataFrame:
     """Id and text, with all other columns put aside, so that no name can clash."""
@@ -50,19 +45,28 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return _unpacked(drop_repeated_lines(_packed(docs)), docs)
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to a folder of their own, so that Spark plans joins by their real size."""
+    path = f"{new_work_dir(rows.sparkSession, 'corpus_pipeline')}/rows.parquet"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id.
 
-    Repeated rows become one.
+    Rows are told apart by id and text, so texts that share an id are judged each on its own.
+    Rows without an id come after all others.  Repeated rows become one.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"))
-    dropped = checked_broadcast(groups.filter("not kept").select("doc_id").distinct(), MOST_SENT_IDS)
-    repeated = docs.groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    repeated = checked_broadcast(repeated, MOST_SENT_IDS)
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    same = kept.doc_id.eqNullSafe(repeated.doc_id)
-    return kept.join(repeated, same, "left_anti").union(
-        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                   F.xxhash64("text").alias("digest"), F.col("text").isNull().alias("empty"))
+    groups = near_duplicates(docs.select(row.alias("row"), "text"), "row")
+    decided = _stored(groups.groupBy("row").agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+                      .filter("not kept or n > 1"))
+    marked = docs.select(row.alias("row"), F.struct("*").alias("doc"))
+    once = marked.join(decided.select("row"), "row", "left_anti")
+    repeated = marked.join(decided.filter("kept").select("row"), "row", "left_semi").dropDuplicates(["row"])
+    return once.union(repeated).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +78,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their token ids, and whether these decode to the same text."""
     definition = bpe.read_definition(spark, vocabulary_file())
-    both = bpe.decode(bpe.encode(docs, definition), definition)
+    both = bpe.encode_and_decode(docs, definition)
     return both.withColumn("round_trip", F.col("decoded") == F.coalesce("text", F.lit(""))) \
         .drop("decoded")
 

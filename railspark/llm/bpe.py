@@ -27,8 +27,10 @@ from railspark.llm.arrow import add_columns
 
 # How byte-level BPE vocabularies split texts into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Encoded words that a task remembers at most; then it starts anew.
-REMEMBERED_WORDS = 400_000
+# Bytes that a task's memory for encoded words may take; then it starts anew.  An entry takes
+# about ENTRY_BYTES besides its text.
+REMEMBERED_BYTES = 1 << 26
+ENTRY_BYTES = 200
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -79,7 +81,7 @@ class Vocabulary:
     def follows(self, first: bytes, second: bytes) -> bool:
         """Whether the second token may come right after the first: while both are put
         together, no merge across their border comes before the next one inside."""
-        if len(self.pairs) > REMEMBERED_WORDS:
+        if len(self.pairs) * ENTRY_BYTES > REMEMBERED_BYTES:
             self.pairs.clear()
         left, right = iter(self.edge(first, 1)), iter(self.edge(second, 0))
         (before, ends), (after, begins) = next(left), next(right)
@@ -121,16 +123,15 @@ class Vocabulary:
                         start += 1
                     token = word[start:end]
                 last.append(token)
-            path, end, ids = word, len(word), b""
+            path, end, ids = word, len(word), []
             while end:
-                ids = packed[last[end]] + ids
+                ids.append(packed[last[end]])
                 end -= len(last[end])
-            yield word, ids
+            yield word, b"".join(reversed(ids))
 
 
-def _encoder(definition: str):
+def _encoder(vocabulary: Vocabulary):
     """A function from texts to their token ids, with a memory for words."""
-    vocabulary = Vocabulary(definition)
     split = regex.compile(WORD_PATTERN).findall
     specials = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") \
         if vocabulary.special else None
@@ -139,6 +140,7 @@ def _encoder(definition: str):
     # with the first of them. Words end there, unless white space follows a space.
     known: dict[str, bytes] = {}
     chunks: dict[str, bytes] = {}
+    held = 0
 
     def pieces(text: str) -> list[str]:
         if specials is None or not specials.search(text):
@@ -149,9 +151,6 @@ def _encoder(definition: str):
     def joined(texts: list[list[str]]) -> list[bytes]:
         """The ids of texts that are split into words."""
         words = set(chain.from_iterable(texts)).difference(known)
-        if len(known) + len(words) > REMEMBERED_WORDS:
-            known.clear()
-            words = set(chain.from_iterable(texts))
         special = words & vocabulary.special.keys()
         known.update((s, vocabulary.special[s].to_bytes(4, "little")) for s in special)
         encoded = vocabulary.encoded([word.encode() for word in words - special])
@@ -159,6 +158,11 @@ def _encoder(definition: str):
         return [b"".join(map(known.__getitem__, text)) for text in texts]
 
     def encode(texts: list[str | None]) -> tuple[list[np.ndarray]]:
+        nonlocal held
+        if held > REMEMBERED_BYTES:
+            known.clear()
+            chunks.clear()
+            held = 0
         # A text's head is what stands before its first space, or all of an unsafe text.
         heads = [text or "" for text in texts]
         safe = ["" if unsafe(text) else text for text in heads]
@@ -167,9 +171,7 @@ def _encoder(definition: str):
         coded, ends = parts.values.dictionary_encode(), parts.offsets.to_numpy()
         distinct = coded.dictionary.to_pylist()
         new = [chunk for chunk in distinct if chunk not in chunks]
-        if len(chunks) + len(new) > REMEMBERED_WORDS:
-            chunks.clear()
-            new = distinct
+        held += sum(2 * (ENTRY_BYTES + len(text)) for text in chain(new, heads))
         found = joined([pieces(" " + chunk) for chunk in new] + list(map(pieces, heads)))
         chunks.update(zip(new, found))
         packed = [*map(chunks.__getitem__, distinct), *found[len(new):]]
@@ -203,22 +205,45 @@ def encode(docs: DataFrame, definition: str, text_column: str = "text",
     ``tokenizers`` library.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    return add_columns(docs, [F.col(text_column)], lambda: _encoder(shared.value),
+    return add_columns(docs, [F.col(f"`{text_column}`")], lambda: _encoder(Vocabulary(shared.value)),
                        f"`{ids_column}` array<int>", whole_batches=True)
 
 
+def _decoder(tokens: dict[bytes, int], special: dict[str, int]):
+    """A function from token ids to their text."""
+    bytes_of = {i: token for token, i in tokens.items()} | {i: text.encode() for text, i in special.items()}
+    return lambda ids: b"".join([bytes_of.get(i, b"") for i in ids]).decode(errors="replace")
+
+
+def encode_and_decode(docs: DataFrame, definition: str, text_column: str = "text",
+                      ids_column: str = "token_ids", decoded_column: str = "decoded") -> DataFrame:
+    """What ``encode`` and then ``decode`` give, in one pass with one vocabulary per task."""
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+
+    def make():
+        vocabulary = Vocabulary(shared.value)
+        encoded, decoded = _encoder(vocabulary), _decoder(vocabulary.ids, vocabulary.special)
+
+        def both(texts):
+            ids, = encoded(texts)
+            return ids, [decoded(own.tolist()) for own in ids]
+        return both
+
+    return add_columns(docs, [F.col(f"`{text_column}`")], make,
+                       f"`{ids_column}` array<int>, `{decoded_column}` string", whole_batches=True)
+
+
 def decode(tokens: DataFrame, definition: str, ids_column: str = "token_ids",
            text_column: str = "decoded") -> DataFrame:
     """``tokens`` with the text of each list of token ids, special tokens included.
 
-    Null and empty lists give an empty text; bytes that are not UTF-8 become U+FFFD.
+    Null and empty lists give an empty text; bytes that are not UTF-8 become U+FFFD, and ids
+    that the vocabulary lacks give nothing.
     """
     shared = tokens.sparkSession.sparkContext.broadcast(definition)
 
     def make():
-        plain, special = _tokens(json.loads(shared.value))
-        bytes_of = {i: token for token, i in plain.items()} \
-            | {i: text.encode() for text, i in special.items()}
-        return lambda ids: (b"".join(map(bytes_of.__getitem__, ids or ())).decode(errors="replace"),)
+        decoded = _decoder(*_tokens(json.loads(shared.value)))
+        return lambda ids: (decoded(ids or ()),)
 
     return add_columns(tokens, [F.col(ids_column)], make, f"`{text_column}` string")

@@ -73,14 +73,11 @@ def line_deduplication(spark: SparkSession, root: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Every document's tokens, counted, with digests of their ids and of the decoded text."""
     definition = bpe.read_definition(spark, vocabulary_file())
-    docs = read(spark, root, "documents").select("doc_id", F.col("text").alias("tokens"))
-    tokens = bpe.encode(docs, definition, "tokens", "tokens")
-    ids = F.array_join(F.col("tokens").cast("array<string>"), ",")
-    counted = tokens.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
-                            sha256(ids).alias("ids_sha256"), "tokens")
-    decoded = bpe.decode(counted, definition, "tokens", "tokens")
-    return decoded.select("doc_id", "n_tokens", "ids_sha256",
-                          sha256(F.col("tokens")).alias("decoded_sha256"))
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    tokens = bpe.encode_and_decode(docs, definition)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                         sha256(ids).alias("ids_sha256"), sha256(F.col("decoded")).alias("decoded_sha256"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
