@@ -12,10 +12,9 @@ documents that links connect form a group.
 3. Four coordinates make a band.  Classes that share a band are candidates: at a
    similarity of 0.75, 32 bands miss a pair once in about 200,000.
 4. In each bucket of a band every class is first compared with one class of the bucket
-   only.  Groups grow from the confirmed links, and a few further rounds compare the
-   classes that are still in another group with another class of the bucket.  Only
-   what is then still apart is compared pair by pair, after a check of sizes and of
-   short sketches.  So thousands of copies in a bucket cost a few comparisons each,
+   only, then the classes that are not linked to it with another one.  Groups grow from
+   the confirmed links.  Only what is then still apart is compared pair by pair, after a
+   check of sizes and of short sketches.  So thousands of copies in a bucket cost a few comparisons each,
    and no link between groups is lost.
 5. Comparisons count the common elements of the full sets.
 """
@@ -38,7 +37,7 @@ BANDS = 32
 BAND_WIDTH = 4
 SHINGLE_WORDS = 5
 # Rounds of comparisons with one class of each bucket.
-STAR_ROUNDS = 4
+STAR_ROUNDS = 2
 # Two classes are compared pair by pair only if two bits of at least this many of the
 # 128 coordinates agree. At a similarity of 0.75 that holds for 104 on average, and 5
 # standard deviations less are 82.
@@ -173,11 +172,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                  .filter("component <> center.component")
                  .select(F.col("center.set").alias("a"), F.col("set").alias("b")).distinct())
         found = _confirmed(stars, texts, share)
-        if grouped is not None and found.isEmpty():
-            break
         links = found if links is None else links.union(found)
-        grouped = cut_lineage(connected_components(links))
+        # Until all links are known, a class is placed with the smallest one it is linked to.
+        grouped = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))
 
+    grouped = cut_lineage(connected_components(links))
     rest = _apart(members, grouped)
     own = (map_rows(texts.join(rest, "set", "left_semi"), lambda: _elements,
                     "set binary, element long")
