@@ -1,8 +1,12 @@
 """Run one job from the command line and write its result as Parquet.
 
     python -m railspark travel_revenue /data/rail /data/out/travel_revenue
+    python -m railspark user_tickets /data/rail /data/out/tickets --set email=someone@example.com
+    python -m railspark buy_tickets /data/rail /data/out/outcomes --set target=/data/batches/0701
     python -m railspark --list
 
+Parameters of a job are given as ``--set name=value``; ``target`` is the folder for the tables
+that a job writes, where a repeated run finds them.
 The job reads the tables below the given folder; its result is written to the
 output folder, which must not exist unless ``--overwrite`` is given.  Session
 settings come from the usual Spark configuration (``spark-submit --conf ...``
@@ -19,12 +23,12 @@ from railspark import jobs
 
 
 def available_jobs() -> dict:
-    """Public functions of ``railspark.jobs`` taking (spark, root)."""
+    """Public functions of ``railspark.jobs`` taking (spark, root) and optional parameters."""
     found = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "root"]:
+        if list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]:
             found[name] = fn
     return found
 
@@ -32,12 +36,14 @@ def available_jobs() -> dict:
 def describe(name: str, fn) -> str:
     """First docstring line of the job, or of the plan function it runs."""
     from railspark.plans import (
-        approx, booking, generate, lookups, maintenance, quality, reports, search, validation,
+        approx, booking, changes, generate, journeys, lookups, maintenance, quality, reports, sales, search,
+        validation,
     )
     from railspark.streaming import streams
 
     candidates = [fn] + [getattr(m, name, None) for m in (
-        reports, lookups, search, validation, quality, booking, maintenance, generate, approx)]
+        reports, sales, lookups, search, journeys, validation, quality, booking, changes, maintenance, generate,
+        approx)]
     candidates.append(getattr(streams, "run_" + name.removesuffix("_stream"), None))
     for candidate in candidates:
         if callable(candidate) and candidate.__doc__:
@@ -54,6 +60,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--overwrite", action="store_true",
                         help="replace the output folder if it exists")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="parameters",
+                        help="a parameter of the job")
     args = parser.parse_args(argv)
     runnable = available_jobs()
     if args.list:
@@ -64,11 +72,15 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, root and output are required")
     if args.job not in runnable:
         parser.error(f"unknown job {args.job!r}; see --list")
+    parameters = dict(p.partition("=")[::2] for p in args.parameters)
+    known = list(inspect.signature(runnable[args.job]).parameters)[2:]
+    if unknown := set(parameters) - set(known):
+        parser.error(f"{args.job} has no parameter {', '.join(sorted(unknown))}; it takes: {', '.join(known) or 'none'}")
     from railspark.session import build_session
 
     spark = build_session(app_name=f"railspark-{args.job}")
     mode = "overwrite" if args.overwrite else "errorifexists"
-    runnable[args.job](spark, args.root).write.mode(mode).parquet(args.output)
+    runnable[args.job](spark, args.root, **parameters).write.mode(mode).parquet(args.output)
     spark.stop()
     return 0
 

@@ -1,21 +1,27 @@
 """Runnable jobs: each takes a Spark session and a warehouse folder holding the
 ticketing tables (``<root>/<table>.parquet``) and returns the job's result.
 
-Parameters that a caller normally supplies (a clock, an email, a train name)
-take their documented defaults here; lookups default to the busiest key of the
-data, so the job exercises the heaviest case.
+Lookups and searches take their parameters after these two; without them they look up the
+busiest key of the data, or the first stored request with an answer.
+
+Jobs that write take ``target``, the folder for their tables.  A job that is run again with
+the same folder goes on from what is committed there: a published batch is not applied twice,
+and a stream reads only what is new.  Without it each run gets a fresh folder.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railspark.plans import (
-    approx, booking, generate, lookups, maintenance, quality, reports, search, validation,
+    approx, booking, changes, generate, journeys, lookups, maintenance, quality, reports, sales, search,
+    validation,
 )
 from railspark.session import cut_lineage, ensure_checkpoint_dir, new_work_dir
 from railspark.sources.tables import RailTables
-from railspark.sources.warehouse import publish_tables
+from railspark.sources.warehouse import publish_tables, read_published
 from railspark.streaming import streams
 
 
@@ -105,30 +111,43 @@ def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_sales(_tables(spark, root))
 
 
+def sales_curve_by_train(spark: SparkSession, root: str) -> DataFrame:
+    return sales.sales_curve_by_train(_tables(spark, root))
+
+
+def sales_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    return sales.sales_subtotals(_tables(spark, root))
+
+
 # lookups: each defaults to the busiest key of the data
-def user_tickets(spark: SparkSession, root: str) -> DataFrame:
+def user_tickets(spark: SparkSession, root: str, email: str | None = None) -> DataFrame:
     t = _tables(spark, root)
-    return lookups.user_tickets(t, lookups.busiest_account(t).select("user_email").scalar())
+    busiest = lookups.busiest_account(t).select("user_email").scalar()
+    return lookups.user_tickets(t, busiest if email is None else email)
 
 
-def travels_by_train(spark: SparkSession, root: str) -> DataFrame:
+def travels_by_train(spark: SparkSession, root: str, train: str | None = None) -> DataFrame:
     t = _tables(spark, root)
-    return lookups.travels_by_train(t, lookups.busiest_train(t).select("travel_train").scalar())
+    busiest = lookups.busiest_train(t).select("travel_train").scalar()
+    return lookups.travels_by_train(t, busiest if train is None else train)
 
 
-def seat_reservations(spark: SparkSession, root: str) -> DataFrame:
+def seat_reservations(spark: SparkSession, root: str, seat_id: int | None = None) -> DataFrame:
     t = _tables(spark, root)
-    return lookups.seat_reservations(t, lookups.busiest_seat(t).select("seat_id").scalar())
+    busiest = lookups.busiest_seat(t).select("seat_id").scalar()
+    return lookups.seat_reservations(t, busiest if seat_id is None else seat_id)
 
 
-def user_balance(spark: SparkSession, root: str) -> DataFrame:
+def user_balance(spark: SparkSession, root: str, email: str | None = None) -> DataFrame:
     t = _tables(spark, root)
-    return lookups.user_balance(t, lookups.busiest_account(t).select("user_email").scalar())
+    busiest = lookups.busiest_account(t).select("user_email").scalar()
+    return lookups.user_balance(t, busiest if email is None else email)
 
 
-def paid_tickets(spark: SparkSession, root: str) -> DataFrame:
+def paid_tickets(spark: SparkSession, root: str, user_id: int | None = None) -> DataFrame:
     t = _tables(spark, root)
-    return lookups.paid_tickets(t, lookups.busiest_account(t).select("user_id").scalar())
+    busiest = lookups.busiest_account(t).select("user_id").scalar()
+    return lookups.paid_tickets(t, busiest if user_id is None else user_id)
 
 
 # connection search
@@ -152,9 +171,18 @@ def connection_search_batch(spark: SparkSession, root: str) -> DataFrame:
     return search.connection_search_batch(_tables(spark, root))
 
 
-def find_connections(spark: SparkSession, root: str) -> DataFrame:
-    """Search for the first stored request that has an answer."""
-    return search.first_answered_connections(_tables(spark, root))
+def find_connections(spark: SparkSession, root: str, from_station: str | None = None,
+                     to_station: str | None = None, travel_date: str | None = None) -> DataFrame:
+    """Direct trains between two stations on a day; by default for the first stored request with an answer."""
+    t = _tables(spark, root)
+    if from_station is None and to_station is None and travel_date is None:
+        return search.first_answered_connections(t)
+    return search.find_connections(t, from_station, to_station,
+                                   None if travel_date is None else dt.date.fromisoformat(travel_date))
+
+
+def journey_search_batch(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.journey_search_batch(_tables(spark, root))
 
 
 # rule validation
@@ -224,18 +252,18 @@ def station_departures_board(spark: SparkSession, root: str) -> DataFrame:
 
 
 # booking
-def reserve_seats(spark: SparkSession, root: str) -> DataFrame:
+def reserve_seats(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Place holds for the logged HOLD requests and write the grown reservation table."""
     t = _tables(spark, root)
     outcomes = cut_lineage(booking.reserve_seats(t))
-    target = new_work_dir(spark, "reserve_seats")
+    target = target or new_work_dir(spark, "reserve_seats")
     publish_tables(spark, {
         "seat_reservation": t.seat_reservation.unionByName(booking.held_reservations(outcomes)),
     }, target)
     return outcomes.select(*booking.RESERVE_SEATS_COLUMNS)
 
 
-def buy_tickets(spark: SparkSession, root: str) -> DataFrame:
+def buy_tickets(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Buy the logged BUY requests and publish account, ticket and reservations together."""
     t = _tables(spark, root)
     outcomes = cut_lineage(booking.buy_tickets(t))
@@ -243,11 +271,11 @@ def buy_tickets(spark: SparkSession, root: str) -> DataFrame:
         "account": booking.debited_accounts(t.account, outcomes),
         "ticket": t.ticket.unionByName(booking.issued_tickets(outcomes)),
         "seat_reservation": booking.purchased_reservations(t.seat_reservation, outcomes),
-    }, new_work_dir(spark, "buy_tickets"))
+    }, target or new_work_dir(spark, "buy_tickets"))
     return outcomes.select(*booking.BUY_TICKETS_COLUMNS)
 
 
-def status_change_apply(spark: SparkSession, root: str) -> DataFrame:
+def status_change_apply(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Apply logged STATUS requests; write the new reservations and the refusals."""
     t = _tables(spark, root)
     judged = cut_lineage(booking.judge_status_sequence(t))
@@ -257,14 +285,40 @@ def status_change_apply(spark: SparkSession, root: str) -> DataFrame:
     publish_tables(spark, {
         "seat_reservation": booking.applied_statuses(t.seat_reservation, final),
         "status_refusals": refused,
-    }, new_work_dir(spark, "status_change_apply"))
+    }, target or new_work_dir(spark, "status_change_apply"))
     return final
 
 
-def booking_batch_run(spark: SparkSession, root: str) -> DataFrame:
+def booking_batch_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """One booking batch end to end: log ingest, holds, purchases, status changes, one snapshot."""
     t = _tables(spark, root)
-    return maintenance.run_booking_batch(t, new_work_dir(spark, "booking_batch_run"))
+    return maintenance.run_booking_batch(t, target or new_work_dir(spark, "booking_batch_run"))
+
+
+def hold_expiry_sweep(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Expire lapsed holds, write the new reservations and show which segments are free again."""
+    t = _tables(spark, root)
+    publish_tables(spark, {"seat_reservation": changes.swept_reservations(t.seat_reservation)},
+                   target or new_work_dir(spark, "hold_expiry_sweep"))
+    return changes.hold_expiry_sweep(t)
+
+
+def cancellation_refund_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Refund logged cancellations; publish accounts, tickets and reservations together."""
+    t = _tables(spark, root)
+    outcomes = cut_lineage(changes.cancellation_refund_run(t))
+    publish_tables(spark, changes.refunded_tables(t, outcomes),
+                   target or new_work_dir(spark, "cancellation_refund_run"))
+    return outcomes
+
+
+def double_sale_reseating(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Give passengers on seats sold twice a free seat; publish reservations and tickets together."""
+    t = _tables(spark, root)
+    outcomes = cut_lineage(changes.double_sale_reseating(t))
+    publish_tables(spark, changes.reseated_tables(t, outcomes),
+                   target or new_work_dir(spark, "double_sale_reseating"))
+    return outcomes
 
 
 # sources, sinks and maintenance
@@ -272,37 +326,44 @@ def station_geojson_ingest(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.station_geojson_ingest(_tables(spark, root))
 
 
-def station_upsert(spark: SparkSession, root: str) -> DataFrame:
+def station_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     t = _tables(spark, root)
-    return maintenance.write_station_upsert(t, new_work_dir(spark, "station_upsert"))
+    return maintenance.write_station_upsert(t, target or new_work_dir(spark, "station_upsert"))
 
 
-def booking_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+def booking_log_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     t = _tables(spark, root)
-    return maintenance.write_booking_log(t, new_work_dir(spark, "booking_log_ingest"))
+    return maintenance.write_booking_log(t, target or new_work_dir(spark, "booking_log_ingest"))
 
 
-def ticket_batch_append(spark: SparkSession, root: str) -> DataFrame:
+def ticket_batch_append(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     t = _tables(spark, root)
-    return maintenance.write_ticket_append(t, new_work_dir(spark, "ticket_batch_append"))
+    return maintenance.write_ticket_append(t, target or new_work_dir(spark, "ticket_batch_append"))
 
 
-def reload_truncate_cascade(spark: SparkSession, root: str) -> DataFrame:
+def reload_truncate_cascade(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Empty travel, route and seat with the tickets and reservations on them."""
     t = _tables(spark, root)
-    return maintenance.write_truncate_cascade(t, new_work_dir(spark, "reload_truncate_cascade"))
+    return maintenance.write_truncate_cascade(t, target or new_work_dir(spark, "reload_truncate_cascade"))
 
 
-def report_snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
+def report_snapshot_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Store the revenue, connection and monthly reports laid out for lookups."""
     t = _tables(spark, root)
-    return maintenance.write_report_snapshots(t, new_work_dir(spark, "report_snapshot_refresh"))
+    return maintenance.write_report_snapshots(t, target or new_work_dir(spark, "report_snapshot_refresh"))
+
+
+def report_snapshot_lookup(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the reports anew, then find them by name and total what each holds."""
+    target = target or new_work_dir(spark, "report_snapshot_lookup")
+    report_snapshot_refresh(spark, root, target)
+    return maintenance.report_snapshot_totals(spark, target)
 
 
-def route_change_apply(spark: SparkSession, root: str) -> DataFrame:
+def route_change_apply(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Judge route inserts, renumberings and deletions and write the new route table."""
     t = _tables(spark, root)
-    return maintenance.write_route_changes(t, new_work_dir(spark, "route_change_apply"))
+    return maintenance.write_route_changes(t, target or new_work_dir(spark, "route_change_apply"))
 
 
 # sample data: sizes follow the stored tables, so the work grows with them
@@ -340,13 +401,13 @@ def assign_segments(spark: SparkSession, root: str) -> DataFrame:
     return generate.assign_segments(_tables(spark, root))
 
 
-def sample_data_generate(spark: SparkSession, root: str) -> DataFrame:
+def sample_data_generate(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Generate all five sample tables at the stored sizes and write them."""
     t = _tables(spark, root)
     frames = generate.sample_tables(t, t.travel.count(), t.account.count())
-    target = new_work_dir(spark, "sample_data_generate")
+    target = target or new_work_dir(spark, "sample_data_generate")
     publish_tables(spark, frames, target)
-    counts = [spark.read.parquet(f"{target}/{name}.parquet").groupBy().count()
+    counts = [read_published(spark, target, name).groupBy().count()
               .selectExpr(f"'{name}' AS table_name", "count AS row_count") for name in frames]
     result = counts[0]
     for more in counts[1:]:
@@ -355,39 +416,39 @@ def sample_data_generate(spark: SparkSession, root: str) -> DataFrame:
 
 
 # streams: each run processes what is available and returns the final result
-def booking_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
+def booking_dedup_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Stream the booking log and pass each request id on exactly once."""
     ensure_checkpoint_dir(spark)
-    return streams.run_booking_dedup(spark, root, new_work_dir(spark, "booking_dedup_stream"))
+    return streams.run_booking_dedup(spark, root, target or new_work_dir(spark, "booking_dedup_stream"))
 
 
-def request_volume_stream(spark: SparkSession, root: str) -> DataFrame:
+def request_volume_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Requests per kind and channel in 10-minute windows of request time, late rows kept."""
     ensure_checkpoint_dir(spark)
-    return streams.run_request_volume(spark, root, new_work_dir(spark, "request_volume_stream"))
+    return streams.run_request_volume(spark, root, target or new_work_dir(spark, "request_volume_stream"))
 
 
-def hold_outcomes_stream(spark: SparkSession, root: str) -> DataFrame:
+def hold_outcomes_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Decide seat holds from the request stream, each at its own request time."""
     ensure_checkpoint_dir(spark)
-    return streams.run_hold_outcomes(spark, root, new_work_dir(spark, "hold_outcomes_stream"))
+    return streams.run_hold_outcomes(spark, root, target or new_work_dir(spark, "hold_outcomes_stream"))
 
 
-def monthly_sales_stream(spark: SparkSession, root: str) -> DataFrame:
+def monthly_sales_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return streams.run_monthly_sales(spark, root, new_work_dir(spark, "monthly_sales_stream"))
+    return streams.run_monthly_sales(spark, root, target or new_work_dir(spark, "monthly_sales_stream"))
 
 
-def search_demand_stream(spark: SparkSession, root: str) -> DataFrame:
+def search_demand_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Hourly searches per station pair from the search request stream."""
     ensure_checkpoint_dir(spark)
-    return streams.run_search_demand(spark, root, new_work_dir(spark, "search_demand_stream"))
+    return streams.run_search_demand(spark, root, target or new_work_dir(spark, "search_demand_stream"))
 
 
-def purchase_stream_apply(spark: SparkSession, root: str) -> DataFrame:
+def purchase_stream_apply(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Buy BUY requests from the stream, debiting and issuing tickets exactly once."""
     ensure_checkpoint_dir(spark)
-    return streams.run_purchase_stream(spark, root, new_work_dir(spark, "purchase_stream_apply"))
+    return streams.run_purchase_stream(spark, root, target or new_work_dir(spark, "purchase_stream_apply"))
 
 
 # approximate reports

@@ -8,7 +8,7 @@ that the caller names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark.operators.ids import dense_index, ids_after, max_id
@@ -21,8 +21,8 @@ from railspark.plans.validation import (
 from railspark.session import cut_lineage
 from railspark.sources import booking_log, geojson
 from railspark.sources.schemas import TABLES
-from railspark.sources.tables import RailTables, read_table
-from railspark.sources.warehouse import publish_tables, write_table
+from railspark.sources.tables import RailTables, table_path
+from railspark.sources.warehouse import publish_tables, publish_version, read_published
 
 # ------------------------------------------------------------------ stations
 
@@ -69,8 +69,8 @@ FROM fresh
 
 def write_station_upsert(t: RailTables, target_root: str) -> DataFrame:
     """Write the upserted station table below ``target_root`` and read it back."""
-    path = write_table(station_upsert(t), target_root, "station")
-    return t.spark.read.parquet(path)
+    publish_tables(t.spark, {"station": station_upsert(t)}, target_root)
+    return read_published(t.spark, target_root, "station")
 
 
 # -------------------------------------------------------------- booking log
@@ -98,10 +98,10 @@ def write_booking_log(t: RailTables, target_root: str) -> DataFrame:
     """Write well-formed requests to ``booking_clean`` and the rest to
     ``booking_quarantine``; returns the ingest result."""
     ingested = cut_lineage(booking_log.ingest(t.booking_request))
-    write_table(ingested.filter(~F.col("malformed")).drop("malformed"), target_root,
-                "booking_clean")
-    write_table(ingested.filter(F.col("malformed")).drop("malformed"), target_root,
-                "booking_quarantine")
+    publish_tables(t.spark, {
+        "booking_clean": ingested.filter(~F.col("malformed")).drop("malformed"),
+        "booking_quarantine": ingested.filter(F.col("malformed")).drop("malformed"),
+    }, target_root)
     return ingested.select("request_id", "request_kind", "requested_at", "received_at",
                            "malformed")
 
@@ -179,11 +179,11 @@ def write_truncate_cascade(t: RailTables, target_root: str) -> DataFrame:
             F.lit(name).alias("table_name"), "rows_removed")
         before = counted if before is None else before.unionByName(counted)
     before = cut_lineage(before)
-    for name in CASCADE_TABLES:
-        write_table(spark.createDataFrame([], TABLES[name]), target_root, name)
+    publish_tables(spark, {name: spark.createDataFrame([], TABLES[name]) for name in CASCADE_TABLES},
+                   target_root)
     after = None
     for name in CASCADE_TABLES:
-        counted = read_table(spark, target_root, name).agg(
+        counted = read_published(spark, target_root, name).agg(
             F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"),
                                                          "row_count")
         after = counted if after is None else after.unionByName(counted)
@@ -205,23 +205,36 @@ SNAPSHOT_LAYOUT = {
 
 
 def write_report_snapshots(t: RailTables, target_root: str) -> DataFrame:
-    """Store the revenue, connection and monthly reports, each range-partitioned
-    and sorted on its lookup key so Parquet min/max statistics skip files and
-    row groups for lookups by departure, origin station or month."""
+    """Store the revenue, connection and monthly reports as the next version below
+    ``target_root``, where ``read_published`` finds them by name.
+
+    Each is range-partitioned and sorted on its lookup key, so Parquet min/max statistics
+    skip files and row groups for lookups by departure, origin station or month."""
     builders = {"travel_revenue": reports.travel_revenue,
                 "popular_connections": reports.popular_connections,
                 "monthly_sales": reports.monthly_sales}
+    frames = {name: build(t).repartitionByRange(*SNAPSHOT_LAYOUT[name])
+              .sortWithinPartitions(*SNAPSHOT_LAYOUT[name]) for name, build in builders.items()}
+    folder = publish_version(t.spark, frames, target_root)
     written = None
-    for name, build in builders.items():
-        keys = SNAPSHOT_LAYOUT[name]
-        laid_out = build(t).repartitionByRange(*keys).sortWithinPartitions(*keys)
-        path = write_table(laid_out, target_root, name)
-        counted = t.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("snapshot"), F.lit(", ".join(keys)).alias("layout"), "rows")
+    for name in frames:
+        counted = t.spark.read.parquet(table_path(folder, name)).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("snapshot"), F.lit(", ".join(SNAPSHOT_LAYOUT[name])).alias("layout"), "rows")
         written = counted if written is None else written.unionByName(counted)
     return written
 
 
+def report_snapshot_totals(spark: SparkSession, target_root: str) -> DataFrame:
+    """Rows and paid tickets of each stored report, read from the snapshots alone."""
+    totals = None
+    for name in SNAPSHOT_LAYOUT:
+        tickets = "paid_tickets" if name == "monthly_sales" else "tickets_sold"
+        total = read_published(spark, target_root, name).agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.coalesce(F.sum(tickets), F.lit(0)).cast("long").alias("paid_tickets")) \
+            .select(F.lit(name).alias("report_name"), "row_count", "paid_tickets")
+        totals = total if totals is None else totals.unionByName(total)
+    return totals
 
 
 # --------------------------------------------------------------- route edits
@@ -298,7 +311,7 @@ def apply_route_changes(t: RailTables) -> tuple[DataFrame, DataFrame]:
 def write_route_changes(t: RailTables, target_root: str) -> DataFrame:
     """Apply accepted changes, write the new ``travel_route`` table and return all outcomes."""
     outcomes, route = apply_route_changes(t)
-    write_table(route, target_root, "travel_route")
+    publish_tables(t.spark, {"travel_route": route}, target_root)
     return outcomes
 
 

@@ -168,11 +168,23 @@ SELECT * FROM free
 
 # ------------------------------------------------------------ connections
 
-def _dated_stops(t: RailTables) -> DataFrame:
-    """Route stops with the station's lower-cased name and the travel's day."""
+def travels_on_days(t: RailTables, requests: DataFrame) -> DataFrame:
+    """Travels that depart from the first to the last ``travel_date`` of ``requests``.
+
+    The two days are looked up first, so that the scan of travels can skip all others.
+    """
+    first, last = requests.agg(F.min("travel_date"), F.max("travel_date")).first()
+    if first is None:
+        return t.travel.filter(F.lit(False))
+    return t.travel.filter((F.col("travel_departure") >= ntz(f"{first} 00:00:00"))
+                           & (F.col("travel_departure") < ntz(f"{last + dt.timedelta(1)} 00:00:00")))
+
+
+def _dated_stops(t: RailTables, travels: DataFrame) -> DataFrame:
+    """Route stops of ``travels`` with the station's lower-cased name and the travel's day."""
     stations = t.station.select("station_id", "station_name",
                                 F.lower("station_name").alias("station_key"))
-    travels = t.travel.select("travel_id", F.to_date("travel_departure").alias("travel_day"))
+    travels = travels.select("travel_id", F.to_date("travel_departure").alias("travel_day"))
     return (t.travel_route.select("travel_id", "travel_stop_number", "travel_station_stop_id")
             .join(travels, "travel_id")
             .join(checked_broadcast(stations),
@@ -189,7 +201,8 @@ def connections(t: RailTables, requests: DataFrame, as_of=None) -> DataFrame:
                         F.lower("to_station").alias("to_key"), "travel_date"))
     questions = accepted.select("from_key", "to_key", "travel_date").distinct()
 
-    stops = _dated_stops(t)
+    travels = travels_on_days(t, questions)
+    stops = _dated_stops(t, travels)
     origin = stops.select(F.col("station_key").alias("from_key"),
                           F.col("travel_day").alias("travel_date"), "travel_id",
                           F.col("travel_stop_number").alias("start_stop"),
@@ -201,13 +214,13 @@ def connections(t: RailTables, requests: DataFrame, as_of=None) -> DataFrame:
              .join(target, ["travel_id", "to_key"])
              .filter(F.col("end_stop") > F.col("start_stop")))
 
-    travels = t.travel.select("travel_id", "travel_train", "travel_departure",
-                              "travel_duration_minutes")
+    travels = travels.select("travel_id", "travel_train", "travel_departure",
+                             "travel_duration_minutes")
     fare_stops = route_stop_map(t.travel_route,
                                 fields=["travel_price", "arrival_offset_minutes"])
     segments = pairs.select("travel_id", F.col("start_stop").alias("start_stop_number"),
                             F.col("end_stop").alias("end_stop_number")).distinct()
-    seats = free_seat_counts(segments, t.seat, t.seat_reservation)
+    seats = free_seat_counts(segments, t.seat.join(segments, "travel_id", "left_semi"), t.seat_reservation)
     dep = F.col("travel_departure")
     detailed = (segments.join(travels, "travel_id").join(fare_stops, "travel_id", "left")
                 .join(seats, SEGMENT_KEYS, "left")

@@ -1,22 +1,24 @@
-"""Writing tables and publishing several tables as one snapshot.
-
-Parquet has no multi-table transactions, so a job that changes several tables
-writes each new table into a fresh snapshot folder and writes a ``_published``
-marker last.  Readers take only snapshots with the marker; a job restarted
-after a failure finds its marker and does not write (or debit) again.  Writes
-never replace existing files: a folder left half-written by a failed run is
-reported, and the run is repeated into a fresh folder.
+"""Writing tables, and publishing several tables together as one version.
+
+Parquet has no multi-table transactions, so a version is written into a folder of its own
+and named by a small commit record that is written last.  Readers see the newest committed
+version only.  A run that stops halfway leaves a folder that no record names; a later run
+writes a new one.  No file is ever replaced.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railspark.sources.schemas import TABLES
 from railspark.sources.tables import table_path
 
-MARKER = "_published"
+COMMITS = "_commits"
+COMMIT_SCHEMA = "version long, folder string, tables array<string>"
 
 
 def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists",
@@ -31,24 +33,57 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists"
     return path
 
 
-def is_published(spark: SparkSession, root: str) -> bool:
-    """True when the snapshot below ``root`` carries its marker."""
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written at its path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def published_version(spark: SparkSession, root: str, name: str | None = None) -> tuple[int, str] | None:
+    """Number and folder of the newest version below ``root`` (that has table ``name``).
+
+    None if there is none.
+    """
+    commits = f"{root.rstrip('/')}/{COMMITS}"
     try:
-        return spark.read.json(f"{root.rstrip('/')}/{MARKER}").count() > 0
-    except AnalysisException:
-        return False
+        records = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(commits)
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
+    if name is not None:
+        records = records.filter(F.array_contains("tables", name))
+    newest = records.agg(F.max(F.struct("version", "folder")).alias("newest")).first().newest
+    return newest and (newest.version, f"{root.rstrip('/')}/{newest.folder}")
+
+
+def publish_version(spark: SparkSession, frames: dict[str, DataFrame], root: str) -> str:
+    """Write all ``frames`` as the next version of the tables below ``root``; returns its folder."""
+    root = root.rstrip("/")
+    last = published_version(spark, root)
+    folder = f"version-{uuid.uuid4().hex}"
+    for name, df in frames.items():
+        write_table(df, f"{root}/{folder}", name)
+    record = spark.createDataFrame([(last[0] + 1 if last else 1, folder, sorted(frames))], COMMIT_SCHEMA)
+    record.coalesce(1).write.json(f"{root}/{COMMITS}/{folder}")
+    return f"{root}/{folder}"
 
 
 def publish_tables(spark: SparkSession, frames: dict[str, DataFrame], root: str) -> bool:
-    """Write all ``frames`` below ``root``, then the marker.
+    """Publish ``frames`` below ``root`` once.
 
-    Returns False without writing when the snapshot is already published, so
-    a rerun of the same batch into the same folder changes nothing.
+    Returns False without writing when a version is there already, so a rerun of the same
+    batch into the same folder changes nothing.
     """
-    if is_published(spark, root):
+    if published_version(spark, root):
         return False
-    for name, df in frames.items():
-        write_table(df, root, name)
-    (spark.range(1).select(F.lit(sorted(frames)).alias("tables"))
-     .write.mode("errorifexists").json(f"{root.rstrip('/')}/{MARKER}"))
+    publish_version(spark, frames, root)
     return True
+
+
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` as the newest version below ``root`` has it."""
+    found = published_version(spark, root, name)
+    if found is None:
+        raise FileNotFoundError(f"no published table {name!r} below {root}")
+    reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
+    return reader.parquet(table_path(found[1], name))

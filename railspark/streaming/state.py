@@ -20,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railspark.sources.warehouse import is_missing
+
 COMMITS = "_commits"
 
 
@@ -30,11 +32,12 @@ class BatchLog:
 
     def _commits(self) -> DataFrame | None:
         try:
-            return (self.spark.read.json(f"{self.root}/{COMMITS}")
-                    .select(F.col("batch_id").cast("long").alias("batch_id"),
-                            F.col("attempt").cast("string").alias("attempt")))
-        except AnalysisException:
-            return None
+            return (self.spark.read.schema("batch_id long, attempt string")
+                    .option("recursiveFileLookup", "true").json(f"{self.root}/{COMMITS}"))
+        except AnalysisException as error:
+            if is_missing(error):
+                return None
+            raise
 
     def committed(self, batch_id: int) -> bool:
         commits = self._commits()
@@ -65,8 +68,10 @@ class BatchLog:
             return None
         try:
             rows = self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if is_missing(error):
+                return None
+            raise
         rows = rows.withColumn("attempt", F.col("attempt").cast("string"))
         return rows.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
 

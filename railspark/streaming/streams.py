@@ -30,7 +30,7 @@ from railspark.plans import booking
 from railspark.session import cut_lineage
 from railspark.sources.schemas import TABLES
 from railspark.sources.tables import RailTables, read_table
-from railspark.sources.warehouse import publish_tables
+from railspark.sources.warehouse import publish_tables, read_published
 from railspark.streaming.state import BatchLog
 
 HOLD_MINUTES = 10
@@ -288,7 +288,7 @@ def _hold_tables(log: BatchLog, work: str) -> str:
 
 def read_held_reservations(spark: SparkSession, work: str) -> DataFrame:
     """The reservations, accepted holds included, as the last run in ``work`` left them."""
-    return read_table(spark, _hold_tables(BatchLog(spark, f"{work}/log"), work), "seat_reservation")
+    return read_published(spark, _hold_tables(BatchLog(spark, f"{work}/log"), work), "seat_reservation")
 
 
 def accepted_holds(outcomes: DataFrame, requests: DataFrame, reservations: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from railspark import RailTables
 from railspark.plans import maintenance as M
 from railspark.sources import geojson
-from railspark.sources.tables import read_table
+from railspark.sources.warehouse import read_published
 from tests.conftest import data_dir
 from tests.frames import T0, route, tables
 from tests.oracle import assert_matches_sql
@@ -74,7 +74,7 @@ def test_truncate_and_publish(spark, small_dir):
     assert set(out) == set(M.CASCADE_TABLES)
     assert all(after == 0 for _, after in out.values())
     assert out["ticket"][0] == t.ticket.count()
-    assert read_table(spark, target, "seat").schema == t.seat.schema
+    assert read_published(spark, target, "seat").schema == t.seat.schema
     assert_matches_sql(M.write_truncate_cascade(t, tempfile.mkdtemp()), small_dir,
                        M.RELOAD_TRUNCATE_CASCADE_SQL)
 
@@ -86,7 +86,7 @@ def test_report_snapshots_are_written(spark, small_dir):
     rows = {r.snapshot: r.rows for r in written.collect()}
     assert rows["travel_revenue"] == t.travel.count()
     for name, count in rows.items():
-        assert count > 0 and spark.read.parquet(f"{target}/{name}.parquet").count() == count
+        assert count > 0 and read_published(spark, target, name).count() == count
 
 
 def test_booking_batch_publishes_once(spark, small_dir):
@@ -95,13 +95,13 @@ def test_booking_batch_publishes_once(spark, small_dir):
     first = M.run_booking_batch(t, target, as_of=T0)
     distinct = t.booking_request.select("request_id").distinct().count()
     assert first.count() == distinct
-    accounts = read_table(spark, target, "account")
+    accounts = read_published(spark, target, "account")
     spent = (first.filter("request_kind = 'BUY' AND error_code IS NULL").count())
-    new_tickets = read_table(spark, target, "ticket").count() - t.ticket.count()
+    new_tickets = read_published(spark, target, "ticket").count() - t.ticket.count()
     assert new_tickets == spent
     debit = (t.account.agg(F.sum("user_balance")).first()[0]
              - accounts.agg(F.sum("user_balance")).first()[0])
-    issued = (read_table(spark, target, "ticket").join(t.ticket, "ticket_id", "left_anti")
+    issued = (read_published(spark, target, "ticket").join(t.ticket, "ticket_id", "left_anti")
               .agg(F.sum("ticket_price")).first()[0])
     assert debit == (issued or 0)
     assert not M.publish_tables(spark, {"account": accounts}, target)
@@ -120,7 +120,7 @@ def test_route_changes_apply(spark):
     outcomes = {r.change_id: r.error_code for r in M.write_route_changes(t, target).collect()}
     assert outcomes == {1: None, 2: None, 3: None}
     stops = sorted((r.travel_id, r.travel_stop_number)
-                   for r in read_table(spark, target, "travel_route").collect())
+                   for r in read_published(spark, target, "travel_route").collect())
     assert stops == [(1, 1), (1, 2), (1, 3), (1, 4)]
 
 
