@@ -36,13 +36,13 @@ def available_jobs() -> dict:
 def describe(name: str, fn) -> str:
     """First docstring line of the job, or of the plan function it runs."""
     from railspark.plans import (
-        approx, booking, changes, generate, journeys, lookups, maintenance, quality, reports, sales, search,
-        validation,
+        approx, booking, changes, generate, history, journeys, lookups, maintenance, quality, reports, sales,
+        search, suggestions, validation,
     )
     from railspark.streaming import streams
 
     candidates = [fn] + [getattr(m, name, None) for m in (
-        reports, sales, lookups, search, journeys, validation, quality, booking, changes, maintenance, generate,
+        reports, sales, lookups, search, journeys, suggestions, history, validation, quality, booking, changes, maintenance, generate,
         approx)]
     candidates.append(getattr(streams, "run_" + name.removesuffix("_stream"), None))
     for candidate in candidates:

@@ -16,8 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from railspark.plans import (
-    approx, booking, changes, generate, journeys, lookups, maintenance, quality, reports, sales, search,
-    validation,
+    approx, booking, changes, generate, history, journeys, lookups, maintenance, quality, reports, sales,
+    search, suggestions, validation,
 )
 from railspark.session import cut_lineage, ensure_checkpoint_dir, new_work_dir
 from railspark.sources.tables import RailTables
@@ -181,6 +181,10 @@ def find_connections(spark: SparkSession, root: str, from_station: str | None =
                                    None if travel_date is None else dt.date.fromisoformat(travel_date))
 
 
+def station_name_suggestions(spark: SparkSession, root: str, max_edits: int = 2) -> DataFrame:
+    return suggestions.station_name_suggestions(_tables(spark, root), int(max_edits))
+
+
 def journey_search_batch(spark: SparkSession, root: str) -> DataFrame:
     return journeys.journey_search_batch(_tables(spark, root))
 
@@ -235,6 +239,14 @@ def live_holds_by_travel(spark: SparkSession, root: str) -> DataFrame:
     return quality.live_holds_by_travel(_tables(spark, root))
 
 
+def link_integrity_audit(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Check every link between stored tables and write the rows whose link leads nowhere."""
+    t = _tables(spark, root)
+    publish_tables(spark, {"link_quarantine": quality.orphaned_rows(t)},
+                   target or new_work_dir(spark, "link_integrity_audit"))
+    return quality.link_integrity_audit(t)
+
+
 def route_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.route_integrity_check(_tables(spark, root))
 
@@ -295,6 +307,10 @@ def booking_batch_run(spark: SparkSession, root: str, target: str | None = None)
     return maintenance.run_booking_batch(t, target or new_work_dir(spark, "booking_batch_run"))
 
 
+def seat_state_at_request(spark: SparkSession, root: str) -> DataFrame:
+    return history.seat_state_at_request(_tables(spark, root))
+
+
 def hold_expiry_sweep(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Expire lapsed holds, write the new reservations and show which segments are free again."""
     t = _tables(spark, root)

@@ -293,3 +293,60 @@ LEFT JOIN seats s ON s.travel_id = l.travel_id
 LEFT JOIN taken k ON k.travel_id = l.travel_id AND k.start_stop_number = l.start_stop_number
                  AND k.end_stop_number = l.end_stop_number
 """
+
+
+# ------------------------------------------------------------ links between tables
+
+# Table and column that hold a key, and the table that the key belongs to.
+LINKS = [
+    ("travel_route", "travel_id", "travel"), ("travel_route", "travel_station_stop_id", "station"),
+    ("seat", "travel_id", "travel"), ("passenger_profile", "user_id", "account"),
+    ("ticket", "travel_id", "travel"), ("ticket", "profile_id", "passenger_profile"),
+    ("ticket", "seat_id", "seat"), ("seat_reservation", "seat_id", "seat"),
+    ("seat_reservation", "profile_id", "passenger_profile"), ("seat_reservation", "ticket_id", "ticket"),
+]
+OWN_KEYS = {"station": ["station_id"], "travel": ["travel_id"], "travel_route": ["travel_id", "travel_stop_number"],
+            "seat": ["seat_id"], "account": ["user_id"], "passenger_profile": ["profile_id"],
+            "ticket": ["ticket_id"], "seat_reservation": ["reservation_id"]}
+
+
+def link_integrity_audit(t: RailTables) -> DataFrame:
+    """Per link between stored tables: its rows, those without a value, and those whose value
+    is no key of the other table.
+
+    Rows are counted per value first, so frequent values cost one row in the join.
+    """
+    audit = None
+    for table, column, target in LINKS:
+        counted = t.table(table).groupBy(F.col(column).alias("key")).agg(F.count("*").alias("n"))
+        keys = t.table(target).select(F.col(OWN_KEYS[target][0]).alias("key"), F.lit(True).alias("known")).distinct()
+        n, missing = F.col("n"), F.col("key").isNull()
+
+        def rows(condition):
+            return F.coalesce(F.sum(F.when(condition, n)), F.lit(0)).cast("long")
+
+        link = counted.join(keys, "key", "left").agg(
+            rows(F.lit(True)).alias("row_count"), rows(missing).alias("null_count"),
+            rows(~missing & F.col("known").isNull()).alias("orphan_count")) \
+            .select(F.lit(f"{table}.{column}").alias("link"), "row_count", "null_count", "orphan_count")
+        audit = link if audit is None else audit.unionByName(link)
+    return audit
+
+
+def orphaned_rows(t: RailTables) -> DataFrame:
+    """The link and own key (its parts joined by ``/``) of every row whose link leads nowhere."""
+    orphans = None
+    for table, column, target in LINKS:
+        keys = t.table(target).select(F.col(OWN_KEYS[target][0]).alias(column)).distinct()
+        own = F.concat_ws("/", *[F.col(c).cast("string") for c in OWN_KEYS[table]])
+        found = t.table(table).filter(F.col(column).isNotNull()).join(keys, column, "left_anti") \
+            .select(F.lit(f"{table}.{column}").alias("link"), own.alias("own_key"))
+        orphans = found if orphans is None else orphans.unionByName(found)
+    return orphans
+
+
+LINK_INTEGRITY_AUDIT_SQL = " UNION ALL ".join(f"""
+SELECT '{table}.{column}' AS link, count(*) AS row_count, count(*) - count({column}) AS null_count,
+       count(*) FILTER ({column} IS NOT NULL AND {column} NOT IN (SELECT {OWN_KEYS[target][0]} FROM {target}))
+         AS orphan_count
+FROM {table}""" for table, column, target in LINKS)

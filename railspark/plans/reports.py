@@ -154,23 +154,6 @@ def travel_schedule(t: RailTables) -> DataFrame:
             .orderBy("travel_id", "travel_stop_number"))
 
 
-TRAVEL_SCHEDULE_SQL = """
-SELECT t.travel_id, t.travel_train, t.travel_departure, r.travel_stop_number,
-       s.station_name, s.station_city,
-       r.travel_distance AS distance_from_start_km, r.travel_price AS price_from_start,
-       CASE WHEN r.arrival_offset_minutes IS NULL THEN t.travel_departure
-            ELSE t.travel_departure + r.arrival_offset_minutes * INTERVAL 1 MINUTE
-       END AS scheduled_arrival,
-       CASE WHEN r.departure_offset_minutes IS NULL THEN t.travel_departure
-            ELSE t.travel_departure + r.departure_offset_minutes * INTERVAL 1 MINUTE
-       END AS scheduled_departure
-FROM travel t
-JOIN travel_route r ON r.travel_id = t.travel_id
-JOIN station s ON s.station_id = r.travel_station_stop_id
-ORDER BY t.travel_id, r.travel_stop_number
-"""
-
-
 def ticket_details(t: RailTables) -> DataFrame:
     """Tickets with passenger, account, train, both end stations and seat number.
 

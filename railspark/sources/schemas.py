@@ -75,6 +75,8 @@ ROUTE_CHANGE = _schema(("change_id", T.LongType()), ("travel_id", T.LongType()),
                        ("new_stop_number", T.IntegerType()),
                        ("travel_station_stop_id", T.LongType()), ("changed_at", NTZ))
 
+STATION_LOOKUP = _schema(("lookup_id", T.LongType()), ("typed_name", T.StringType()), ("typed_at", NTZ))
+
 TABLES: dict[str, T.StructType] = {
     "station": STATION,
     "station_feature": STATION_FEATURE,
@@ -88,4 +90,5 @@ TABLES: dict[str, T.StructType] = {
     "booking_request": BOOKING_REQUEST,
     "search_request": SEARCH_REQUEST,
     "route_change": ROUTE_CHANGE,
+    "station_lookup": STATION_LOOKUP,
 }

@@ -66,3 +66,4 @@ class RailTables:
     booking_request = property(lambda self: self.table("booking_request"))
     search_request = property(lambda self: self.table("search_request"))
     route_change = property(lambda self: self.table("route_change"))
+    station_lookup = property(lambda self: self.table("station_lookup"))

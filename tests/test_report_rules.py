@@ -43,6 +43,22 @@ def t(spark):
                           _hold(7, 11, "HELD", T0 + HOUR, end=9)])
 
 
+def test_travel_schedule_falls_back_to_the_departure(spark):
+    stops = [(3, 103, 50, None), (1, 101, None, 0), (2, 102, 20, 25), (4, 999, 60, None)]
+    t = tables(
+        spark, station=[{"station_id": i, "station_name": n, "station_city": "X"} for i, n in ((101, "A"), (102, "B"), (103, "C"))],
+        travel=[{"travel_id": 1, "travel_departure": T0, "travel_train": "T1"}],
+        travel_route=[{"travel_id": travel, "travel_stop_number": n, "travel_station_stop_id": station,
+                       "travel_distance": 10 * n, "travel_price": money(n), "arrival_offset_minutes": arrival,
+                       "departure_offset_minutes": departure}
+                      for travel in (1, 2) for n, station, arrival, departure in stops])
+    minute = dt.timedelta(minutes=1)
+    assert [tuple(r) for r in R.travel_schedule(t).collect()] == [  # stop 4 has no station, travel 2 is unknown
+        (1, "T1", T0, 1, "A", "X", 10, money(1), T0, T0),
+        (1, "T1", T0, 2, "B", "X", 20, money(2), T0 + 20 * minute, T0 + 25 * minute),
+        (1, "T1", T0, 3, "C", "X", 30, money(3), T0 + 50 * minute, T0)]
+
+
 def test_ticket_details_drop_rows_without_passenger_account_or_stop(t):
     rows = {r.ticket_id: r for r in R.ticket_details(t).collect()}
     assert set(rows) == {1, 2, 3}  # 4 has no account, 5 ends at an unknown stop

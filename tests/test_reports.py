@@ -13,7 +13,6 @@ CASES = [
     (R.tickets_with_users, R.TICKETS_WITH_USERS_SQL),
     (R.route_stations, R.ROUTE_STATIONS_SQL),
     (R.purchase_history, R.PURCHASE_HISTORY_SQL),
-    (R.travel_schedule, R.TRAVEL_SCHEDULE_SQL),
     (R.sales_totals, R.SALES_TOTALS_SQL),
     (R.travel_sales, R.TRAVEL_SALES_SQL),
     (R.above_average_spenders, R.ABOVE_AVERAGE_SPENDERS_SQL),
@@ -29,8 +28,3 @@ def test_report_matches_sql(spark, report, sql, scale):
 
     root = data_dir(scale)
     assert_matches_sql(report(RailTables.load(spark, root)), root, sql)
-
-
-def test_ordered_reports_keep_their_order(spark, small_dir):
-    t = RailTables.load(spark, small_dir)
-    assert_matches_sql(R.travel_schedule(t), small_dir, R.TRAVEL_SCHEDULE_SQL, ordered=True)

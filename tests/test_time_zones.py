@@ -3,6 +3,7 @@
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from railspark import RailTables
 from railspark.plans import reports, search
@@ -22,14 +23,15 @@ def far_zone(spark):
 def test_time_arithmetic_ignores_the_session_zone(spark, far_zone):
     root = data_dir("odd")
     t = RailTables.load(spark, root)
-    assert_matches_sql(reports.travel_schedule(t), root, reports.TRAVEL_SCHEDULE_SQL)
+    late = reports.travel_schedule(t).filter("scheduled_departure > travel_departure")
+    minutes = F.timestamp_diff("MINUTE", "travel_departure", "scheduled_departure")
+    assert late.count() > 0 and late.join(t.travel_route, ["travel_id", "travel_stop_number"]) \
+        .filter(minutes != F.col("departure_offset_minutes")).count() == 0
     assert_matches_sql(search.connection_request_check(t), root,
                        search.CONNECTION_REQUEST_CHECK_SQL)
 
 
 def test_stream_windows_ignore_the_session_zone(spark, far_zone):
-    from pyspark.sql import functions as F
-
     root = data_dir("sf0.001")
     got = S.run_request_volume(spark, root, tempfile.mkdtemp(prefix="railspark-zone-"))
     log = RailTables.load(spark, root).booking_request.dropDuplicates(["request_id"])
