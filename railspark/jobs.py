@@ -22,7 +22,7 @@ from railspark.plans import (
 from railspark.session import cut_lineage, ensure_checkpoint_dir, new_work_dir
 from railspark.sources.tables import RailTables
 from railspark.sources.warehouse import publish_tables, read_published
-from railspark.streaming import streams
+from railspark.streaming import streams, visits
 
 
 def _tables(spark: SparkSession, root: str) -> RailTables:
@@ -450,6 +450,12 @@ def hold_outcomes_stream(spark: SparkSession, root: str, target: str | None = No
     return streams.run_hold_outcomes(spark, root, target or new_work_dir(spark, "hold_outcomes_stream"))
 
 
+def booking_sessions_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Group each client's booking requests from the stream into visits."""
+    ensure_checkpoint_dir(spark)
+    return visits.run_booking_sessions(spark, root, target or new_work_dir(spark, "booking_sessions_stream"))
+
+
 def monthly_sales_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     ensure_checkpoint_dir(spark)
     return streams.run_monthly_sales(spark, root, target or new_work_dir(spark, "monthly_sales_stream"))

@@ -48,7 +48,7 @@ def read_stream(spark: SparkSession, root: str, name: str,
     return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
-def _run(query_builder, checkpoint: str) -> None:
+def run_available(query_builder, checkpoint: str) -> None:
     query = (query_builder.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -64,7 +64,7 @@ def booking_dedup(requests: DataFrame) -> DataFrame:
 def run_booking_dedup(spark: SparkSession, root: str, work: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     stream = booking_dedup(read_stream(spark, root, "booking_request", max_files_per_trigger))
-    _run(stream.writeStream.format("parquet").option("path", f"{work}/out")
+    run_available(stream.writeStream.format("parquet").option("path", f"{work}/out")
          .outputMode("append"), f"{work}/checkpoint")
     return spark.read.schema(TABLES["booking_request"]).parquet(f"{work}/out")
 
@@ -91,7 +91,7 @@ def run_request_volume(spark: SparkSession, root: str, work: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     log = BatchLog(spark, f"{work}/log")
     stream = request_volume(read_stream(spark, root, "booking_request", max_files_per_trigger))
-    _run(stream.writeStream.outputMode("update").foreachBatch(_append(log, "request_volume")),
+    run_available(stream.writeStream.outputMode("update").foreachBatch(_append(log, "request_volume")),
          f"{work}/checkpoint")
     return log.latest_per_key("request_volume", ["window_start", "request_kind", "channel"])
 
@@ -121,7 +121,7 @@ def run_search_demand(spark: SparkSession, root: str, work: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     log = BatchLog(spark, f"{work}/log")
     stream = search_demand(read_stream(spark, root, "search_request", max_files_per_trigger))
-    _run(stream.writeStream.outputMode("update").foreachBatch(_append(log, "search_demand")),
+    run_available(stream.writeStream.outputMode("update").foreachBatch(_append(log, "search_demand")),
          f"{work}/checkpoint")
     return log.latest_per_key("search_demand", ["hour_start", "from_key", "to_key"])
 
@@ -178,7 +178,7 @@ def run_monthly_sales(spark: SparkSession, root: str, work: str,
     """Keep the monthly table up to date batch by batch; returns its newest version."""
     log = BatchLog(spark, f"{work}/log")
     tickets = read_stream(spark, root, "ticket", max_files_per_trigger)
-    _run(tickets.writeStream.foreachBatch(_monthly_merge(log)), f"{work}/checkpoint")
+    run_available(tickets.writeStream.foreachBatch(_monthly_merge(log)), f"{work}/checkpoint")
     return log.latest_batch("monthly").orderBy(F.col("sale_month").desc())
 
 
@@ -274,7 +274,7 @@ def run_hold_outcomes(spark: SparkSession, root: str, work: str,
                      "end_stop_number", "requested_at")
              .dropDuplicates(["request_id"]))
     reservations = read_table(spark, root, "seat_reservation")
-    _run(holds.writeStream.foreachBatch(_hold_merge(log, reservations)), f"{work}/checkpoint")
+    run_available(holds.writeStream.foreachBatch(_hold_merge(log, reservations)), f"{work}/checkpoint")
     outcomes = log.latest_group("outcomes", "seat_id")
     publish_tables(spark, {"seat_reservation": reservations.unionByName(
         accepted_holds(outcomes, log.read("requests"), reservations))}, _hold_tables(log, work))
@@ -366,7 +366,7 @@ def run_purchase_stream(spark: SparkSession, root: str, work: str,
                     & F.col("user_id").isNotNull())
             .select("request_id", "reservation_id", "user_id")
             .dropDuplicates(["request_id"]))
-    _run(buys.writeStream.foreachBatch(_purchase_batch(log, base)), f"{work}/checkpoint")
+    run_available(buys.writeStream.foreachBatch(_purchase_batch(log, base)), f"{work}/checkpoint")
     return log.read("outcomes").drop("batch_id")
 
 
