@@ -117,7 +117,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_
     candidates = (found.select("_of", F.explode("marks").alias("mark"))
                   .join(windows, "mark").groupBy("_of")
                   .agg(F.collect_set(F.struct("size", "window", "items")).alias("_candidates")))
-    joined = docs.join(candidates, F.col(id_column).eqNullSafe(F.col("_of")), "left").drop("_of")
+    joined = docs.join(candidates, docs[id_column].eqNullSafe(candidates["_of"]), "left").drop(candidates["_of"])
     return add_columns(joined, [F.col(text_column).cast("binary"), F.col("_candidates")],
                        lambda: _hits, "n_words long, n_hit long, items array<string>") \
         .drop("_candidates")

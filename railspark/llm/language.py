@@ -8,10 +8,10 @@ the sums give its probability.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +26,7 @@ MOST_WORDS = 20_000
 LONGEST_GRAM = 5
 REMEMBERED_WORDS = 300_000
 
-_letters = re.compile(r"[^\W\d_]+").findall
+_letters = regex.compile(r"\p{L}+").findall
 
 
 def words(text: str) -> list[str]:

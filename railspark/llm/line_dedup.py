@@ -154,7 +154,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id",
                 .filter("first < last or unnamed and first is not null").select("line", "first"))
     dropped = (suspected.join(repeated, "line").filter("doc_id is null or doc_id > first")
                .groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("line").alias("_dropped")))
-    joined = docs.join(dropped, F.col(id_column).eqNullSafe(F.col("_of")), "left").drop("_of")
+    joined = docs.join(dropped, docs[id_column].eqNullSafe(dropped["_of"]), "left").drop(dropped["_of"])
     return add_columns(joined, [F.col(text_column).cast("binary"), F.col("_dropped")],
                        lambda: _cleaned,
                        f"`{text_column}` string, n_lines long, n_dropped long").drop("_dropped")

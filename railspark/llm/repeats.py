@@ -93,7 +93,7 @@ def _first_of_several(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _joined(docs: DataFrame, found: DataFrame, id_column: Column) -> DataFrame:
-    return docs.join(found, id_column.eqNullSafe(found["_of"]), "left").drop("_of")
+    return docs.join(found, id_column.eqNullSafe(found["_of"]), "left").drop(found["_of"])
 
 
 def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id",

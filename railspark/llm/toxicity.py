@@ -133,7 +133,8 @@ def maximal_segments(weights: list[tuple[int, float]], other: float) -> list[tup
     ``weights`` has the place and weight of each word with a positive weight, in order;
     all other words weigh ``other``, which is negative.
     """
-    found: list[tuple[int, int, float, float]] = []  # with the sums before and after
+    # With the sums before and after, and the last earlier segment whose sum before is smaller.
+    found: list[tuple[int, int, float, float, int]] = []
     total, following = 0.0, 0
     for place, weight in weights:
         before = total + (place - following) * other
@@ -142,13 +143,13 @@ def maximal_segments(weights: list[tuple[int, float]], other: float) -> list[tup
         while True:
             skipped = len(found) - 1
             while skipped >= 0 and found[skipped][2] >= start:
-                skipped -= 1
+                skipped = found[skipped][4]
             if skipped < 0 or found[skipped][3] >= total:
                 break
-            first, _, start, _ = found[skipped]
+            first, _, start, *_ = found[skipped]
             del found[skipped:]
-        found.append((first, place, start, total))
-    return [(first, last, after - before) for first, last, before, after in found]
+        found.append((first, place, start, total, skipped))
+    return [(first, last, after - before) for first, last, before, after, _ in found]
 
 
 def chance_of(sums: list[float], n_words: int, rate: float) -> float:

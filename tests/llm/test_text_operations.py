@@ -13,7 +13,7 @@ from railspark.llm.chat import chat_examples, conversation_digests, parsed_turns
 from railspark.llm.components import connected_components
 from railspark.llm.decontamination import benchmark_hits
 from railspark.llm.hamming import nearest_codes, sign_code
-from railspark.llm.language import fit_languages, identify_language
+from railspark.llm.language import fit_languages, identify_language, words
 from railspark.llm.line_dedup import drop_repeated_lines
 from railspark.llm.near_duplicates import near_duplicates
 from railspark.llm.repeats import cut_repeated_passages
@@ -87,7 +87,7 @@ def test_repeated_lines_stay_in_the_first_document(docs):
         lines = (text or "").split("\n")
         kept = [x for x in lines if len(key(x)) < 10 or first[key(x)] == order(doc_id)]
         expected.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
-    result = drop_repeated_lines(docs.drop("_of"))
+    result = drop_repeated_lines(docs)
     got = [(r.doc_id, r.text, r.n_lines, r.n_dropped) for r in result.collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
 
@@ -99,7 +99,7 @@ def test_repeated_passages_are_cut(docs):
         earlier = {other[i:i + 50] for doc, other in texts if doc < own for i in range(len(other) - 49)}
         gone = {j for i in range(len(data) - 49) if data[i:i + 50] in earlier for j in range(i, i + 50)}
         expected.append((len(data), bytes(b for i, b in enumerate(data) if i not in gone)))
-    short = docs.drop("_of").withColumn("text", F.substring(F.col("text").cast("binary"), 1, 4000))
+    short = docs.withColumn("text", F.substring(F.col("text").cast("binary"), 1, 4000))
     got = [(r.n_bytes, bytes(r.kept)) for r in cut_repeated_passages(short).collect()]
     assert sorted(got) == sorted(expected)
 
@@ -129,7 +129,7 @@ def test_benchmark_windows_are_found(spark, docs):
         expected.append((doc_id, len(found), len(hit), sorted(hits)))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = [(r.doc_id, r.n_words, r.n_hit, r["items"])
-           for r in benchmark_hits(docs.drop("_of"), benchmark).collect()]
+           for r in benchmark_hits(docs, benchmark).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
@@ -195,6 +195,32 @@ def test_maximal_segments():
     assert maximal_segments([(0, 2.0), (3, 3.0)], -0.5) == [(0, 3, pytest.approx(4.0))]
 
 
+def test_maximal_segments_match_trying_all_spans():
+    def longest_first(values, start):
+        """The best span of ``values``, then those of what is left on both sides."""
+        spans = [(sum(values[i:j]), i - j, i, j) for i in range(len(values)) for j in range(i + 1, len(values) + 1)]
+        best = max(spans, default=(0,))
+        if best[0] <= 0:
+            return []
+        total, _, i, j = max(s for s in spans if s[0] == best[0])
+        return longest_first(values[:i], start) + [(start + i, start + j - 1, total)] + longest_first(values[j:], start + j)
+
+    for _ in range(200):
+        values = [draw.choice([-1.0, -1.0, 0.7, 1.31, 2.13, 0.19 + draw.random()]) for _ in range(draw.randint(0, 14))]
+        got = maximal_segments([(i, v) for i, v in enumerate(values) if v > 0], -1.0)
+        assert [(a, b, pytest.approx(s)) for a, b, s in longest_first(values, 0)] == got
+
+
+def test_segments_take_linear_time():
+    # Rising sums make each new segment look at all earlier ones, unless they are skipped.
+    maximal_segments([(3 * i, 1.0) for i in range(300_000)], -0.6)
+    maximal_segments([(3 * i, 1.0) for i in range(300_000)], -0.4)
+
+
+def test_numbers_are_no_letters():
+    assert words("x² ½ Ⅷ 3 _ Éa") == ["x", "éa"]
+
+
 def test_held_out_toxicity_and_language(spark):
     # Both the languages and the rude words are made up for the test.
     first, second = ([a + b for a in x for b in y] for x, y in (
