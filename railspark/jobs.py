@@ -14,15 +14,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railspark.plans import (
-    approx, booking, changes, generate, history, journeys, lookups, maintenance, quality, reports, sales,
+    approx, booking, changes, forecast, generate, history, journeys, lookups, maintenance, quality, reports, sales,
     search, suggestions, validation,
 )
 from railspark.session import cut_lineage, ensure_checkpoint_dir, new_work_dir
 from railspark.sources.tables import RailTables
 from railspark.sources.warehouse import publish_tables, read_published
-from railspark.streaming import streams, visits
+from railspark.streaming import conversions, streams, visits
 
 
 def _tables(spark: SparkSession, root: str) -> RailTables:
@@ -119,6 +120,10 @@ def sales_subtotals(spark: SparkSession, root: str) -> DataFrame:
     return sales.sales_subtotals(_tables(spark, root))
 
 
+def travel_sales_forecast(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    return forecast.travel_sales_forecast(_tables(spark, root), as_of)
+
+
 # lookups: each defaults to the busiest key of the data
 def user_tickets(spark: SparkSession, root: str, email: str | None = None) -> DataFrame:
     t = _tables(spark, root)
@@ -417,6 +422,17 @@ def assign_segments(spark: SparkSession, root: str) -> DataFrame:
     return generate.assign_segments(_tables(spark, root))
 
 
+def sample_bookings_generate(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Book a drawn seat for each profile without a ticket; publish tickets, reservations and accounts."""
+    t = _tables(spark, root)
+    outcomes = cut_lineage(generate.sample_bookings(t))
+    publish_tables(spark, generate.booked_tables(t, outcomes),
+                   target or new_work_dir(spark, "sample_bookings_generate"))
+    return outcomes.filter("error_code is null").select(
+        "profile_id", "reservation_id", "ticket_id", "seat_id", "start_stop_number", "end_stop_number",
+        F.col("price").alias("ticket_price"))
+
+
 def sample_data_generate(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Generate all five sample tables at the stored sizes and write them."""
     t = _tables(spark, root)
@@ -456,6 +472,12 @@ def booking_sessions_stream(spark: SparkSession, root: str, target: str | None =
     return visits.run_booking_sessions(spark, root, target or new_work_dir(spark, "booking_sessions_stream"))
 
 
+def hold_conversion_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Follow each seat hold until its purchase is requested or it lapses."""
+    ensure_checkpoint_dir(spark)
+    return conversions.run_hold_conversion(spark, root, target or new_work_dir(spark, "hold_conversion_stream"))
+
+
 def monthly_sales_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     ensure_checkpoint_dir(spark)
     return streams.run_monthly_sales(spark, root, target or new_work_dir(spark, "monthly_sales_stream"))
