@@ -1,14 +1,19 @@
-"""Passages that an earlier document has too: prefix doubling over byte positions.
+"""Passages that an earlier document has too: strings of 50 bytes by prefix doubling.
 
-Two strings of 50 bytes are equal if their first and their second 25 bytes are.  So the
-25 bytes from each position on get a rank, and the pair of ranks at a position and 25
-bytes further on stands for the 50 bytes there.  Ranks are 64-bit names of the bytes,
-put together from names of 2, 4, 8 and 16 bytes, so they need no numbering.
+Ranks stand for ever longer strings: those of 2, 4, 8, 16 and 25 bytes from a position on are
+put together from two ranks of shorter ones, at growing offsets, and a pair of ranks 25 bytes
+apart stands for 50 bytes.  Ranks are 64-bit names of the bytes, so they need no numbering.
+After each of three steps, Spark groups ranks, and only what is not yet decided goes on:
 
-First, Spark groups single ranks, and positions whose rank no other document has are out.
-Of the ranks within 50 bytes, the smallest alone is compared: equal strings have the same
-smallest rank, and neighbouring positions mostly share theirs.  Only positions that are
-left have their pairs of ranks grouped, to find the first document that has each string.
+*Marks.*  Of the ranks within 50 bytes the smallest is their mark.  Equal strings have equal
+marks, and neighbouring positions mostly share theirs.  Strings whose mark is in one text
+only are unique.
+
+*Runs.*  Neighbouring strings with one mark are a run.  A run that an earlier document has as
+a whole is repeated, which settles copies and all but the ends of shared passages.
+
+*Strings.*  What is left are marks with several different runs.  Only for those, and only in
+the first document that has each run, are single strings compared.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railspark.llm.arrow import add_columns, map_rows
+from railspark.llm.hash_filter import hash_filter, may_contain
 from railspark.llm.words import mixed
 from railspark.session import cut_lineage
 
@@ -25,13 +31,15 @@ HALF = 25
 LENGTH = 2 * HALF
 # Positions handled at once, which bounds memory for very long texts.
 BLOCK = 1 << 20
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_PAIR = np.dtype([("a", np.int64), ("b", np.int64)])
 
 
 def ranks(data: np.ndarray) -> np.ndarray:
     """The rank of the 25 bytes from each position on."""
     names = mixed(data.astype(np.uint64) + np.uint64(1))
     for step in (1, 2, 4, 8, HALF - 16):
-        names = mixed(names[:-step] * np.uint64(0x9E3779B97F4A7C15) + names[step:])
+        names = mixed(names[:-step] * _FACTOR + names[step:])
     return names
 
 
@@ -43,57 +51,113 @@ def _blocks(text: bytes | None):
 
 
 def _smallest(names: np.ndarray) -> np.ndarray:
-    """The smallest rank within the 50 bytes from each position on."""
+    """The mark of the 50 bytes from each position on."""
     for step in (1, 2, 4, 8, HALF + 1 - 16):
         names = np.minimum(names[:-step], names[step:])
     return names.view(np.int64)
 
 
-def _single(doc_id, text):
-    for _, names in _blocks(text):
-        yield doc_id, np.unique(_smallest(names))
+def _runs(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start of each run, and its mark and sum as a pair.
+
+    The sum is over names of the run's strings, so runs with one sum have the same strings.
+    """
+    marks = _smallest(names)
+    starts = np.flatnonzero(np.concatenate([[True], marks[1:] != marks[:-1]]))
+    runs = np.empty(len(starts), _PAIR)
+    runs["a"] = marks[starts]
+    runs["b"] = mixed(np.add.reduceat(mixed(names[:-HALF] * _FACTOR + names[HALF:]), starts)).view(np.int64)
+    return starts, runs
+
+
+def _pairs(names: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The pairs of ranks that stand for the 50 bytes from the positions ``at`` on."""
+    pairs = np.empty(len(at), _PAIR)
+    pairs["a"], pairs["b"] = names[at].view(np.int64), names[at + HALF].view(np.int64)
+    return pairs
 
 
-def _pairs(doc_id, text, shared):
-    if shared:
-        known = np.array(shared, np.int64)
+def _strings_of(starts: np.ndarray, chosen: np.ndarray, count: int) -> np.ndarray:
+    """The positions, of ``count``, that lie in chosen runs."""
+    return np.flatnonzero(np.repeat(chosen, np.diff(np.append(starts, count))))
+
+
+def _text_marks(text):
+    found = [np.unique(_smallest(names)) for _, names in _blocks(text)]
+    if found:
+        yield (np.unique(np.concatenate(found)),)
+
+
+def _shared_runs(known: np.ndarray):
+    def of_row(doc_id, text):
         for _, names in _blocks(text):
-            at = np.flatnonzero(np.isin(_smallest(names), known))
-            both = np.unique(np.stack([names[at], names[at + HALF]]).view(np.int64), axis=1)
-            if both.size:
-                yield doc_id, both[0], both[1]
+            _, runs = _runs(names)
+            if len(runs := np.unique(runs[may_contain(known, runs["a"])])):
+                yield doc_id, runs["a"], runs["b"]
+    return of_row
 
 
-def _cut(text, repeated):
+def _open_strings(known: np.ndarray):
+    def of_row(doc_id, id_hash, text):
+        for _, names in _blocks(text):
+            starts, runs = _runs(names)
+            chosen = may_contain(known, runs["a"] ^ runs["b"] ^ id_hash)
+            if chosen.any():
+                pairs = np.unique(_pairs(names, _strings_of(starts, chosen, len(names) - HALF)))
+                yield doc_id, pairs["a"], pairs["b"]
+    return of_row
+
+
+def _known(rows) -> np.ndarray:
+    return np.array([(r["a"], r["b"]) for r in rows or ()], _PAIR)
+
+
+def _among(pairs: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which pairs are known; pairs are slow to compare, so only likely ones are."""
+    found = np.isin(pairs["b"], known["b"])
+    found[found] = np.isin(pairs[found], known)
+    return found
+
+
+def _cut(text, runs, strings):
     """The rest of the text, its length before, and the removed spans."""
     data = np.frombuffer(text or b"", np.uint8)
-    if not repeated:
+    if not runs and not strings:
         return text or b"", len(data), []
-    pair = np.dtype([("a", np.int64), ("b", np.int64)])
-    known = np.array([(r["a"], r["b"]) for r in repeated], pair)
+    known_runs, known_strings = _known(runs), _known(strings)
     covered = np.zeros(len(data) + 1, np.int32)
     for start, names in _blocks(text):
-        own = np.empty(len(names) - HALF, pair)
-        own["a"], own["b"] = names[:-HALF].view(np.int64), names[HALF:].view(np.int64)
-        maybe = np.flatnonzero(np.isin(own["a"], known["a"]))
-        at = start + maybe[np.isin(own[maybe], known)]
-        np.add.at(covered, at, 1)
-        np.add.at(covered, at + LENGTH, -1)
+        starts, own = _runs(names)
+        at = _strings_of(starts, _among(own, known_runs), len(names) - HALF)
+        if len(known_strings):
+            every = np.arange(len(names) - HALF)
+            at = np.union1d(at, np.flatnonzero(_among(_pairs(names, every), known_strings)))
+        covered[start + at] += 1
+        covered[start + at + LENGTH] -= 1
     gone = covered.cumsum()[:-1] > 0
     edges = np.flatnonzero(np.diff(np.concatenate([[0], gone.view(np.int8), [0]]))).tolist()
     spans = [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])]
     return data[~gone].tobytes(), len(data), spans
 
 
-def _first_of_several(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys that several documents have, with the first document's id."""
-    return (rows.groupBy(*keys).agg(F.min("_of").alias("first"), F.max("_of").alias("last"),
-                                    F.max(F.col("_of").isNull()).alias("unnamed"))
-            .filter("first < last or unnamed and first is not null").select(*keys, "first"))
+def _exploded(rows: DataFrame) -> DataFrame:
+    return rows.select("_of", F.explode(F.arrays_zip("a", "b")).alias("p")).select("_of", "p.a", "p.b")
+
+
+def _repeated(rows: DataFrame, firsts: DataFrame, name: str) -> DataFrame:
+    """Per document, the pairs that an earlier one has too."""
+    several = firsts.filter("first < last or unnamed and first is not null").select("a", "b", "first")
+    return (rows.join(several, ["a", "b"]).filter("_of is null or _of > first")
+            .select("_of", F.struct("a", "b").alias("pair"), F.lit(name).alias("kind")))
+
+
+def _firsts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("a", "b").agg(F.min("_of").alias("first"), F.max("_of").alias("last"),
+                                      F.max(F.col("_of").isNull()).alias("unnamed"))
 
 
-def _joined(docs: DataFrame, found: DataFrame, id_column: Column) -> DataFrame:
-    return docs.join(found, id_column.eqNullSafe(found["_of"]), "left").drop(found["_of"])
+def _sent_filter(hashes: DataFrame):
+    return hashes.sparkSession.sparkContext.broadcast(hash_filter(cut_lineage(hashes)))
 
 
 def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id",
@@ -109,19 +173,29 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id",
     are one document, and rows with a null id are one after all others.
     """
     text, doc_id = F.col(text_column).cast("binary"), F.col(id_column)
-    id_type = docs.schema[id_column].dataType.simpleString()
-    source = docs.select(doc_id.alias("_id"), text.alias("_text"))
-    single = (map_rows(source, lambda: _single, f"_of {id_type}, marks array<long>")
-              .select("_of", F.explode("marks").alias("mark")))
-    shared = (single.join(_first_of_several(single, ["mark"]), "mark")
-              .groupBy("_of").agg(F.collect_set("mark").alias("_marks")))
-    pairs = cut_lineage(map_rows(
-        _joined(source, shared, F.col("_id")), lambda: _pairs,
-        f"_of {id_type}, a array<long>, b array<long>"))
-    pairs = pairs.select("_of", F.explode(F.arrays_zip("a", "b")).alias("p")).select("_of", "p.a", "p.b")
-    repeated = (pairs.join(_first_of_several(pairs, ["a", "b"]), ["a", "b"])
-                .filter("_of is null or _of > first")
-                .groupBy("_of").agg(F.collect_set(F.struct("a", "b")).alias("_repeated")))
-    return add_columns(_joined(docs, repeated, doc_id), [text, F.col("_repeated")], lambda: _cut,
+    id_hash = F.xxhash64(doc_id)
+    pairs_schema = f"_of {docs.schema[id_column].dataType.simpleString()}, a array<long>, b array<long>"
+
+    marks = map_rows(docs.select(text), lambda: _text_marks, "marks array<long>") \
+        .select(F.explode("marks").alias("mark"))
+    shared = _sent_filter(marks.groupBy("mark").count().filter("count > 1").select("mark"))
+    runs = _exploded(cut_lineage(map_rows(
+        docs.select(doc_id, text), lambda: _shared_runs(shared.value), pairs_schema)))
+    first_runs = cut_lineage(_firsts(runs))
+
+    undecided = first_runs.groupBy("a").count().filter("count > 1").select("a")
+    owned = first_runs.join(undecided, "a", "left_semi").select(
+        F.col("a").bitwiseXOR(F.col("b")).bitwiseXOR(F.xxhash64("first")).alias("hash")).distinct()
+    opened = _sent_filter(owned)
+    strings = _exploded(cut_lineage(map_rows(
+        docs.select(doc_id, id_hash, text), lambda: _open_strings(opened.value), pairs_schema)))
+
+    def listed(kind: str) -> Column:
+        return F.collect_list(F.when(F.col("kind") == kind, F.col("pair"))).alias(f"_{kind}")
+
+    found = _repeated(runs, first_runs, "runs").unionByName(_repeated(strings, _firsts(strings), "strings")) \
+        .groupBy("_of").agg(listed("runs"), listed("strings"))
+    joined = docs.join(found, doc_id.eqNullSafe(found["_of"]), "left").drop(found["_of"])
+    return add_columns(joined, [text, F.col("_runs"), F.col("_strings")], lambda: _cut,
                        "kept binary, n_bytes long, removed array<struct<start:long,end:long>>") \
-        .drop("_repeated")
+        .drop("_runs", "_strings")
