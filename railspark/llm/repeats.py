@@ -19,7 +19,7 @@ the first document that has each run, are single strings compared.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railspark.llm.arrow import add_columns, map_rows
@@ -108,52 +108,39 @@ def _open_strings(known: np.ndarray):
     return of_row
 
 
-def _known(rows) -> np.ndarray:
-    return np.array([(r["a"], r["b"]) for r in rows or ()], _PAIR)
+def _cut(known_runs: np.ndarray, known_strings: np.ndarray):
+    """A function that gives the rest of a text, its length before, and the removed spans.
 
-
-def _among(pairs: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which pairs are known; pairs are slow to compare, so only likely ones are."""
-    found = np.isin(pairs["b"], known["b"])
-    found[found] = np.isin(pairs[found], known)
-    return found
-
-
-def _cut(text, runs, strings):
-    """The rest of the text, its length before, and the removed spans."""
-    data = np.frombuffer(text or b"", np.uint8)
-    if not runs and not strings:
-        return text or b"", len(data), []
-    known_runs, known_strings = _known(runs), _known(strings)
-    covered = np.zeros(len(data) + 1, np.int32)
-    for start, names in _blocks(text):
-        starts, own = _runs(names)
-        at = _strings_of(starts, _among(own, known_runs), len(names) - HALF)
-        if len(known_strings):
-            every = np.arange(len(names) - HALF)
-            at = np.union1d(at, np.flatnonzero(_among(_pairs(names, every), known_strings)))
-        covered[start + at] += 1
-        covered[start + at + LENGTH] -= 1
-    gone = covered.cumsum()[:-1] > 0
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], gone.view(np.int8), [0]]))).tolist()
-    spans = [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])]
-    return data[~gone].tobytes(), len(data), spans
-
-
-def _exploded(rows: DataFrame) -> DataFrame:
-    return rows.select("_of", F.explode(F.arrays_zip("a", "b")).alias("p")).select("_of", "p.a", "p.b")
-
-
-def _repeated(rows: DataFrame, firsts: DataFrame, name: str) -> DataFrame:
-    """Per document, the pairs that an earlier one has too."""
-    several = firsts.filter("first < last or unnamed and first is not null").select("a", "b", "first")
-    return (rows.join(several, ["a", "b"]).filter("_of is null or _of > first")
-            .select("_of", F.struct("a", "b").alias("pair"), F.lit(name).alias("kind")))
+    What was compared and isn't the document's own is an earlier one's.
+    """
+    def of_row(id_hash, text, own_runs, own_strings):
+        data = np.frombuffer(text or b"", np.uint8)
+        covered = np.zeros(len(data) + 1, np.int32)
+        first_runs, first_strings = (np.array(own or (), np.int64) for own in (own_runs, own_strings))
+        for start, names in _blocks(text):
+            starts, runs = _runs(names)
+            hashes = runs["a"] ^ runs["b"]
+            repeated = may_contain(known_runs, runs["a"]) & ~np.isin(hashes, first_runs)
+            at = _strings_of(starts, repeated, len(names) - HALF)
+            opened = _strings_of(starts, ~repeated & may_contain(known_strings, hashes ^ id_hash), len(names) - HALF)
+            pairs = _pairs(names, opened)
+            at = np.concatenate([at, opened[~np.isin(pairs["a"] ^ pairs["b"], first_strings)]])
+            covered[start + at] += 1
+            covered[start + at + LENGTH] -= 1
+        gone = covered.cumsum()[:-1] > 0
+        if not gone.any():
+            return text or b"", len(data), []
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], gone.view(np.int8), [0]]))).tolist()
+        spans = [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])]
+        return data[~gone].tobytes(), len(data), spans
+    return of_row
 
 
 def _firsts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("a", "b").agg(F.min("_of").alias("first"), F.max("_of").alias("last"),
-                                      F.max(F.col("_of").isNull()).alias("unnamed"))
+    """The first document of each pair, and a hash that tells its pairs apart."""
+    return (rows.select("_of", F.explode(F.arrays_zip("a", "b")).alias("p"))
+            .groupBy("p.a", "p.b").agg(F.min("_of").alias("_of"))
+            .select("_of", "a", F.col("a").bitwiseXOR(F.col("b")).alias("hash")))
 
 
 def _sent_filter(hashes: DataFrame):
@@ -179,23 +166,21 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id",
     marks = map_rows(docs.select(text), lambda: _text_marks, "marks array<long>") \
         .select(F.explode("marks").alias("mark"))
     shared = _sent_filter(marks.groupBy("mark").count().filter("count > 1").select("mark"))
-    runs = _exploded(cut_lineage(map_rows(
+    runs = cut_lineage(_firsts(map_rows(
         docs.select(doc_id, text), lambda: _shared_runs(shared.value), pairs_schema)))
-    first_runs = cut_lineage(_firsts(runs))
-
-    undecided = first_runs.groupBy("a").count().filter("count > 1").select("a")
-    owned = first_runs.join(undecided, "a", "left_semi").select(
-        F.col("a").bitwiseXOR(F.col("b")).bitwiseXOR(F.xxhash64("first")).alias("hash")).distinct()
-    opened = _sent_filter(owned)
-    strings = _exploded(cut_lineage(map_rows(
-        docs.select(doc_id, id_hash, text), lambda: _open_strings(opened.value), pairs_schema)))
-
-    def listed(kind: str) -> Column:
-        return F.collect_list(F.when(F.col("kind") == kind, F.col("pair"))).alias(f"_{kind}")
-
-    found = _repeated(runs, first_runs, "runs").unionByName(_repeated(strings, _firsts(strings), "strings")) \
-        .groupBy("_of").agg(listed("runs"), listed("strings"))
-    joined = docs.join(found, doc_id.eqNullSafe(found["_of"]), "left").drop(found["_of"])
-    return add_columns(joined, [text, F.col("_runs"), F.col("_strings")], lambda: _cut,
+
+    undecided = runs.groupBy("a").count().filter("count > 1").select("a")
+    opened = _sent_filter(runs.join(undecided, "a", "left_semi")
+                          .select(F.col("hash").bitwiseXOR(F.xxhash64("_of")).alias("hash")).distinct())
+    strings = _firsts(map_rows(
+        docs.select(doc_id, id_hash, text), lambda: _open_strings(opened.value), pairs_schema))
+
+    none = F.lit(None).cast("long")
+    own = runs.select("_of", F.col("hash").alias("run"), none.alias("string")) \
+        .union(strings.select("_of", none, "hash")) \
+        .groupBy("_of").agg(F.collect_list("run").alias("_runs"), F.collect_list("string").alias("_strings"))
+    joined = docs.join(own, doc_id.eqNullSafe(own["_of"]), "left").drop(own["_of"])
+    return add_columns(joined, [id_hash, text, F.col("_runs"), F.col("_strings")],
+                       lambda: _cut(shared.value, opened.value),
                        "kept binary, n_bytes long, removed array<struct<start:long,end:long>>") \
         .drop("_runs", "_strings")
