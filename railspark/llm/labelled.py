@@ -21,8 +21,14 @@ def sampled_texts(docs: DataFrame, classes: DataFrame, most: int) -> DataFrame:
     It is small enough to be sent to all tasks as ids, so texts are not shuffled.
     Nulls are left out.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (classes.dropna().distinct().withColumn("_rank", F.row_number().over(order))
+    place = F.xxhash64("doc_id")
+    order = Window.partitionBy("label").orderBy(place, "doc_id")
+    classes = classes.dropna().distinct()
+    # Twice as many as needed, and some, go into the ranking, so it never sees a whole class.
+    sizes = classes.groupBy("label").agg(F.count("*").alias("_size"))
+    likely = (place.cast("double") / 2.0 ** 64 + 0.5) * F.col("_size") <= 2 * most + 100
+    chosen = (classes.join(F.broadcast(sizes), "label").filter(likely).drop("_size")
+              .withColumn("_rank", F.row_number().over(order))
               .filter(F.col("_rank") <= most).drop("_rank"))
     return (docs.filter("text is not null").join(F.broadcast(chosen), "doc_id")
             .select("label", "text"))

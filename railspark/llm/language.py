@@ -12,17 +12,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railspark.llm.arrow import add_columns, sent
 from railspark.llm.labelled import count_terms, sampled_texts
 
 UNDETERMINED = "und"
-# The model is learnt from at most so many texts of a language and holds at most so many
-# of its words.
+# The model is learnt from at most so many texts of a language.
 MOST_TEXTS = 2000
-MOST_WORDS = 20_000
 LONGEST_GRAM = 5
 REMEMBERED_WORDS = 300_000
 
@@ -73,17 +71,14 @@ class LanguageModel:
         return np.zeros(len(self.languages), np.float32)
 
 
-def fit_languages(docs: DataFrame, languages: DataFrame, most_texts: int = MOST_TEXTS,
-                  most_words: int = MOST_WORDS) -> LanguageModel:
+def fit_languages(docs: DataFrame, languages: DataFrame, most_texts: int = MOST_TEXTS) -> LanguageModel:
     """Learn from texts (doc_id, text) and their languages (doc_id, label).
 
-    At most ``most_texts`` texts and ``most_words`` frequent words a language are used.
+    At most ``most_texts`` texts a language are used, and all of their words.
     """
     counts = count_terms(sampled_texts(docs, languages, most_texts), words)
-    order = Window.partitionBy("label").orderBy(F.desc("n"), "term")
-    kept = counts.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= most_words)
     found = defaultdict(Counter)
-    for row in kept.select("label", "term", "n").toLocalIterator():
+    for row in counts.select("label", "term", "n").toLocalIterator():
         found[row.label][row.term] = row.n
     return LanguageModel(found)
 

@@ -28,9 +28,8 @@ from railspark.llm.arrow import add_columns, sent
 from railspark.llm.labelled import count_terms, sampled_texts
 from railspark.session import cut_lineage
 
-# The model is learnt from at most so many texts of a class and holds at most so many terms.
+# The model is learnt from at most so many texts of a class.
 MOST_TEXTS = 10_000
-MOST_TERMS = 50_000
 PREFIXES = (6, 5, 4)
 # Weight of the prior, in words.
 PRIOR_WORDS = 50.0
@@ -86,11 +85,10 @@ def _chance_rate(odds: list[tuple[float, float]], other: float) -> float:
     return low
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = MOST_TEXTS,
-                 most_terms: int = MOST_TERMS) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = MOST_TEXTS) -> ToxicityModel:
     """Learn from texts (doc_id, text) and their labels (doc_id, toxic: 1 or 0).
 
-    At most ``most_texts`` texts of each class and ``most_terms`` terms are used.  A
+    At most ``most_texts`` texts of each class are used, and all terms that mark one.  A
     document with several labels is toxic if one of them says so.  If a class has no
     text, the model knows no terms.
     """
@@ -117,7 +115,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = MOST_TEXT
     kept = (counts.select("term", "toxic", "clean", prior.alias("prior"),
                           (odds[0] - odds[1]).alias("weight"), evidence.alias("evidence"))
             .filter((F.col("weight") >= LEAST_WEIGHT) & (F.col("evidence") >= math.log(n_terms)))
-            .orderBy(F.desc("evidence"), "term").limit(most_terms).collect())
+            .orderBy(F.desc("evidence"), "term").collect())
     words = [row for row in kept if not row.term.endswith("*")]
     clean = [((row.clean + row.prior) / (n_clean + PRIOR_WORDS), row.weight) for row in words]
     in_toxic = min(0.5, sum(row.toxic for row in words) / n_toxic)
