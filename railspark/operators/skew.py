@@ -9,6 +9,8 @@ hot keys with a partial aggregation, gives each fact row of a hot key one of
 ``salts`` salt values (a hash of the row), and copies only the hot keys'
 dimension rows once per salt.  Every other row joins with salt 0, so the
 result is exactly the plain join's.
+
+Rows without any key pile up in the same way in a left join, and are spread too.
 """
 
 from __future__ import annotations
@@ -64,3 +66,17 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                   .withColumn("_salt", F.explode(copies))
                   .drop("_hot"))
     return fact_salted.join(dim_salted, [key, "_salt"], how).drop("_salt")
+
+
+def join_where_known(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """``fact.join(dim, key, "left")`` for a ``key`` (a long) that many rows of ``fact`` lack.
+
+    Rows without a key match nothing, yet a shuffle join deals them all to one task.
+    A second key, a hash of the row where the first is missing, spreads them.
+    """
+    hashed = [c for c, kind in fact.dtypes if "map<" not in kind]
+    spread = F.coalesce(F.col(key), F.xxhash64(*hashed))
+    known = F.col("_known_key")
+    return (fact.join(dim.withColumnRenamed(key, "_known_key"),
+                      (F.col(key) == known) & (spread == known), "left")
+            .drop("_known_key"))

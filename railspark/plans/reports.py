@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railspark.functions import month_start, ntz, plus_minutes
-from railspark.operators.skew import salted_join
+from railspark.operators.skew import join_where_known, salted_join
 from railspark.operators.stops import route_stop_map, stations_small, with_segment_stops
 from railspark.session import cut_lineage
 from railspark.sources.tables import RailTables
@@ -164,8 +164,7 @@ def ticket_details(t: RailTables) -> DataFrame:
     travels = t.travel.select("travel_id", "travel_train")
     tickets = with_segment_stops(t.ticket.join(travels, "travel_id"), stops)
     seats = t.seat.select("seat_id", F.col("seat_number"))
-    return (salted_join(tickets, _people(t), "profile_id")
-            .join(seats, "seat_id", "left")
+    return (join_where_known(salted_join(tickets, _people(t), "profile_id"), seats, "seat_id")
             .select("ticket_id", "ticket_status", "ticket_price", "departure_date",
                     "ticket_created_at", "profile_id", "profile_first_name",
                     "profile_last_name", "user_email", "travel_id", "travel_train",

@@ -1,10 +1,17 @@
 """The salted join returns exactly the plain join, with and without hot keys."""
 
+import contextlib
+import io
+
 import pytest
+from pyspark.sql import functions as F
 
 from railspark import RailTables
 from railspark.operators.skew import hot_keys, salted_join
+from railspark.plans import maintenance, reports, search, validation
+from railspark.plans.quality import orphaned_rows
 from tests.conftest import data_dir
+from tests.frames import T0, money, route, tables
 
 
 def _rows(df, cols):
@@ -48,9 +55,8 @@ def test_left_join_keeps_hot_rows_without_a_dimension_row(spark, no_broadcast):
 
 def test_jobs_agree_when_hot_keys_are_salted(spark, monkeypatch, no_broadcast):
     from railspark.operators import skew
-    from railspark.plans import booking, reports
+    from railspark.plans import booking
     from tests.booking_model import model_buy
-    from tests.frames import T0
     from tests.oracle import assert_matches_sql
 
     # Treat every key with 1 % of the rows as hot, so the salted path runs.
@@ -66,12 +72,51 @@ def test_jobs_agree_when_hot_keys_are_salted(spark, monkeypatch, no_broadcast):
 
 
 def test_small_dimension_is_broadcast_not_salted(spark, small_dir):
-    import contextlib
-    import io
-
     t = RailTables.load(spark, small_dir)
     dim = t.passenger_profile.select("profile_id", "profile_first_name")
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         salted_join(t.ticket, dim, "profile_id").explain()
     assert "BroadcastHashJoin" in out.getvalue() and "_salt" not in out.getvalue()
+
+
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+@pytest.fixture()
+def shuffle_joins(spark):
+    """Joins of large tables: both sides are shuffled, and small partitions stay apart."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture()
+def unseated(spark):
+    """Two hundred tickets of one travel, of which only the first has a seat."""
+    ticket = {"travel_id": 1, "profile_id": 1, "ticket_price": money(1), "departure_date": T0, "start_stop_number": 1,
+              "end_stop_number": 2, "ticket_created_at": T0, "ticket_status": "PAID"}
+    return tables(
+        spark, station=[{"station_id": 100 + n, "station_name": f"S{n}"} for n in (1, 2)],
+        travel=[{"travel_id": 1, "travel_departure": T0, "travel_train": "IC 1"}], travel_route=route(1, [1, 2]),
+        seat=[{"seat_id": 7, "travel_id": 1, "seat_number": 3}], account=[{"user_id": 1, "user_email": "a"}],
+        passenger_profile=[{"profile_id": 1, "user_id": 1}],
+        ticket=[ticket | {"ticket_id": n, "seat_id": 7 if n == 0 else None} for n in range(200)])
+
+
+def _most_in_a_partition(df) -> int:
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_ticket_details_spread_tickets_without_seat(unseated, shuffle_joins):
+    details = reports.ticket_details(unseated)
+    assert _most_in_a_partition(details) < 100
+    assert sorted((r.ticket_id, r.seat_number) for r in details.collect()) == [(0, 3)] + [(n, None) for n in range(1, 200)]
