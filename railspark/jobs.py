@@ -247,9 +247,9 @@ def live_holds_by_travel(spark: SparkSession, root: str) -> DataFrame:
 def link_integrity_audit(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Check every link between stored tables and write the rows whose link leads nowhere."""
     t = _tables(spark, root)
-    publish_tables(spark, {"link_quarantine": quality.orphaned_rows(t)},
-                   target or new_work_dir(spark, "link_integrity_audit"))
-    return quality.link_integrity_audit(t)
+    orphans = cut_lineage(quality.orphaned_rows(t))
+    publish_tables(spark, {"link_quarantine": orphans}, target or new_work_dir(spark, "link_integrity_audit"))
+    return quality.link_integrity_audit(t, orphans)
 
 
 def route_integrity_check(spark: SparkSession, root: str) -> DataFrame:

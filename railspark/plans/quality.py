@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from railspark.functions import first_failure, name_key, ntz, plus_minutes
 from railspark.operators.intervals import free_seat_counts, overlapping_pairs
 from railspark.operators.joins import checked_broadcast
+from railspark.operators.skew import join_where_known
 from railspark.plans.reports import live_holds
 from railspark.sources.tables import RailTables
 
@@ -145,15 +146,15 @@ GROUP BY 1 HAVING count(*) >= 2
 
 def reservation_ticket_mismatch(t: RailTables) -> DataFrame:
     """PURCHASED reservations whose ticket link is missing or disagrees."""
-    tickets = t.ticket.select(F.col("ticket_id").alias("_ticket_id"),
+    tickets = t.ticket.select("ticket_id", F.lit(True).alias("_known"),
                               F.col("seat_id").alias("_seat"),
                               F.col("start_stop_number").alias("_start"),
                               F.col("end_stop_number").alias("_end"))
     purchased = t.seat_reservation.filter(F.col("status") == "PURCHASED")
-    joined = purchased.join(tickets, F.col("ticket_id") == F.col("_ticket_id"), "left")
+    joined = join_where_known(purchased, tickets, "ticket_id")
     issue = first_failure(
         (F.col("ticket_id").isNull(), "NO_TICKET_ID"),
-        (F.col("_ticket_id").isNull(), "UNKNOWN_TICKET"),
+        (F.col("_known").isNull(), "UNKNOWN_TICKET"),
         (F.col("_seat").isNull() | (F.col("_seat") != F.col("seat_id")), "SEAT_DIFFERS"),
         ((F.col("_start") != F.col("start_stop_number"))
          | (F.col("_end") != F.col("end_stop_number")), "SEGMENT_DIFFERS"),
@@ -310,39 +311,45 @@ OWN_KEYS = {"station": ["station_id"], "travel": ["travel_id"], "travel_route":
             "ticket": ["ticket_id"], "seat_reservation": ["reservation_id"]}
 
 
-def link_integrity_audit(t: RailTables) -> DataFrame:
+def link_integrity_audit(t: RailTables, orphans: DataFrame | None = None) -> DataFrame:
     """Per link between stored tables: its rows, those without a value, and those whose value
     is no key of the other table.
 
-    Rows are counted per value first, so frequent values cost one row in the join.
+    ``orphans`` are the ``orphaned_rows`` of these tables, if they are stored already.
     """
-    audit = None
-    for table, column, target in LINKS:
-        counted = t.table(table).groupBy(F.col(column).alias("key")).agg(F.count("*").alias("n"))
-        keys = t.table(target).select(F.col(OWN_KEYS[target][0]).alias("key"), F.lit(True).alias("known")).distinct()
-        n, missing = F.col("n"), F.col("key").isNull()
-
-        def rows(condition):
-            return F.coalesce(F.sum(F.when(condition, n)), F.lit(0)).cast("long")
-
-        link = counted.join(keys, "key", "left").agg(
-            rows(F.lit(True)).alias("row_count"), rows(missing).alias("null_count"),
-            rows(~missing & F.col("known").isNull()).alias("orphan_count")) \
-            .select(F.lit(f"{table}.{column}").alias("link"), "row_count", "null_count", "orphan_count")
-        audit = link if audit is None else audit.unionByName(link)
-    return audit
+    counted = None
+    for table, column, _ in LINKS:
+        link = t.table(table).agg(F.count("*").alias("row_count"), F.count(column).alias("values")) \
+            .select(F.lit(f"{table}.{column}").alias("link"), "row_count",
+                    (F.col("row_count") - F.col("values")).alias("null_count"))
+        counted = link if counted is None else counted.unionByName(link)
+    orphans = orphaned_rows(t) if orphans is None else orphans
+    found = orphans.groupBy("link").agg(F.count("*").alias("orphan_count"))
+    return counted.join(F.broadcast(found), "link", "left") \
+        .select("link", "row_count", "null_count", F.coalesce("orphan_count", F.lit(0)).cast("long").alias("orphan_count"))
 
 
 def orphaned_rows(t: RailTables) -> DataFrame:
-    """The link and own key (its parts joined by ``/``) of every row whose link leads nowhere."""
-    orphans = None
+    """The link and own key (its parts joined by ``/``) of every row whose link leads nowhere.
+
+    All links are looked up in one join, so that its tasks share the rows of the largest.
+    Spark would split an anti join into one per link, but not an outer join.  The number of
+    tasks is given, because ids pack so well that Spark would put too many rows into one.
+    """
+    rows = keys = None
+    tasks = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
     for table, column, target in LINKS:
-        keys = t.table(target).select(F.col(OWN_KEYS[target][0]).alias(column)).distinct()
         own = F.concat_ws("/", *[F.col(c).cast("string") for c in OWN_KEYS[table]])
-        found = t.table(table).filter(F.col(column).isNotNull()).join(keys, column, "left_anti") \
-            .select(F.lit(f"{table}.{column}").alias("link"), own.alias("own_key"))
-        orphans = found if orphans is None else orphans.unionByName(found)
-    return orphans
+        linked = t.table(table).filter(F.col(column).isNotNull()) \
+            .select(F.lit(target).alias("target"), F.col(column).alias("key"),
+                    F.lit(f"{table}.{column}").alias("link"), own.alias("own_key"))
+        rows = linked if rows is None else rows.unionByName(linked)
+    for target in sorted({target for _, _, target in LINKS}):
+        known = t.table(target).select(F.lit(target).alias("target"), F.col(OWN_KEYS[target][0]).alias("key"),
+                                       F.lit(True).alias("known"))
+        keys = known if keys is None else keys.unionByName(known)
+    rows, keys = (side.repartition(tasks, "target", "key") for side in (rows, keys))
+    return rows.join(keys, ["target", "key"], "left").filter(F.col("known").isNull()).select("link", "own_key")
 
 
 LINK_INTEGRITY_AUDIT_SQL = " UNION ALL ".join(f"""
