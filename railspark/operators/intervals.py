@@ -22,23 +22,24 @@ def free_seat_counts(segments: DataFrame, seat: DataFrame, reservation: DataFram
 
     A seat is taken for ``[s, e)`` when one of its reservations with a taken
     status (whatever its expiry) covers ``r.start < e and r.end > s``.
-    Reservations are first reduced to distinct (seat, segment) rows and mapped
-    to their travel, then met with the distinct segments of the same travel;
-    the fan-out per reservation is the number of distinct segments asked for
-    on its travel, which the route length bounds.  Travels without seats give 0.
+    Each seat's distinct reserved segments are first gathered in one row, which
+    is met with the distinct segments asked for on its travel (their number is
+    bounded by the route length).  A seat then counts once per segment, so plain
+    counts per segment do, and no task has to remember which seats it has seen.
+    Travels without seats give 0.
     """
     segments = segments.select(*SEGMENT_KEYS).distinct()
     seat_counts = seat.groupBy("travel_id").agg(F.count(F.lit(1)).alias("n_seats"))
     held = (reservation.filter(F.col("status").isin(*taken_statuses))
-            .select("seat_id", F.col("start_stop_number").alias("r_start"),
-                    F.col("end_stop_number").alias("r_end"))
-            .distinct()
-            .join(seat.select("seat_id", "travel_id"), "seat_id"))
+            .join(seat.select("seat_id", "travel_id"), "seat_id")
+            .groupBy("seat_id", "travel_id")
+            .agg(F.collect_set(F.struct("start_stop_number", "end_stop_number")).alias("held")))
     taken = (held.join(segments, "travel_id")
-             .filter(overlaps(F.col("r_start"), F.col("r_end"),
-                              F.col("start_stop_number"), F.col("end_stop_number")))
+             .filter(F.exists("held", lambda r: overlaps(
+                 r["start_stop_number"], r["end_stop_number"],
+                 F.col("start_stop_number"), F.col("end_stop_number"))))
              .groupBy(*SEGMENT_KEYS)
-             .agg(F.count_distinct("seat_id").alias("taken")))
+             .agg(F.count(F.lit(1)).alias("taken")))
     return (segments.join(seat_counts, "travel_id", "left")
             .join(taken, SEGMENT_KEYS, "left")
             .select(*SEGMENT_KEYS,

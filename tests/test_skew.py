@@ -124,3 +124,9 @@ def test_ticket_details_spread_tickets_without_seat(unseated, shuffle_joins):
 
 def test_all_links_are_looked_up_in_one_join(spark, small_dir, shuffle_joins):
     assert _plan(orphaned_rows(RailTables.load(spark, small_dir))).count("Join ") == 1
+
+
+def test_free_seats_are_counted_without_a_row_per_seat_and_segment(spark, small_dir, shuffle_joins):
+    plan = _plan(search.seat_availability_matrix(RailTables.load(spark, small_dir)))
+    grouped = [line for line in plan.splitlines() if "Aggregate(keys=" in line]
+    assert grouped and not any("seat_id" in line and "start_stop_number" in line.split("functions=")[0] for line in grouped)
