@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railspark.functions import first_failure, ntz, plus_minutes
+from railspark.operators.skew import join_where_known
 from railspark.operators.stops import route_stop_map, stop_at
 from railspark.sources.tables import RailTables
 
@@ -36,22 +37,24 @@ def ticket_errors(rows: DataFrame, t: RailTables, as_of=None) -> DataFrame:
     travels = t.travel.select("travel_id", F.col("travel_departure").alias("_departure"),
                               F.lit(True).alias("_known"))
     stops = route_stop_map(t.travel_route, fields=[]).withColumnRenamed("stops", "_stops")
-    seats = t.seat.select(F.col("seat_id").alias("_seat_id"),
-                          F.col("travel_id").alias("_seat_travel"))
-    joined = (rows.join(travels, "travel_id", "left")
-              .join(stops, "travel_id", "left")
-              .join(seats, F.col("seat_id") == F.col("_seat_id"), "left"))
+    seats = t.seat.select("seat_id", F.col("travel_id").alias("_seat_travel"))
     start, end = F.col("start_stop_number"), F.col("end_stop_number")
+    # The map of stops is wide, so only what it says goes on to the next join.
+    on_route = (rows.join(travels, "travel_id", "left").join(stops, "travel_id", "left")
+                .withColumn("_starts", stop_at("_stops", start).isNotNull())
+                .withColumn("_ends", stop_at("_stops", end).isNotNull())
+                .drop("_stops"))
+    joined = join_where_known(on_route, seats, "seat_id")
     code = first_failure(
-        (F.col("_known").isNull() | stop_at("_stops", start).isNull(), "START_STOP_MISSING"),
-        (stop_at("_stops", end).isNull(), "END_STOP_MISSING"),
+        (F.col("_known").isNull() | ~F.col("_starts"), "START_STOP_MISSING"),
+        (~F.col("_ends"), "END_STOP_MISSING"),
         (end <= start, "STOP_ORDER"),
         (F.col("_departure") < ntz(as_of), "DEPARTED"),
         (F.col("_seat_travel").isNotNull() & (F.col("_seat_travel") != F.col("travel_id")),
          "SEAT_MISMATCH"),
     )
     return (joined.withColumn("error_code", code)
-            .drop("_departure", "_known", "_stops", "_seat_id", "_seat_travel"))
+            .drop("_departure", "_known", "_starts", "_ends", "_seat_travel"))
 
 
 def validate_tickets(t: RailTables, rows: DataFrame | None = None, as_of=None) -> DataFrame:

@@ -122,6 +122,12 @@ def test_ticket_details_spread_tickets_without_seat(unseated, shuffle_joins):
     assert sorted((r.ticket_id, r.seat_number) for r in details.collect()) == [(0, 3)] + [(n, None) for n in range(1, 200)]
 
 
+def test_validation_spreads_tickets_without_seat(unseated, shuffle_joins):
+    judged = validation.validate_tickets(unseated, as_of=T0)
+    assert _most_in_a_partition(judged) < 100
+    assert sorted(tuple(r) for r in judged.collect()) == [(n, None) for n in range(200)]
+
+
 def test_all_links_are_looked_up_in_one_join(spark, small_dir, shuffle_joins):
     assert _plan(orphaned_rows(RailTables.load(spark, small_dir))).count("Join ") == 1
 
