@@ -128,6 +128,12 @@ def test_validation_spreads_tickets_without_seat(unseated, shuffle_joins):
     assert sorted(tuple(r) for r in judged.collect()) == [(n, None) for n in range(200)]
 
 
+def test_append_spreads_tickets_without_seat(unseated, shuffle_joins):
+    judged = maintenance.ticket_batch_append(unseated, as_of=T0)
+    assert _most_in_a_partition(judged) < 100
+    assert sorted(r.new_ticket_id for r in judged.collect()) == list(range(200, 400))
+
+
 def test_all_links_are_looked_up_in_one_join(spark, small_dir, shuffle_joins):
     assert _plan(orphaned_rows(RailTables.load(spark, small_dir))).count("Join ") == 1
 
