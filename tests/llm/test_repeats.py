@@ -1,11 +1,16 @@
 """Repeated passages over periodic texts and block borders; filters that grow with their content."""
 
 import random
+import time
+from pathlib import Path
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from railspark.llm import repeats
 from railspark.llm.hash_filter import hash_filter, may_contain, n_blocks
+from railspark.session import cut_lineage, stored
 
 
 def test_dense_repeats_across_blocks_match_brute_force(spark, monkeypatch):
@@ -35,3 +40,20 @@ def test_filter_grows_and_knows_its_own(spark):
     own = np.array([r.hash for r in hashes.collect()])
     other = np.array([r.hash for r in spark.range(10**6, 10**6 + 50_000).selectExpr("xxhash64(id) as hash").collect()])
     assert may_contain(known, own).all() and may_contain(known, other).mean() < 0.03
+
+
+@pytest.mark.parametrize("keep", [cut_lineage, lambda df: stored(df, "test")])
+def test_shuffle_files_behind_a_stored_copy_leave_the_disk(spark, keep):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffled():
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffled()
+    copy = keep(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    for _ in range(50):
+        if not shuffled() - before:
+            break
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert copy.count() == copy.count() == 7
