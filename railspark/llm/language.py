@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from railspark.llm.arrow import add_columns, sent
 from railspark.llm.labelled import count_terms, sampled_texts
+from railspark.llm.words import hashed
 
 UNDETERMINED = "und"
 # The model is learnt from at most so many texts of a language.
 MOST_TEXTS = 2000
 LONGEST_GRAM = 5
 REMEMBERED_WORDS = 300_000
+# New words that are scored together, which bounds the memory for their n-grams.
+WORDS_AT_ONCE = 10_000
 
 _letters = regex.compile(r"\p{L}+").findall
 
@@ -38,37 +41,65 @@ def grams(word: str, length: int) -> list[str]:
     return [marked[i:i + length] for i in range(len(marked) - length + 1)]
 
 
-def _frequencies(counts: dict[str, Counter], languages: list[str]) -> dict[str, np.ndarray]:
-    """The log frequency of each term in each language, with half a count if unseen."""
-    totals = np.log([sum(counts[x].values()) + 1.0 for x in languages])
-    terms = set().union(*counts.values())
-    table = np.log([[counts[x][t] or 0.5 for x in languages] for t in terms]) - totals
-    return dict(zip(terms, table.astype(np.float32)))
+class TermScores:
+    """The log frequency of each term in each language, with half a count if unseen.
+
+    Terms are kept as sorted 64-bit hashes, since every task holds the whole table.
+    """
+
+    def __init__(self, counts: dict[str, Counter], languages: list[str]):
+        totals = np.log([sum(counts[x].values()) + 1.0 for x in languages])
+        terms = list(set().union(*counts.values()))
+        hashes = hashed([t.encode() for t in terms])
+        order = hashes.argsort()
+        table = np.log([[counts[x][t] or 0.5 for x in languages] for t in terms]) - totals
+        self.hashes, self.scores = hashes[order], table[order].astype(np.float32)
+
+    def find(self, terms: list[str]) -> np.ndarray:
+        """The row of each term in ``scores``, -1 if it has none."""
+        hashes = hashed([t.encode() for t in terms])
+        rows = np.minimum(self.hashes.searchsorted(hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[rows] == hashes, rows, -1)
 
 
 class LanguageModel:
     """Log frequencies of words and n-grams in each language."""
 
     def __init__(self, counts: dict[str, Counter]):
+        counts = {language: own for language, own in counts.items() if own}
         self.languages = sorted(counts)
-        self.words = _frequencies(counts, self.languages) if counts else {}
+        if not counts:
+            return
+        self.words = TermScores(counts, self.languages)
         self.grams = {}
         for length in range(1, LONGEST_GRAM + 1):
             found = defaultdict(Counter)
             for language, own in counts.items():
                 for word in own:
                     found[language].update(grams(word, length))
-            self.grams |= _frequencies(found, self.languages) if counts else {}
-
-    def of_word(self, word: str) -> np.ndarray:
-        """The word's score in each language."""
-        if (score := self.words.get(word)) is not None:
-            return score
-        for length in range(min(LONGEST_GRAM, len(word) + 2), 0, -1):
-            known = [self.grams[g] for g in grams(word, length) if g in self.grams]
-            if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages), np.float32)
+            if any(found.values()):
+                self.grams[length] = TermScores(found, self.languages)
+
+    def of_words(self, words: list[str]) -> np.ndarray:
+        """The score of each word in each language, one row per word."""
+        rows = self.words.find(words)
+        scores = self.words.scores[rows]
+        unseen = np.flatnonzero(rows < 0).tolist()
+        scores[unseen] = 0
+        for length, known_grams in sorted(self.grams.items(), reverse=True):
+            parts = [grams(words[i], length) for i in unseen]
+            rows = known_grams.find([g for part in parts for g in part])
+            ends = np.cumsum([len(part) for part in parts], dtype=np.int64).tolist()
+            left = []
+            for i, start, end in zip(unseen, [0, *ends], ends):
+                known = rows[start:end]
+                known = known[known >= 0]
+                if len(known):
+                    scores[i] = known_grams.scores[known].mean(axis=0)
+                else:
+                    left.append(i)
+            unseen = left
+        return scores
 
 
 def fit_languages(docs: DataFrame, languages: DataFrame, most_texts: int = MOST_TEXTS) -> LanguageModel:
@@ -96,9 +127,11 @@ def _predictor(model: LanguageModel):
             part = found[start:start + REMEMBERED_WORDS // 2]
             if len(places) + len(part) > REMEMBERED_WORDS:
                 places.clear()
-            for word in set(part).difference(places):
-                scores[len(places)] = model.of_word(word)
-                places[word] = len(places)
+            new = list(set(part).difference(places))
+            for at in range(0, len(new), WORDS_AT_ONCE):
+                some = new[at:at + WORDS_AT_ONCE]
+                scores[len(places):len(places) + len(some)] = model.of_words(some)
+                places.update(zip(some, range(len(places), len(places) + len(some))))
             rows = np.fromiter(map(places.__getitem__, part), np.int64, len(part))
             total += scores[rows].sum(axis=0, dtype=np.float64)
         best = int(total.argmax())
