@@ -13,10 +13,12 @@ documents that links connect form a group.
    similarity of 0.75, 32 bands miss a pair once in about 200,000.
 4. In each bucket of a band every class is first compared with one class of the bucket
    only, then the classes that are not linked to it with another one.  Groups grow from
-   the confirmed links.  Only what is then still apart is compared pair by pair, after a
-   check of sizes and of short sketches.  So thousands of copies in a bucket cost a few comparisons each,
-   and no link between groups is lost.
-5. Comparisons count the common elements of the full sets.
+   the confirmed links.  So thousands of copies in a bucket cost a few comparisons each.
+5. What is still apart is measured against the most typical class of its bucket: which of
+   that class's elements it lacks, and how many others it has.  Two classes that differ from
+   the typical one in different places are no more alike than these counts say, so only
+   pairs that may share enough are compared, and no link between groups is lost.
+6. Comparisons count the common elements of the full sets.
 """
 
 from __future__ import annotations
@@ -90,16 +92,27 @@ def _compared(share: int, a, b, text_a, text_b):
         yield a, b
 
 
+def _measured(a, b, text_a, text_b):
+    """The size of a, the number of elements that b has of it, and those it lacks, as bits."""
+    one, other = shingles(text_a, SHINGLE_WORDS), shingles(text_b, SHINGLE_WORDS)
+    lacking = np.zeros(-len(one) % 64 + len(one), bool)
+    lacking[:len(one)] = ~np.isin(one, other, assume_unique=True)
+    yield a, b, len(one), len(one) - int(lacking.sum()), np.packbits(lacking).view(np.int64).tolist()
+
+
 def _elements(digest, text):
     for element in shingles(text, SHINGLE_WORDS).view(np.int64).tolist():
         yield digest, element
 
 
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+            .select("a", "b", "text_a", "text_b"))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, share: int) -> DataFrame:
     """The pairs of classes (a, b) that are similar enough on their full sets."""
-    with_texts = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-                  .select("a", "b", "text_a", "text_b"))
-    return cut_lineage(map_rows(with_texts, lambda: partial(_compared, share),
+    return cut_lineage(map_rows(_with_texts(pairs, texts), lambda: partial(_compared, share),
                                 "a binary, b binary"))
 
 
@@ -116,6 +129,33 @@ def _comparable(share: int) -> Column:
             & (differing <= BANDS * BAND_WIDTH - LEAST_AGREEING))
 
 
+def _may_share_enough(share: int) -> Column:
+    """Whether l and r can be similar enough, by how they differ from their bucket's typical class.
+
+    With a typical set of t elements, of which l and r lack some and beside which they have
+    others, they are similar enough if
+    (100 + share) * (lacked by both + others of both)
+    >= 100 * (lacked by l + by r) + share * (others of l + of r) - (100 - share) * t.
+    """
+    def lacked(side):
+        return F.col(f"{side}.typical_n") - F.col(f"{side}.common")
+
+    def others(side):
+        return F.col(f"{side}.n") - F.col(f"{side}.common")
+
+    def shared_others(side):
+        return F.greatest(F.col(f"{side}.n_shared") - F.col(f"{side}.common"), F.lit(0))
+
+    needed = (100 * (lacked("l") + lacked("r")) + share * (others("l") + others("r"))
+              - (100 - share) * F.col("l.typical_n"))
+    both_others = F.least(shared_others("l"), shared_others("r"))
+    both_lack = F.aggregate(
+        F.zip_with("l.lacking", "r.lacking", lambda x, y: F.bit_count(x.bitwiseAND(y))),
+        F.lit(0), lambda total, n: total + n)
+    return ((needed <= (100 + share) * (F.least(lacked("l"), lacked("r")) + both_others))
+            & (needed <= (100 + share) * (both_lack + both_others)))
+
+
 def _apart(members: DataFrame, grouped: DataFrame | None) -> DataFrame:
     """Members of the buckets that hold more than one group, with their groups."""
     if grouped is None:
@@ -177,17 +217,33 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         grouped = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))
 
     grouped = cut_lineage(connected_components(links))
-    rest = _apart(members, grouped)
+    rest = cut_lineage(_apart(members, grouped))
     own = (map_rows(texts.join(rest, "set", "left_semi"), lambda: _elements,
                     "set binary, element long")
            .groupBy("element").agg(F.min("set").alias("set"), F.count("*").alias("classes"))
            .filter("classes = 1").groupBy("set").agg(F.count("*").alias("n_own")))
-    facts = (classes.join(own, "set", "left")
-             .select("set", "n", "sketch", F.expr("n - coalesce(n_own, 0)").alias("n_shared")))
-    rest = cut_lineage(rest.join(facts, "set"))
+    facts = cut_lineage(
+        classes.join(rest.select("set").distinct(), "set").join(own, "set", "left")
+        .select("set", "n", "sketch", F.expr("n - coalesce(n_own, 0)").alias("n_shared")))
+    rest = rest.join(facts, "set")
+
+    # The class with the fewest elements of its own is the most typical one of a bucket.
+    typical = cut_lineage(rest.groupBy("band").agg(
+        F.min_by("set", F.struct(F.col("n") - F.col("n_shared"), -F.col("n"), "set")).alias("typical")))
+    measured = cut_lineage(map_rows(
+        _with_texts(rest.join(typical, "band").select(F.col("typical").alias("a"), F.col("set").alias("b")).distinct(),
+                    texts),
+        lambda: _measured, "typical binary, set binary, typical_n long, common long, lacking array<long>"))
+    near = (measured.join(classes.select("set", "n"), "set")
+            .filter((F.col("typical") != F.col("set"))
+                    & (100 * F.col("common") >= share * (F.col("typical_n") + F.col("n") - F.col("common")))))
+    links = links.union(near.select("typical", "set"))
+    grouped = cut_lineage(connected_components(links))
+    rest = cut_lineage(_apart(rest.select("band", "set"), grouped)
+                       .join(facts, "set").join(typical, "band").join(measured, ["typical", "set"]))
     pairs = (rest.alias("l").join(rest.alias("r"), (F.col("l.band") == F.col("r.band"))
                                   & (F.col("l.component") < F.col("r.component"))
-                                  & _comparable(share))
+                                  & _comparable(share) & _may_share_enough(share))
              .select(F.col("l.set").alias("a"), F.col("r.set").alias("b")).distinct())
     found = _confirmed(pairs, texts, share)
     if not found.isEmpty():
