@@ -39,6 +39,9 @@ def ticket_errors(rows: DataFrame, t: RailTables, as_of=None) -> DataFrame:
     stops = route_stop_map(t.travel_route, fields=[]).withColumnRenamed("stops", "_stops")
     seats = t.seat.select("seat_id", F.col("travel_id").alias("_seat_travel"))
     start, end = F.col("start_stop_number"), F.col("end_stop_number")
+    # Tasks hold their part of the travels, routes and seats, and tickets stream past it. A merge
+    # join would sort the tickets, and hold far more.
+    travels, stops, seats = (side.hint("shuffle_hash") for side in (travels, stops, seats))
     # The map of stops is wide, so only what it says goes on to the next join.
     on_route = (rows.join(travels, "travel_id", "left").join(stops, "travel_id", "left")
                 .withColumn("_starts", stop_at("_stops", start).isNotNull())

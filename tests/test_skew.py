@@ -134,6 +134,11 @@ def test_append_spreads_tickets_without_seat(unseated, shuffle_joins):
     assert sorted(r.new_ticket_id for r in judged.collect()) == list(range(200, 400))
 
 
+def test_append_does_not_sort_tickets(unseated, shuffle_joins):
+    plan = _plan(maintenance.ticket_batch_append(unseated, as_of=T0))
+    assert "SortMergeJoin" not in plan and plan.count("ShuffledHashJoin") == 3
+
+
 def test_all_links_are_looked_up_in_one_join(spark, small_dir, shuffle_joins):
     assert _plan(orphaned_rows(RailTables.load(spark, small_dir))).count("Join ") == 1
 
